@@ -12,9 +12,11 @@ count and falls short by at most ``max_error``, which never exceeds
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,10 @@ from quarry.operators.ranking import top_k
 
 _PARTIAL_SCHEMA = "kind string, item string, n long"
 
+# Ship the per-partition summary code with each task, so executors need not
+# have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _reduce(counts: pd.Series, capacity: int) -> tuple[pd.Series, int]:
     if len(counts) <= capacity:

@@ -57,3 +57,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/quarry/{job}-{uuid.uuid4().hex[:12]}"
+
+
+# Settings for long-running streaming jobs whose state grows with the input
+# (dedup by line id, per-host tables): keep state in RocksDB on local disk,
+# backed up to the checkpoint folder, instead of on the JVM heap.
+STREAMING_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
