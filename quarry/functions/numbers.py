@@ -1,29 +1,38 @@
-"""Column expressions that read a comma-separated line of numbers: ``label,f1,...,fd``."""
+"""Column expressions that read a comma-separated line of numbers: ``label,f1,...,fd``.
+
+A line is checked with one regular expression and converted with one array
+cast, both compiled into Spark's generated code (no per-field lambdas).
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A finite decimal number with optional sign, fraction and exponent, with
+# One field: a decimal number with optional sign, fraction and exponent, with
 # surrounding whitespace allowed. NaN, infinity, empty and other text are not numbers.
-NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
-_EDGE_SPACE = r"^\s+|\s+$"
+# Quantifiers are possessive, so a line that fails to match is rejected in linear
+# time instead of backtracking through every earlier field.
+NUMBER = r"\s*+[+-]?+(?:\d++(?:\.\d*+)?+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+"
+NUMBER_LIST_PATTERN = f"^{NUMBER}(?:,{NUMBER})*$"
+
+_INF = float("inf")
+
+
+def without_trailing_empty_fields(line: Column) -> Column:
+    return F.regexp_replace(line, r",+$", "")
 
 
-def fields(line: Column) -> Column:
-    """The comma-separated fields after dropping trailing empty fields."""
-    return F.split(F.regexp_replace(line, r",+$", ""), ",")
+def is_number_list(text: Column) -> Column:
+    """True when every comma-separated field of ``text`` is a number (at least one field)."""
+    return text.rlike(NUMBER_LIST_PATTERN)
 
 
-def numbers(fields_col: Column) -> Column:
-    """Each field read as a double (NULL where it is not a number)."""
-    return F.transform(fields_col, lambda f: F.when(
-        f.rlike(NUMBER_PATTERN), F.regexp_replace(f, _EDGE_SPACE, "").try_cast("double")))
+def numbers(text: Column) -> Column:
+    """The fields of a checked number list as doubles (the cast trims surrounding whitespace)."""
+    return F.split(text, ",").try_cast("array<double>")
 
 
 def all_finite(values: Column) -> Column:
-    """True when the array is non-empty and every element is a finite double."""
-    inf = F.lit(float("inf"))
-    return (F.size(values) > 0) & F.forall(
-        values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != inf))
+    """False when a value overflowed to infinity (decimal text cannot produce NaN)."""
+    return ~F.array_contains(values, F.lit(_INF)) & ~F.array_contains(values, F.lit(-_INF))

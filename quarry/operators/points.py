@@ -13,21 +13,31 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.numbers import all_finite, fields, numbers
+from quarry.functions.numbers import all_finite, is_number_list, numbers, without_trailing_empty_fields
 
 SPLITS = ("train", "val", "test")
 
 
 def parse_points(lines: DataFrame, line_col: str = "line", key: str = "line_no") -> DataFrame:
-    """Every line with ``valid``, ``label``, ``features`` and ``n_features`` (NULL when invalid)."""
-    nums = numbers(fields(F.col(line_col)))
-    staged = lines.select(key, line_col, nums.alias("_nums"))
-    valid = all_finite(F.col("_nums"))
-    return staged.select(
-        key, line_col, valid.alias("valid"),
-        F.when(valid, F.col("_nums")[0]).alias("label"),
-        F.when(valid, F.slice("_nums", 2, F.size("_nums") - 1)).alias("features"),
-        F.when(valid, F.size("_nums") - 1).alias("n_features"))
+    """Every line with ``valid``, ``label``, ``features`` and ``n_features`` (NULL when invalid).
+
+    Trailing empty fields are dropped first; a line is valid when at least one
+    field remains and every field is a finite decimal number.
+
+    The parsed values come out of a one-row ``inline`` per line. Filters on
+    generator outputs stay above the generator, so a later ``where(valid)`` does
+    not get rewritten into the scan with the parse repeated inside it.
+    """
+    text = without_trailing_empty_fields(F.col(line_col))
+    staged = lines.select(key, line_col, F.when(is_number_list(text), numbers(text)).alias("_nums"))
+    nums = F.col("_nums")
+    valid = nums.isNotNull() & all_finite(nums)
+    parsed = F.struct(
+        valid.alias("valid"),
+        F.when(valid, nums[0]).alias("label"),
+        F.when(valid, F.slice(nums, 2, F.size(nums) - 1)).alias("features"),
+        F.when(valid, F.size(nums) - 1).alias("n_features"))
+    return staged.select(key, line_col, F.inline(F.array(parsed)))
 
 
 def valid_points(lines: DataFrame, on_error: str = "drop", key: str = "line_no") -> DataFrame:

@@ -8,7 +8,6 @@ points once and release them at the end.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +26,19 @@ def prepared(spark: SparkSession, root: str) -> P.PreparedPoints:
     return P.prepare_points(read_track_lines(spark, root))
 
 
+def stored(spark: SparkSession, root: str, job: str) -> P.PreparedPoints:
+    """Prepared points written once to the shared folder and read back.
+
+    Model fits pass over their input several times; reading the written points
+    avoids re-parsing the text on every pass, and unlike a cache the written
+    table survives the loss of an executor.
+    """
+    prep = prepared(spark, root)
+    path = f"{job_dir(spark, job)}/points"
+    write_table(prep.points, path)
+    return P.PreparedPoints(spark.read.parquet(path), prep.rejected, prep.d, prep.offset)
+
+
 def train_rows(prep: P.PreparedPoints) -> DataFrame:
     return prep.points.where(F.col("split") == "train")
 
@@ -173,49 +185,46 @@ def gd_step_size_sweep(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- ridge and friends
 
 def ridge_fit(spark: SparkSession, root: str) -> DataFrame:
-    model = R.fit_ridge(train_rows(prepared(spark, root)))
+    model = R.fit_ridge(train_rows(stored(spark, root, "ridge_fit")))
     model.write().overwrite().save(f"{job_dir(spark, 'ridge_fit')}/model")
     return R.coefficients_frame(spark, model)
 
 
 def ridge_validate(spark: SparkSession, root: str) -> DataFrame:
-    prep = prepared(spark, root)
+    prep = stored(spark, root, "ridge_validate")
     model = R.fit_ridge(train_rows(prep))
     val = R.score(model, prep.points.where(F.col("split") == "val"))
     return R.rmse(val).select(F.col("n").alias("n_val"), F.col("rmse").alias("val_rmse"))
 
 
 def ridge_predict(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    prep = prepared(spark, root)
+    prep = stored(spark, root, "ridge_predict")
     model = R.fit_ridge(train_rows(prep))
     val = R.score(model, prep.points.where(F.col("split") == "val"))
     return top_k(val, [F.col("line_no").asc()], n).select("rank", "line_no", "prediction", "label")
 
 
 def cv_grid_search(spark: SparkSession, root: str) -> DataFrame:
-    train = P.assign_fold(train_rows(prepared(spark, root))).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows, best = R.grid_search(train)
-        best.write().overwrite().save(f"{job_dir(spark, 'cv_grid_search')}/best_model")
-    finally:
-        train.unpersist()
+    train = P.assign_fold(train_rows(stored(spark, root, "cv_grid_search")))
+    rows, best = R.grid_search(train)
+    best.write().overwrite().save(f"{job_dir(spark, 'cv_grid_search')}/best_model")
     return spark.createDataFrame(rows, "reg_param double, cv_rmse double, is_best boolean")
 
 
 def interaction_model(spark: SparkSession, root: str) -> DataFrame:
-    prep = prepared(spark, root)
+    prep = stored(spark, root, "interaction_model")
     model, quad = R.fit_interactions(prep.points, prep.d)
     return R.split_rmse(model, quad)
 
 
 def poly_elastic_net(spark: SparkSession, root: str) -> DataFrame:
-    prep = prepared(spark, root)
+    prep = stored(spark, root, "poly_elastic_net")
     model, expanded = R.fit_poly_elastic_net(prep.points, prep.d)
     return R.split_rmse(model, expanded, features="poly_features")
 
 
 def poly_two_stage(spark: SparkSession, root: str) -> DataFrame:
-    prep = prepared(spark, root)
+    prep = stored(spark, root, "poly_two_stage")
     pipeline = R.fit_two_stage(train_rows(prep))
     pipeline.write().overwrite().save(f"{job_dir(spark, 'poly_two_stage')}/pipeline")
     test = R.score(pipeline, prep.points.where(F.col("split") == "test"))
@@ -225,7 +234,7 @@ def poly_two_stage(spark: SparkSession, root: str) -> DataFrame:
 def points_batch_score(spark: SparkSession, root: str) -> DataFrame:
     """Fit and save the ridge model, load it back, score every kept point and write the scores."""
     out = job_dir(spark, "points_batch_score")
-    prep = prepared(spark, root)
+    prep = stored(spark, root, "points_batch_score")
     R.fit_ridge(train_rows(prep)).write().overwrite().save(f"{out}/model")
     model = LinearRegressionModel.load(f"{out}/model")
     scored = R.score(model, prep.points).select(
@@ -266,43 +275,34 @@ def compare_models(prep: P.PreparedPoints) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, root: str) -> DataFrame:
-    prep = prepared(spark, root)
-    prep.points = prep.points.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return compare_models(prep)
-    finally:
-        prep.points.unpersist()
+    return compare_models(stored(spark, root, "model_comparison"))
 
 
 def song_year_job(spark: SparkSession, root: str) -> DataFrame:
-    """The whole run: prepare (written), audit, baseline, descent, ridge, tuning and the
-    interaction and polynomial models. One report row per (section, metric, item)."""
-    spark_lines = read_track_lines(spark, root)
+    """The whole run: prepare (written once, then read by every step), audit, baseline,
+    descent, ridge, tuning and the interaction and polynomial models. One report row
+    per (section, metric, item)."""
     out = job_dir(spark, "song_year_job")
-    prep = P.prepare_points(spark_lines)
-    points = write_prepared(prep, f"{out}/prepared").persist(StorageLevel.MEMORY_AND_DISK)
-    prep.points = points
-    try:
-        rows: list[tuple[str, str, str | None, float | None]] = []
-        counts = points.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()
-        for r in counts:
-            rows.append(("split", "rows", r["split"], float(r["n"])))
-        rows.append(("prepare", "width", None, float(prep.d)))
-        rows.append(("prepare", "label_offset", None, prep.offset))
-        train = train_rows(prep)
-        for r in R.baseline_rmse(points, R.fit_baseline(train)).collect():
-            rows.append(("baseline", "rmse", r["split"], r["rmse"]))
-        _, trace = R.descend(R.moments(train, prep.d))
-        rows.append(("gd", "final_train_rmse", None, trace[-1]))
-        model = R.fit_ridge(train)
-        model.write().overwrite().save(f"{out}/ridge_model")
-        rows += [("ridge", "coefficient", t, v) for t, v in
-                 [("intercept", float(model.intercept))] +
-                 [(f"f{j}", float(c)) for j, c in enumerate(model.coefficients.toArray())]]
-        cv_rows, _ = R.grid_search(P.assign_fold(train))
-        rows += [("cv", "cv_rmse", repr(reg), metric) for reg, metric, _ in cv_rows]
-        for r in compare_models(prep).collect():
-            rows.append(("compare", "rmse", f"{r['model']}/{r['split']}", r["rmse"]))
-    finally:
-        points.unpersist()
+    prep = P.prepare_points(read_track_lines(spark, root))
+    prep.points = write_prepared(prep, f"{out}/prepared")
+    points = prep.points
+    rows: list[tuple[str, str, str | None, float | None]] = []
+    for r in points.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect():
+        rows.append(("split", "rows", r["split"], float(r["n"])))
+    rows.append(("prepare", "width", None, float(prep.d)))
+    rows.append(("prepare", "label_offset", None, prep.offset))
+    train = train_rows(prep)
+    for r in R.baseline_rmse(points, R.fit_baseline(train)).collect():
+        rows.append(("baseline", "rmse", r["split"], r["rmse"]))
+    _, trace = R.descend(R.moments(train, prep.d))
+    rows.append(("gd", "final_train_rmse", None, trace[-1]))
+    model = R.fit_ridge(train)
+    model.write().overwrite().save(f"{out}/ridge_model")
+    terms = [("intercept", float(model.intercept))]
+    terms += [(f"f{j}", float(c)) for j, c in enumerate(model.coefficients.toArray())]
+    rows += [("ridge", "coefficient", t, v) for t, v in terms]
+    cv_rows, _ = R.grid_search(P.assign_fold(train))
+    rows += [("cv", "cv_rmse", repr(reg), metric) for reg, metric, _ in cv_rows]
+    for r in compare_models(prep).collect():
+        rows.append(("compare", "rmse", f"{r['model']}/{r['split']}", r["rmse"]))
     return spark.createDataFrame(rows, "section string, metric string, item string, value double")

@@ -40,9 +40,23 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it yields fewer partitions than cores.
+
+    A large input has many row groups and is left as it is. A small file with a
+    single row group would otherwise run every per-row expression in one task.
+    The spread is round-robin, so a hot key or a group of identical rows cannot
+    end up in one partition.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name)))
 
 
 def read_access_log(spark: SparkSession, root: str) -> DataFrame:
