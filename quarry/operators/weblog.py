@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.logfields import FIELD_NAMES, bad_fields, day_of, defaulted, raw_fields
+from quarry.functions.logfields import FIELD_NAMES, bad_fields, day_of, defaulted, instant_of, raw_fields
 from quarry.operators.ranking import rank_all, top_k
 
 PARSED_COLUMNS = ("host", "time_text", "uri", "status", "bytes", "bad_fields")
@@ -216,3 +216,32 @@ def sampled_status_share(parsed: DataFrame, fraction: float = 0.01, seed: int =
     size = counts.agg(F.sum("n_sample").alias("_m"))
     return (counts.crossJoin(F.broadcast(size))  # one row
             .select("status", "n_sample", (F.col("n_sample") / F.col("_m")).alias("share_est")))
+
+
+def hourly_requests(parsed: DataFrame) -> DataFrame:
+    """Requests, non-200 responses and bytes per UTC hour of request time.
+
+    The hour comes from the time written in the line (shifted by its offset),
+    not from when the line was collected; lines without a valid time are left out.
+    """
+    timed = parsed.withColumn("_ts", instant_of(F.col("time_text"))).where(F.col("_ts").isNotNull())
+    return (timed.groupBy(F.date_trunc("hour", "_ts").alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") != 200).alias("n_error"),
+                 F.sum("bytes").alias("total_bytes")))
+
+
+def late_lines_by_file(parsed: DataFrame) -> DataFrame:
+    """Per daily log file: lines stamped before or after the file's own day.
+
+    The file's day is the ``YYYY-MM-DD`` in its name. Lines delivered late carry
+    a request day before it; ``max_days_late`` is the largest gap in days.
+    """
+    file_day = F.try_to_date(F.regexp_extract("log_file", r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    dated = parsed.select("log_file", file_day.alias("_file_day"), day_of(F.col("time_text")).alias("_day"))
+    gap = F.datediff("_file_day", "_day")
+    return dated.groupBy("log_file").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count("_day").alias("n_dated"),
+        F.count_if(gap > 0).alias("n_early_stamp"),
+        F.count_if(gap < 0).alias("n_future_stamp"),
+        F.max(F.when(gap > 0, gap)).alias("max_days_late"))

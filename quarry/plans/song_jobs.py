@@ -113,6 +113,12 @@ def points_prepare(spark: SparkSession, root: str) -> DataFrame:
     return write_prepared(prepared(spark, root), job_dir(spark, "points_prepare"))
 
 
+def points_rejected_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected song lines per reason ('unparsable' or 'width'), with the first line number."""
+    rejected = prepared(spark, root).rejected
+    return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("first_line_no"))
+
+
 def points_feature_stats(spark: SparkSession, root: str) -> DataFrame:
     return P.feature_stats(prepared(spark, root).points)
 

@@ -97,3 +97,11 @@ GRADIENT_SUM_ONES = _WITH_P + """
 , r AS (SELECT list_sum(features) - label AS res, features FROM p),
 e AS (SELECT CAST(generate_subscripts(features, 1) - 1 AS INTEGER) AS idx, res * unnest(features) AS t FROM r)
 SELECT idx, sum(t) AS g FROM e GROUP BY idx"""
+
+POINTS_REJECTED_SUMMARY = """
+WITH v AS (""" + VALID_POINTS + """),
+first AS (SELECT n_features AS d FROM v ORDER BY line_no LIMIT 1),
+r AS (SELECT t.line_no, CASE WHEN v.line_no IS NULL THEN 'unparsable' ELSE 'width' END AS reason
+      FROM track_lines t LEFT JOIN v ON t.line_no = v.line_no, first
+      WHERE v.line_no IS NULL OR v.n_features <> first.d)
+SELECT reason, count(*) AS n, min(line_no) AS first_line_no FROM r GROUP BY reason"""

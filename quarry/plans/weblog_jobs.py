@@ -199,6 +199,14 @@ def log_second_to_last_request_per_host(spark: SparkSession, root: str) -> DataF
                           count_col="n_requests", deduplicate=False)
 
 
+def log_hourly_requests(spark: SparkSession, root: str) -> DataFrame:
+    return W.hourly_requests(parsed_log(spark, root, ()))
+
+
+def log_late_lines_by_file(spark: SparkSession, root: str) -> DataFrame:
+    return W.late_lines_by_file(parsed_log(spark, root, ("log_file",)))
+
+
 def log_sampled_status_share(spark: SparkSession, root: str, fraction: float = 0.01,
                              seed: int = 42) -> DataFrame:
     return W.sampled_status_share(parsed_log(spark, root), fraction, seed)

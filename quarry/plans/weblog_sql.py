@@ -180,3 +180,15 @@ SELECT status, count(*) AS n FROM parsed GROUP BY status"""
 
 LOG_STREAM_UNIQUE_HOSTS = _WITH + """
 SELECT host, min(line_id) AS first_line_id, count(*) AS n FROM parsed GROUP BY host"""
+
+
+LOG_LATE_LINES_BY_FILE = _WITH + """
+, d AS (SELECT log_file,
+               CAST(try_strptime(regexp_extract(log_file, '(\\d{4}-\\d{2}-\\d{2})', 1), '%Y-%m-%d') AS DATE) AS file_day,
+               CAST(try_strptime(substr(time_text, 1, 11), '%d/%b/%Y') AS DATE) AS day
+        FROM parsed)
+SELECT log_file, count(*) AS n_lines, count(day) AS n_dated,
+       count(*) FILTER (WHERE file_day - day > 0) AS n_early_stamp,
+       count(*) FILTER (WHERE file_day - day < 0) AS n_future_stamp,
+       CAST(max(CASE WHEN file_day - day > 0 THEN file_day - day END) AS INTEGER) AS max_days_late
+FROM d GROUP BY log_file"""

@@ -85,7 +85,8 @@ PAIRS = {"points_parse": S.POINTS_PARSE, "points_inspect_first": S.POINTS_INSPEC
          "points_feature_stats": S.POINTS_FEATURE_STATS, "quad_features": S.QUAD_FEATURES,
          "poly_expand": S.POLY_EXPAND, "preview_test_labels": S.PREVIEW_TEST_LABELS,
          "baseline_mean": S.BASELINE_MEAN, "baseline_rmse": S.BASELINE_RMSE,
-         "linear_predict": S.LINEAR_PREDICT_TENS, "gradient_sum": S.GRADIENT_SUM_ONES}
+         "linear_predict": S.LINEAR_PREDICT_TENS, "gradient_sum": S.GRADIENT_SUM_ONES,
+         "points_rejected_summary": S.POINTS_REJECTED_SUMMARY}
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
