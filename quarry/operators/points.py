@@ -121,11 +121,16 @@ def split_audit(split_points: DataFrame, total_points: DataFrame) -> DataFrame:
 
 @dataclass
 class PreparedPoints:
-    """Kept points (line_no, label, features, split), rejected lines, width and label offset."""
+    """Kept points (line_no, label, features, split), rejected lines, width and label offset.
+
+    ``lines`` has every input line once, with the kept point's columns or the
+    rejected line and its ``reason`` (NULL for kept points), for single-pass writes.
+    """
     points: DataFrame
     rejected: DataFrame
     d: int
     offset: float
+    lines: DataFrame | None = None
 
 
 def prepare_points(lines: DataFrame, weights: tuple[float, ...] = (0.8, 0.1, 0.1),
@@ -145,14 +150,16 @@ def prepare_points(lines: DataFrame, weights: tuple[float, ...] = (0.8, 0.1, 0.1
     if pick is None or pick["w"] is None:
         raise ValueError("no valid point in the input")
     d, offset = int(pick["w"]["n_features"]), float(pick["w"]["low"])
-    kept = parsed.where(F.col("valid") & (F.col("n_features") == d))
-    points = assign_split(
-        kept.select("line_no", (F.col("label") - F.lit(offset)).alias("label"), "features"),
-        weights, seed)
-    reason = F.when(~F.col("valid"), F.lit("unparsable")).otherwise(F.lit("width"))
-    rejected = (parsed.where(~(F.col("valid") & (F.col("n_features") == d)))
-                .select("line_no", "line", reason.alias("reason")))
-    return PreparedPoints(points, rejected, d, offset)
+    keep = F.col("valid") & (F.col("n_features") == d)
+    reason = F.when(~F.col("valid"), F.lit("unparsable")).when(~keep, F.lit("width"))
+    every = assign_split(parsed.select(
+        "line_no", F.when(keep, F.col("label") - F.lit(offset)).alias("label"),
+        F.when(keep, F.col("features")).alias("features"),
+        F.when(~keep, F.col("line")).alias("line"), reason.alias("reason")), weights, seed)
+    every = every.withColumn("split", F.when(F.col("reason").isNull(), F.col("split")))
+    points = every.where(F.col("reason").isNull()).select("line_no", "label", "features", "split")
+    rejected = every.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
+    return PreparedPoints(points, rejected, d, offset, every)
 
 
 def feature_stats(points: DataFrame) -> DataFrame:

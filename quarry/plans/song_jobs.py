@@ -101,12 +101,25 @@ def to_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_prepared(prep: P.PreparedPoints, out_dir: str) -> DataFrame:
-    """Write the prepared points, the rejected lines and the label offset; return the points."""
+    """Write the prepared points and the rejected lines in one pass, plus the label offset.
+
+    Kept points and rejected lines are the two partitions (``outcome=kept`` /
+    ``outcome=rejected``) of ``<out_dir>/lines``; the offset and width go to
+    ``<out_dir>/offset``. Returns the kept points as read back.
+    """
     spark = prep.points.sparkSession
-    write_table(prep.points, f"{out_dir}/points")
-    write_table(prep.rejected, f"{out_dir}/rejected")
+    table = prep.lines.select(
+        "line_no", "label", "features", "split", "line", "reason",
+        F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("rejected")).alias("outcome"))
+    write_table(table, f"{out_dir}/lines", partition_by=["outcome"])
     write_table(spark.createDataFrame([(prep.offset, prep.d)], "offset double, d int"), f"{out_dir}/offset")
-    return spark.read.parquet(f"{out_dir}/points").select(*POINT_COLUMNS)
+    written = spark.read.parquet(f"{out_dir}/lines")
+    return written.where(F.col("outcome") == "kept").select(*POINT_COLUMNS)
+
+
+def read_rejected(spark: SparkSession, out_dir: str) -> DataFrame:
+    written = spark.read.parquet(f"{out_dir}/lines")
+    return written.where(F.col("outcome") == "rejected").select("line_no", "line", "reason")
 
 
 def points_prepare(spark: SparkSession, root: str) -> DataFrame:

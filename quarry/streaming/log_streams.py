@@ -29,14 +29,28 @@ from quarry.sources.writes import write_table
 
 
 def read_log_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Log lines (line_id, log_file, line) from parquet files appearing in ``folder``."""
+                    max_files_per_trigger: int | None = None, spread_to: int | None = None) -> DataFrame:
+    """Log lines (line_id, log_file, line) from parquet files appearing in ``folder``.
+
+    ``spread_to`` spreads each micro-batch round-robin over that many partitions
+    before parsing, for sources whose files are too few to keep the cores busy.
+    """
     reader = spark.readStream.schema(ACCESS_LOG_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    lines = reader.parquet(folder)
+    return lines.repartition(spread_to) if spread_to else lines
+
+
+def spread_needed(spark: SparkSession, folder: str, file_glob: str | None = None) -> int | None:
+    """Core count if the files now in ``folder`` give fewer read splits than cores, else None."""
+    reader = spark.read.schema(ACCESS_LOG_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if reader.parquet(folder).rdd.getNumPartitions() < cores else None
 
 
 def run_available(query: StreamingQuery) -> None:
@@ -132,7 +146,8 @@ def start_hourly_requests(lines: DataFrame, out_path: str, checkpoint: str) -> S
 
 def _run(spark: SparkSession, root: str, name: str, starter) -> str:
     work = job_dir(spark, name)
-    lines = read_log_stream(spark, root, file_glob="access_log.parquet")
+    glob = "access_log.parquet"
+    lines = read_log_stream(spark, root, file_glob=glob, spread_to=spread_needed(spark, root, glob))
     run_available(starter(lines, f"{work}/out", f"{work}/checkpoint"))
     return f"{work}/out"
 
