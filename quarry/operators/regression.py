@@ -106,51 +106,32 @@ def moments(points: DataFrame, d: int) -> Moments:
 
 
 def descend(m: Moments, iterations: int = 50, alpha: float = 0.001,
-            fail_on_nonfinite: bool = True) -> tuple[np.ndarray, list[float]]:
+            fail_on_nonfinite: bool = True) -> tuple[list[np.ndarray], list[float]]:
     """Full-batch descent from zero: w -= alpha * (G w - b) / (n sqrt(i + 1)).
 
-    Returns the final weights and the training RMSE after each update.
+    Returns the weights after each update and the training RMSE of each. With
+    ``fail_on_nonfinite`` a non-finite weight or error raises ``ValueError``;
+    otherwise the error is reported as NaN from then on.
     """
     w = np.zeros(len(m.xty))
-    trace = []
+    history, trace = [], []
     with np.errstate(all="ignore"):
         for i in range(iterations):
-            grad = m.gram @ w - m.xty
-            w = w - grad * (alpha / (m.n * math.sqrt(i + 1)))
+            w = w - (m.gram @ w - m.xty) * (alpha / (m.n * math.sqrt(i + 1)))
             sq = (w @ m.gram @ w - 2.0 * (w @ m.xty) + m.yty) / m.n
-            err = math.sqrt(max(sq, 0.0)) if np.isfinite(sq) else float("nan")
-            if fail_on_nonfinite and not (np.all(np.isfinite(w)) and math.isfinite(err)):
+            finite = bool(np.all(np.isfinite(w)) and np.isfinite(sq))
+            if fail_on_nonfinite and not finite:
                 raise ValueError(f"gradient descent diverged at iteration {i}")
-            trace.append(err)
-    return w, trace
-
-
-def gd_trace_frame(spark: SparkSession, weights_per_iter: list[list[float]], trace: list[float]) -> DataFrame:
-    rows = [(i, float(e), [float(v) for v in w]) for i, (e, w) in enumerate(zip(trace, weights_per_iter))]
-    return spark.createDataFrame(rows, "iteration int, train_rmse double, weights array<double>")
+            history.append(w)
+            trace.append(math.sqrt(max(sq, 0.0)) if finite else float("nan"))
+    return history, trace
 
 
 def gd_fit(train: DataFrame, d: int, iterations: int = 50, alpha: float = 0.001) -> DataFrame:
     """One row per iteration: training RMSE and the weights after that update."""
-    m = moments(train, d)
-    w = np.zeros(d)
-    history = []
-    trace = []
-    for i in range(iterations):
-        w, t = descend_step(m, w, i, alpha)
-        history.append(w.tolist())
-        trace.append(t)
-    return gd_trace_frame(train.sparkSession, history, trace)
-
-
-def descend_step(m: Moments, w: np.ndarray, i: int, alpha: float) -> tuple[np.ndarray, float]:
-    """One update of ``descend``; raises on non-finite weights or error."""
-    with np.errstate(all="ignore"):
-        w = w - (m.gram @ w - m.xty) * (alpha / (m.n * math.sqrt(i + 1)))
-        sq = (w @ m.gram @ w - 2.0 * (w @ m.xty) + m.yty) / m.n
-    if not (np.all(np.isfinite(w)) and np.isfinite(sq)):
-        raise ValueError(f"gradient descent diverged at iteration {i}")
-    return w, math.sqrt(max(sq, 0.0))
+    history, trace = descend(moments(train, d), iterations, alpha)
+    rows = [(i, float(e), [float(v) for v in w]) for i, (e, w) in enumerate(zip(trace, history))]
+    return train.sparkSession.createDataFrame(rows, "iteration int, train_rmse double, weights array<double>")
 
 
 def step_size_sweep(train: DataFrame, d: int, alphas=(0.01, 0.001, 0.0001),

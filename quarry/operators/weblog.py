@@ -39,7 +39,8 @@ def with_day(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("day", day_of(F.col("time_text")))
 
 
-def _fail_on_bad(parsed: DataFrame, id_col: str | None) -> DataFrame:
+def fail_on_bad_lines(parsed: DataFrame, id_col: str | None) -> DataFrame:
+    """Fails the job at the first row with a non-empty ``bad_fields`` (naming its id)."""
     what = F.lit("unparsable log line")
     if id_col:
         what = F.concat(what, F.lit(" "), F.col(id_col).cast("string"))
@@ -59,7 +60,7 @@ def parse_log_strict(lines: DataFrame, on_error: str = "raise", line_col: str =
     if on_error == "drop":
         clean = parsed.where(F.size("bad_fields") == 0)
     elif on_error == "raise":
-        clean = _fail_on_bad(parsed, id_col if id_col in parsed.columns else None)
+        clean = fail_on_bad_lines(parsed, id_col if id_col in parsed.columns else None)
     else:
         raise ValueError("on_error must be 'raise' or 'drop'")
     return clean.drop("bad_fields")

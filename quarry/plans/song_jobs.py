@@ -186,8 +186,8 @@ def gd_fit(spark: SparkSession, root: str, iterations: int = 50, alpha: float =
 
 
 def gd_weights(prep: P.PreparedPoints, iterations: int = 50, alpha: float = 0.001) -> list[float]:
-    w, _ = R.descend(R.moments(train_rows(prep), prep.d), iterations, alpha)
-    return [float(v) for v in w]
+    history, _ = R.descend(R.moments(train_rows(prep), prep.d), iterations, alpha)
+    return [float(v) for v in history[-1]]
 
 
 def gd_validate(spark: SparkSession, root: str) -> DataFrame:

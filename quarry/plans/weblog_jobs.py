@@ -60,7 +60,7 @@ def ingest_log_strict(lines: DataFrame, out_path: str, on_error: str = "quaranti
     """
     parsed = W.parse_log(lines, keep=["line_id", "log_file", "line"])
     if on_error == "raise":
-        parsed = W._fail_on_bad(parsed, "line_id")
+        parsed = W.fail_on_bad_lines(parsed, "line_id")
     elif on_error != "quarantine":
         raise ValueError("on_error must be 'quarantine' or 'raise'")
     clean = F.size("bad_fields") == 0
