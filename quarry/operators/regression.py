@@ -12,9 +12,11 @@ where the direct method would run two Spark jobs per iteration.
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import PolynomialExpansion
@@ -27,6 +29,9 @@ from pyspark.sql import types as T
 
 from quarry.functions.vectors import dot, element, pairwise_products, poly2
 
+# Ship the per-partition Gram code with each task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def to_vectors(points: DataFrame, features: str = "features", out: str | None = None) -> DataFrame:
     """Replace (or add as ``out``) an array<double> column by a dense ML vector."""
@@ -88,8 +93,16 @@ class Moments:
     n: int
 
 
-def moments(points: DataFrame, d: int) -> Moments:
-    """X'X, X'y, y'y and n in one distributed aggregation (upper triangle of X'X only)."""
+def moments(points: DataFrame, d: int, unrolled_up_to: int = 32) -> Moments:
+    """X'X, X'y, y'y and n in one distributed pass.
+
+    Up to ``unrolled_up_to`` features the d(d+1)/2 products are plain SQL sums
+    in one generated-code aggregation. Wider inputs would blow up the generated
+    code, so each partition computes its Gram block with NumPy over Arrow batches
+    and Spark sums the blocks per matrix entry.
+    """
+    if d > unrolled_up_to:
+        return _blocked_moments(points, d)
     x = F.col("features")
     upper = [(i, j) for i in range(d) for j in range(i, d)]
     aggs = [F.count(F.lit(1)).alias("n"), F.sum(F.col("label") * F.col("label")).alias("yty"),
@@ -105,6 +118,37 @@ def moments(points: DataFrame, d: int) -> Moments:
     return Moments(gram, np.array(row["b"], dtype=float), float(row["yty"]), n)
 
 
+def _gram_blocks(d: int):
+    def run(batches):
+        import pandas as pd
+        gram, xty = np.zeros((d, d)), np.zeros(d)
+        yty, n = 0.0, 0
+        for batch in batches:
+            if len(batch) == 0:
+                continue
+            x = np.stack(batch["features"].to_numpy()).astype(float)
+            y = batch["label"].to_numpy(dtype=float)
+            gram += x.T @ x
+            xty += x.T @ y
+            yty += float(y @ y)
+            n += len(y)
+        cells = np.concatenate([gram.ravel(), xty, [yty, float(n)]])
+        yield pd.DataFrame({"cell": np.arange(len(cells), dtype="int32"), "value": cells})
+    return run
+
+
+def _blocked_moments(points: DataFrame, d: int) -> Moments:
+    partial = points.select("features", "label").mapInPandas(_gram_blocks(d), "cell int, value double")
+    # d*d + d + 2 cells: model-sized.
+    cells = {r["cell"]: r["value"] for r in partial.groupBy("cell").agg(F.sum("value").alias("value")).collect()}
+    n = int(cells[d * d + d + 1])
+    if n == 0:
+        raise ValueError("no training rows")
+    gram = np.array([cells[k] for k in range(d * d)]).reshape(d, d)
+    xty = np.array([cells[d * d + k] for k in range(d)])
+    return Moments(gram, xty, float(cells[d * d + d]), n)
+
+
 def descend(m: Moments, iterations: int = 50, alpha: float = 0.001,
             fail_on_nonfinite: bool = True) -> tuple[list[np.ndarray], list[float]]:
     """Full-batch descent from zero: w -= alpha * (G w - b) / (n sqrt(i + 1)).

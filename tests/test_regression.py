@@ -156,3 +156,15 @@ def test_model_comparison_and_scoring(spark):
     r = scored.first()
     assert scored.count() == J.points_prepare(spark, root).count()
     assert r.year_pred - r.prediction > 1900
+
+
+def test_wide_moments_blocked_equal_unrolled(spark):
+    rng = np.random.default_rng(11)
+    X = rng.random((300, 40))
+    y = rng.random(300)
+    df = pts(spark, [(i, float(y[i]), X[i].tolist(), "train") for i in range(300)]).repartition(4)
+    blocked = R.moments(df, 40)
+    unrolled = R.moments(df, 40, unrolled_up_to=64)
+    assert np.allclose(blocked.gram, X.T @ X) and np.allclose(unrolled.gram, X.T @ X)
+    assert np.allclose(blocked.xty, X.T @ y) and blocked.n == 300
+    assert abs(blocked.yty - float(y @ y)) < 1e-9
