@@ -185,14 +185,14 @@ def gd_fit(spark: SparkSession, root: str, iterations: int = 50, alpha: float =
     return R.gd_fit(train_rows(prep), prep.d, iterations, alpha)
 
 
-def gd_weights(prep: P.PreparedPoints, iterations: int = 50, alpha: float = 0.001) -> list[float]:
+def descent_weights(prep: P.PreparedPoints, iterations: int = 50, alpha: float = 0.001) -> list[float]:
     history, _ = R.descend(R.moments(train_rows(prep), prep.d), iterations, alpha)
     return [float(v) for v in history[-1]]
 
 
 def gd_validate(spark: SparkSession, root: str) -> DataFrame:
     prep = prepared(spark, root)
-    val = R.linear_predict(prep.points.where(F.col("split") == "val"), gd_weights(prep))
+    val = R.linear_predict(prep.points.where(F.col("split") == "val"), descent_weights(prep))
     return R.rmse(val).select(F.col("n").alias("n_val"), F.col("rmse").alias("val_rmse"))
 
 
@@ -274,7 +274,7 @@ def compare_models(prep: P.PreparedPoints) -> DataFrame:
     mean = R.fit_baseline(train).first()["mean_label"]
     parts = {
         "baseline": eval_rows.withColumn("prediction", F.lit(float(mean))),
-        "gd": R.linear_predict(eval_rows, gd_weights(prep)),
+        "gd": R.linear_predict(eval_rows, descent_weights(prep)),
         "ridge": R.score(R.fit_ridge(train), eval_rows),
     }
     inter, quad = R.fit_interactions(prep.points, prep.d)
