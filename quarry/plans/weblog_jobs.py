@@ -7,7 +7,6 @@ host report never runs the URI or status patterns.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +15,7 @@ from quarry.operators import weblog as W
 from quarry.operators.ranking import top_k
 from quarry.operators.sequences import second_to_last
 from quarry.operators.sketches import heavy_hitters
-from quarry.session import job_dir
+from quarry.session import ensure_checkpoint_dir, job_dir
 from quarry.sources.tables import read_access_log, read_track_lines
 from quarry.sources.writes import write_table
 
@@ -298,12 +297,15 @@ def build_report(counts: DataFrame) -> DataFrame:
 
 
 def run_log_report(lines: DataFrame, out_path: str) -> DataFrame:
-    """Parse once, aggregate once, write every report as one table; returns it as read back."""
-    counts = report_counts(W.parse_log(lines, keep=[])).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(build_report(counts), out_path)
-    finally:
-        counts.unpersist()
+    """Parse once, aggregate once, write every report as one table; returns it as read back.
+
+    The shared aggregate (one row per distinct report key) is checkpointed to the
+    shared folder, so the eight reports read it without re-parsing the log, even
+    after an executor is lost.
+    """
+    ensure_checkpoint_dir(lines.sparkSession)
+    counts = report_counts(W.parse_log(lines, keep=[])).checkpoint(eager=True)
+    write_table(build_report(counts), out_path)
     return lines.sparkSession.read.parquet(out_path)
 
 
