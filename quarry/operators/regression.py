@@ -239,6 +239,92 @@ def grid_search(train: DataFrame, regs=(1e-10, 1e-5, 1.0), folds: int = 3, max_i
     return rows, model.bestModel
 
 
+@dataclass
+class FoldMoments:
+    """Raw sums of one fold: n, sum x, sum y, sum xx', sum xy, sum y^2."""
+    n: float
+    sx: np.ndarray
+    sy: float
+    sxx: np.ndarray
+    sxy: np.ndarray
+    syy: float
+
+    def __sub__(self, other: "FoldMoments") -> "FoldMoments":
+        return FoldMoments(self.n - other.n, self.sx - other.sx, self.sy - other.sy,
+                           self.sxx - other.sxx, self.sxy - other.sxy, self.syy - other.syy)
+
+
+def fold_moments(points: DataFrame, d: int, fold_col: str = "fold") -> dict[int, FoldMoments]:
+    """Per-fold raw sums in one aggregation grouped by fold (one small row per fold)."""
+    x, y = F.col("features"), F.col("label")
+    upper = [(i, j) for i in range(d) for j in range(i, d)]
+    rows = points.groupBy(fold_col).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy"),
+        F.array(*[F.sum(element(x, i)) for i in range(d)]).alias("sx"),
+        F.array(*[F.sum(element(x, i) * y) for i in range(d)]).alias("sxy"),
+        F.array(*[F.sum(element(x, i) * element(x, j)) for i, j in upper]).alias("sxx")).collect()
+    out = {}
+    for r in rows:
+        sxx = np.zeros((d, d))
+        for (i, j), v in zip(upper, r["sxx"]):
+            sxx[i, j] = sxx[j, i] = v
+        out[int(r[fold_col])] = FoldMoments(float(r["n"]), np.array(r["sx"]), float(r["sy"]), sxx,
+                                            np.array(r["sxy"]), float(r["syy"]))
+    return out
+
+
+def ridge_from_moments(m: FoldMoments, reg: float) -> tuple[np.ndarray, float]:
+    """Ridge with intercept on standardised features and label, from raw sums.
+
+    With population moments, C = cov(X) and sigma_y the label's standard
+    deviation, the coefficients solve (C + (reg / sigma_y) diag(C)) b = cov(X, y)
+    and the intercept is mean(y) - mean(X) b. Constant features get 0.
+    """
+    mx, my = m.sx / m.n, m.sy / m.n
+    cov = m.sxx / m.n - np.outer(mx, mx)
+    cxy = m.sxy / m.n - mx * my
+    sigma_y = math.sqrt(max(m.syy / m.n - my * my, 0.0))
+    beta = np.zeros(len(mx))
+    live = np.diag(cov) > 0
+    if sigma_y > 0 and live.any():
+        c = cov[np.ix_(live, live)]
+        beta[live] = np.linalg.solve(c + (reg / sigma_y) * np.diag(np.diag(c)), cxy[live])
+    return beta, my - mx @ beta
+
+
+def rmse_from_moments(m: FoldMoments, beta: np.ndarray, intercept: float) -> float:
+    """RMSE of intercept + x.beta on the rows summarised by ``m``."""
+    sse = (m.n * intercept ** 2 + beta @ m.sxx @ beta + m.syy + 2 * intercept * (beta @ m.sx)
+           - 2 * intercept * m.sy - 2 * (beta @ m.sxy))
+    return math.sqrt(max(sse, 0.0) / m.n)
+
+
+def ridge_cv(train: DataFrame, d: int, regs=(1e-10, 1e-5, 1.0), fold_col: str = "fold") -> list[tuple]:
+    """K-fold search over the ridge penalty from one pass over the training rows.
+
+    Each fold's training moments are the total minus the fold's own, so every
+    (penalty, fold) model and its held-out error come from the per-fold sums.
+    Returns rows of (reg_param, cv_rmse, is_best); the best has the smallest mean
+    RMSE, ties to the smaller penalty.
+    """
+    folds = fold_moments(train, d, fold_col)
+    if not folds:
+        raise ValueError("no training rows")
+    total = None
+    for m in folds.values():
+        total = m if total is None else FoldMoments(total.n + m.n, total.sx + m.sx, total.sy + m.sy,
+                                                   total.sxx + m.sxx, total.sxy + m.sxy, total.syy + m.syy)
+    results = []
+    for reg in regs:
+        errors = []
+        for m in folds.values():
+            beta, b0 = ridge_from_moments(total - m, float(reg))
+            errors.append(rmse_from_moments(m, beta, b0))
+        results.append((float(reg), float(np.mean(errors))))
+    best = min(results, key=lambda r: (r[1], r[0]))
+    return [(reg, metric, (reg, metric) == best) for reg, metric in results]
+
+
 def interaction_features(points: DataFrame, d: int) -> DataFrame:
     """Replace features by all d*d ordered pairwise products."""
     return points.withColumn("features", pairwise_products(F.col("features"), d))

@@ -224,9 +224,20 @@ def ridge_predict(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 
 def cv_grid_search(spark: SparkSession, root: str) -> DataFrame:
-    train = P.assign_fold(train_rows(stored(spark, root, "cv_grid_search")))
-    rows, best = R.grid_search(train)
-    best.write().overwrite().save(f"{job_dir(spark, 'cv_grid_search')}/best_model")
+    """Three-fold search over the ridge penalty; the best penalty is refitted and saved.
+
+    Folds come from the line number and are recorded with the training rows. All
+    nine (penalty, fold) models come from one pass of per-fold moments; only the
+    refit of the best penalty runs MLlib.
+    """
+    out = job_dir(spark, "cv_grid_search")
+    prep = prepared(spark, root)
+    train = P.assign_fold(train_rows(prep))
+    write_table(train, f"{out}/train_folds")
+    train = spark.read.parquet(f"{out}/train_folds")
+    rows = R.ridge_cv(train, prep.d)
+    best = next(reg for reg, _, is_best in rows if is_best)
+    R.fit_ridge(train, reg=best).write().overwrite().save(f"{out}/best_model")
     return spark.createDataFrame(rows, "reg_param double, cv_rmse double, is_best boolean")
 
 
@@ -320,7 +331,7 @@ def song_year_job(spark: SparkSession, root: str) -> DataFrame:
     terms = [("intercept", float(model.intercept))]
     terms += [(f"f{j}", float(c)) for j, c in enumerate(model.coefficients.toArray())]
     rows += [("ridge", "coefficient", t, v) for t, v in terms]
-    cv_rows, _ = R.grid_search(P.assign_fold(train))
+    cv_rows = R.ridge_cv(P.assign_fold(train), prep.d)
     rows += [("cv", "cv_rmse", repr(reg), metric) for reg, metric, _ in cv_rows]
     for r in compare_models(prep).collect():
         rows.append(("compare", "rmse", f"{r['model']}/{r['split']}", r["rmse"]))

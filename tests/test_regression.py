@@ -168,3 +168,23 @@ def test_wide_moments_blocked_equal_unrolled(spark):
     assert np.allclose(blocked.gram, X.T @ X) and np.allclose(unrolled.gram, X.T @ X)
     assert np.allclose(blocked.xty, X.T @ y) and blocked.n == 300
     assert abs(blocked.yty - float(y @ y)) < 1e-9
+
+
+def test_moment_cv_equals_crossvalidator(spark):
+    from quarry.operators import points as P
+    train = P.assign_fold(J.train_rows(J.prepared(spark, data_root("sf0.01"))))
+    train = train.persist()
+    ours = R.ridge_cv(train, 12)
+    mllib, _ = R.grid_search(train)
+    train.unpersist()
+    for (reg_a, rmse_a, best_a), (reg_b, rmse_b, best_b) in zip(ours, mllib):
+        assert reg_a == reg_b and abs(rmse_a - rmse_b) < 1e-9 * rmse_b
+    assert [r[2] for r in ours] == [r[2] for r in mllib]
+
+
+def test_ridge_from_moments_handles_constant_feature(spark):
+    X = np.c_[np.arange(10.0), np.full(10, 3.0)]
+    y = 2 * X[:, 0] + 1
+    m = R.FoldMoments(10.0, X.sum(0), y.sum(), X.T @ X, X.T @ y, float(y @ y))
+    beta, b0 = R.ridge_from_moments(m, 1e-12)
+    assert abs(beta[0] - 2) < 1e-6 and beta[1] == 0.0 and abs(b0 - 1) < 1e-5
