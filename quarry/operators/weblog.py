@@ -12,11 +12,12 @@ order with NULL last; ranks start at 1.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.logfields import FIELD_NAMES, bad_fields, day_of, defaulted, instant_of, raw_fields
 from quarry.operators.ranking import rank_all, top_k
+from quarry.session import ensure_checkpoint_dir
 
 PARSED_COLUMNS = ("host", "time_text", "uri", "status", "bytes", "bad_fields")
 
@@ -103,12 +104,16 @@ def status_counts_sorted(parsed: DataFrame) -> DataFrame:
     return rank_all(counts_by(parsed, "status"), [F.col("n").asc(), F.col("status").asc()])
 
 
+def _share_of_total(counts: DataFrame, n: str) -> Column:
+    # ``counts`` has one row per distinct status, so the unpartitioned window
+    # sees a handful of rows; the log itself is read only once.
+    return F.col(n) / F.sum(n).over(Window.partitionBy())
+
+
 def status_share(parsed: DataFrame) -> DataFrame:
     """Each status's count and its share of all requests."""
     counts = counts_by(parsed, "status")
-    total = counts.agg(F.sum("n").alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))  # one row
-            .select("status", "n", (F.col("n") / F.col("_total")).alias("share")))
+    return counts.select("status", "n", _share_of_total(counts, "n").alias("share"))
 
 
 def unique_hosts(parsed: DataFrame) -> DataFrame:
@@ -154,8 +159,13 @@ def top_404_paths(parsed: DataFrame, k: int = 20) -> DataFrame:
 
 
 def host_status_matrix(parsed: DataFrame, k: int = 10) -> DataFrame:
-    """Request counts by status for the ``k`` most active hosts."""
-    pairs = counts_by(parsed, "host", "status")
+    """Request counts by status for the ``k`` most active hosts.
+
+    The (host, status) counts feed both the host ranking and the result; they are
+    checkpointed (one row per pair) so the log is parsed once.
+    """
+    ensure_checkpoint_dir(parsed.sparkSession)
+    pairs = counts_by(parsed, "host", "status").checkpoint(eager=True)
     hosts = pairs.groupBy("host").agg(F.sum("n").alias("n"))
     best = top_k(hosts, _by_count_desc("host"), k, "host_rank").select(
         F.col("host").alias("_host"), "host_rank")
@@ -214,9 +224,7 @@ def sampled_status_share(parsed: DataFrame, fraction: float = 0.01, seed: int =
     """Status shares estimated from a Bernoulli row sample (same seed and input, same sample)."""
     sample = parsed.select("status").sample(withReplacement=False, fraction=fraction, seed=seed)
     counts = sample.groupBy("status").agg(F.count(F.lit(1)).alias("n_sample"))
-    size = counts.agg(F.sum("n_sample").alias("_m"))
-    return (counts.crossJoin(F.broadcast(size))  # one row
-            .select("status", "n_sample", (F.col("n_sample") / F.col("_m")).alias("share_est")))
+    return counts.select("status", "n_sample", _share_of_total(counts, "n_sample").alias("share_est"))
 
 
 def hourly_requests(parsed: DataFrame) -> DataFrame:
