@@ -324,6 +324,37 @@ def ridge_cv(train: DataFrame, d: int, regs=(1e-10, 1e-5, 1.0), fold_col: str =
     return [(reg, metric, (reg, metric) == best) for reg, metric in results]
 
 
+def learning_curve(points: DataFrame, d: int, reg: float = 0.1, steps: int = 10,
+                   seed: str = "curve") -> list[tuple[float, int, int, float | None]]:
+    """Validation RMSE of the ridge model trained on growing, nested parts of the training rows.
+
+    Training rows are hashed into ``steps`` buckets by line number; the part for
+    fraction k/steps is buckets 0..k-1, so each part contains the previous one.
+    One aggregation of per-bucket sums (plus the validation rows' sums) gives
+    every part's model and its validation error. Returns rows of
+    (fraction, n_train, n_val, val_rmse).
+    """
+    from quarry.operators.points import unit_hash
+    bucket = F.when(F.col("split") == "train",
+                    F.floor(unit_hash(F.col("line_no"), seed) * steps).cast("int")).otherwise(F.lit(-1))
+    used = points.where(F.col("split").isin("train", "val")).withColumn("_bucket", bucket)
+    sums = fold_moments(used, d, "_bucket")
+    val = sums.get(-1)
+    rows, acc = [], None
+    for k in range(steps):
+        part = sums.get(k)
+        if part is not None:
+            acc = part if acc is None else FoldMoments(acc.n + part.n, acc.sx + part.sx, acc.sy + part.sy,
+                                                       acc.sxx + part.sxx, acc.sxy + part.sxy, acc.syy + part.syy)
+        fraction = (k + 1) / steps
+        if acc is None or val is None or val.n == 0:
+            rows.append((fraction, int(acc.n) if acc else 0, int(val.n) if val else 0, None))
+            continue
+        beta, b0 = ridge_from_moments(acc, reg)
+        rows.append((fraction, int(acc.n), int(val.n), rmse_from_moments(val, beta, b0)))
+    return rows
+
+
 def interaction_features(points: DataFrame, d: int) -> DataFrame:
     """Replace features by all d*d ordered pairwise products."""
     return points.withColumn("features", pairwise_products(F.col("features"), d))

@@ -254,3 +254,11 @@ def late_lines_by_file(parsed: DataFrame) -> DataFrame:
         F.count_if(gap > 0).alias("n_early_stamp"),
         F.count_if(gap < 0).alias("n_future_stamp"),
         F.max(F.when(gap > 0, gap)).alias("max_days_late"))
+
+
+def status_by_hour_of_day(parsed: DataFrame) -> DataFrame:
+    """Requests and error share per local hour of day (as written in the line), over all days."""
+    hour = F.substring("time_text", 13, 2).cast("int")
+    return (parsed.where(F.col("time_text").isNotNull()).groupBy(hour.alias("hour"))
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") != 200).alias("n_error"))
+            .withColumn("error_share", F.col("n_error") / F.col("n")))

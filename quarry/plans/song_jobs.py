@@ -241,6 +241,13 @@ def cv_grid_search(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "reg_param double, cv_rmse double, is_best boolean")
 
 
+def points_learning_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Validation RMSE of ridge (penalty 0.1) trained on 10%, 20%, ... 100% of the training rows."""
+    prep = prepared(spark, root)
+    rows = R.learning_curve(prep.points, prep.d)
+    return spark.createDataFrame(rows, "fraction double, n_train bigint, n_val bigint, val_rmse double")
+
+
 def interaction_model(spark: SparkSession, root: str) -> DataFrame:
     prep = stored(spark, root, "interaction_model")
     model, quad = R.fit_interactions(prep.points, prep.d)

@@ -206,6 +206,10 @@ def log_late_lines_by_file(spark: SparkSession, root: str) -> DataFrame:
     return W.late_lines_by_file(parsed_log(spark, root, ("log_file",)))
 
 
+def log_status_by_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
+    return W.status_by_hour_of_day(parsed_log(spark, root, ()))
+
+
 def log_sampled_status_share(spark: SparkSession, root: str, fraction: float = 0.01,
                              seed: int = 42) -> DataFrame:
     return W.sampled_status_share(parsed_log(spark, root), fraction, seed)

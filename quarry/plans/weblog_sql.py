@@ -192,3 +192,9 @@ SELECT log_file, count(*) AS n_lines, count(day) AS n_dated,
        count(*) FILTER (WHERE file_day - day < 0) AS n_future_stamp,
        CAST(max(CASE WHEN file_day - day > 0 THEN file_day - day END) AS INTEGER) AS max_days_late
 FROM d GROUP BY log_file"""
+
+LOG_STATUS_BY_HOUR_OF_DAY = _WITH + """
+SELECT CAST(substr(time_text, 13, 2) AS INTEGER) AS hour, count(*) AS n,
+       count(*) FILTER (WHERE status <> 200) AS n_error,
+       count(*) FILTER (WHERE status <> 200) / count(*) AS error_share
+FROM parsed WHERE time_text IS NOT NULL GROUP BY 1"""

@@ -188,3 +188,18 @@ def test_ridge_from_moments_handles_constant_feature(spark):
     m = R.FoldMoments(10.0, X.sum(0), y.sum(), X.T @ X, X.T @ y, float(y @ y))
     beta, b0 = R.ridge_from_moments(m, 1e-12)
     assert abs(beta[0] - 2) < 1e-6 and beta[1] == 0.0 and abs(b0 - 1) < 1e-5
+
+
+def test_learning_curve_matches_mllib_on_a_part(spark, prepared_frame):
+    root = data_root("sf0.01")
+    rows = J.points_learning_curve(spark, root).orderBy("fraction").collect()
+    assert [round(r.fraction, 10) for r in rows] == [round(0.1 * k, 10) for k in range(1, 11)]
+    assert all(a.n_train <= b.n_train for a, b in zip(rows, rows[1:]))
+    assert rows[-1].n_train == int((prepared_frame.split == "train").sum())
+    X = np.array(prepared_frame.features.tolist())
+    y = prepared_frame.label.to_numpy()
+    s = prepared_frame.split.to_numpy()
+    beta, b0 = ridge_formula(X[s == "train"], y[s == "train"], 0.1)
+    va = s == "val"
+    full = math.sqrt(np.mean((X[va] @ beta + b0 - y[va]) ** 2))
+    assert abs(rows[-1].val_rmse - full) < 1e-8
