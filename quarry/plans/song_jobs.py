@@ -2,8 +2,8 @@
 tuning, interaction and polynomial models, and the whole run.
 
 Most model jobs start from ``prepared``: parsed, width-checked, label-shifted
-points with a split column. Jobs that fit several models persist the prepared
-points once and release them at the end.
+points with a split column. Jobs that pass over the points several times (MLlib
+fits) first write them to the shared folder with ``stored`` and read them back.
 """
 
 from __future__ import annotations
