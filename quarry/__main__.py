@@ -11,7 +11,7 @@ import argparse
 import sys
 
 from quarry.plans.catalog import jobs
-from quarry.session import build_session
+from quarry.session import STREAMING_CONF, build_session
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -29,7 +29,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in table or not args.root:
         parser.error(f"unknown job {args.job!r} or missing --root; try 'list'")
-    spark = build_session(f"quarry {args.job}", args.master)
+    conf = STREAMING_CONF if args.job.startswith("log_stream_") else None
+    spark = build_session(f"quarry {args.job}", args.master, conf)
     result = table[args.job](spark, args.root)
     if args.out:
         result.write.mode("overwrite").format(args.format).save(args.out)
