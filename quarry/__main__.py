@@ -18,7 +18,8 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="quarry", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("--root", help="folder holding access_log.parquet, track_lines.parquet, ...")
-    parser.add_argument("--out", help="write the result here (overwriting)")
+    parser.add_argument("--out", help="write the result here (the folder must not exist)")
+    parser.add_argument("--overwrite", action="store_true", help="replace an existing --out folder")
     parser.add_argument("--format", default="parquet", help="output format for --out")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
@@ -33,7 +34,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"quarry {args.job}", args.master, conf)
     result = table[args.job](spark, args.root)
     if args.out:
-        result.write.mode("overwrite").format(args.format).save(args.out)
+        mode = "overwrite" if args.overwrite else "errorifexists"
+        result.write.mode(mode).format(args.format).save(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

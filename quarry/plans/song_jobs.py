@@ -205,7 +205,7 @@ def gd_step_size_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 def ridge_fit(spark: SparkSession, root: str) -> DataFrame:
     model = R.fit_ridge(train_rows(stored(spark, root, "ridge_fit")))
-    model.write().overwrite().save(f"{job_dir(spark, 'ridge_fit')}/model")
+    model.save(f"{job_dir(spark, 'ridge_fit')}/model")
     return R.coefficients_frame(spark, model)
 
 
@@ -237,7 +237,7 @@ def cv_grid_search(spark: SparkSession, root: str) -> DataFrame:
     train = spark.read.parquet(f"{out}/train_folds")
     rows = R.ridge_cv(train, prep.d)
     best = next(reg for reg, _, is_best in rows if is_best)
-    R.fit_ridge(train, reg=best).write().overwrite().save(f"{out}/best_model")
+    R.fit_ridge(train, reg=best).save(f"{out}/best_model")
     return spark.createDataFrame(rows, "reg_param double, cv_rmse double, is_best boolean")
 
 
@@ -263,7 +263,7 @@ def poly_elastic_net(spark: SparkSession, root: str) -> DataFrame:
 def poly_two_stage(spark: SparkSession, root: str) -> DataFrame:
     prep = stored(spark, root, "poly_two_stage")
     pipeline = R.fit_two_stage(train_rows(prep))
-    pipeline.write().overwrite().save(f"{job_dir(spark, 'poly_two_stage')}/pipeline")
+    pipeline.save(f"{job_dir(spark, 'poly_two_stage')}/pipeline")
     test = R.score(pipeline, prep.points.where(F.col("split") == "test"))
     return R.rmse(test).select(F.col("n").alias("n_test"), F.col("rmse").alias("test_rmse"))
 
@@ -272,7 +272,7 @@ def points_batch_score(spark: SparkSession, root: str) -> DataFrame:
     """Fit and save the ridge model, load it back, score every kept point and write the scores."""
     out = job_dir(spark, "points_batch_score")
     prep = stored(spark, root, "points_batch_score")
-    R.fit_ridge(train_rows(prep)).write().overwrite().save(f"{out}/model")
+    R.fit_ridge(train_rows(prep)).save(f"{out}/model")
     model = LinearRegressionModel.load(f"{out}/model")
     scored = R.score(model, prep.points).select(
         "line_no", "split", "label", "prediction",
@@ -334,7 +334,7 @@ def song_year_job(spark: SparkSession, root: str) -> DataFrame:
     _, trace = R.descend(R.moments(train, prep.d))
     rows.append(("gd", "final_train_rmse", None, trace[-1]))
     model = R.fit_ridge(train)
-    model.write().overwrite().save(f"{out}/ridge_model")
+    model.save(f"{out}/ridge_model")
     terms = [("intercept", float(model.intercept))]
     terms += [(f"f{j}", float(c)) for j, c in enumerate(model.coefficients.toArray())]
     rows += [("ridge", "coefficient", t, v) for t, v in terms]

@@ -38,19 +38,21 @@ def parsed_log(spark: SparkSession, root: str, keep: tuple[str, ...] = ("line_id
 
 # ---------------------------------------------------------------- ingest and validation
 
-def ingest_log(lines: DataFrame, out_path: str) -> DataFrame:
-    """Parse every line leniently, add the request day, and (over)write the parsed table.
+def ingest_log(lines: DataFrame, out_path: str, mode: str = "errorifexists") -> DataFrame:
+    """Parse every line leniently, add the request day, and write the parsed table.
 
     The table is partitioned by day so day-range reports read only their days.
-    A rerun replaces the table. Returns the table as read back.
+    ``mode="overwrite"`` replaces an existing table at ``out_path`` (a rerun then
+    yields the same rows, never doubled). Returns the table as read back.
     """
     parsed = W.with_day(W.parse_log(lines, keep=["line_id", "log_file"]))
-    write_table(parsed, out_path, partition_by=["day"])
+    write_table(parsed, out_path, partition_by=["day"], mode=mode)
     spark = lines.sparkSession
     return spark.read.schema(INGESTED_SCHEMA).parquet(out_path).select(*INGESTED_SCHEMA.fieldNames())
 
 
-def ingest_log_strict(lines: DataFrame, out_path: str, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
+def ingest_log_strict(lines: DataFrame, out_path: str, on_error: str = "quarantine",
+                      mode: str = "errorifexists") -> tuple[DataFrame, DataFrame]:
     """Keep lines whose five fields all parse; quarantine the rest with their bad fields.
 
     Both outcomes are written in one pass, as the two partitions of one table
@@ -67,7 +69,7 @@ def ingest_log_strict(lines: DataFrame, out_path: str, on_error: str = "quaranti
         "line_id", "log_file", "host", "time_text", "uri", "status", "bytes", "bad_fields",
         F.when(~clean, F.col("line")).alias("line"),
         F.when(clean, F.lit("accepted")).otherwise(F.lit("quarantined")).alias("outcome"))
-    write_table(table, out_path, partition_by=["outcome"])
+    write_table(table, out_path, partition_by=["outcome"], mode=mode)
     written = lines.sparkSession.read.parquet(out_path)
     accepted = written.where(F.col("outcome") == "accepted").select(
         "line_id", "host", "time_text", "uri", "status", "bytes")

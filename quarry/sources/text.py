@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 
 def write_text_files(df: DataFrame, folder: str, file_col: str = "log_file", line_col: str = "line",
-                     order_col: str = "line_id") -> None:
+                     order_col: str = "line_id", mode: str = "errorifexists") -> None:
     """One text file per distinct ``file_col`` value, lines in ``order_col`` order."""
     (df.repartition(file_col).sortWithinPartitions(file_col, order_col)
      .select(file_col, F.col(line_col).alias("value"))
-     .write.mode("overwrite").option("lineSep", "\n").partitionBy(file_col).text(folder))
+     .write.mode(mode).option("lineSep", "\n").partitionBy(file_col).text(folder))
 
 
 def read_text_files(spark: SparkSession, folder: str, file_col: str = "log_file") -> DataFrame:

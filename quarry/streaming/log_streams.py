@@ -7,9 +7,10 @@ call it repeatedly, or a long-running job can start the same query with a
 processing-time trigger instead.
 
 State notes for large inputs: dedup keeps every line id seen and the per-host
-table keeps one row per host, so those jobs should run with the RocksDB state
-store (see ``quarry.session.STREAMING_CONF``). Hourly counts and status counts
-keep one row per hour / status and stay small.
+and per-URI totals keep one row per host / URI, so those jobs should run with the
+RocksDB state store (see ``quarry.session.STREAMING_CONF``). Hourly counts and
+status counts keep one row per hour / status and stay small. Outputs are
+append-only: files for ingest and dedup, keyed merge tables for running totals.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ from quarry.plans.weblog_jobs import INGESTED_SCHEMA
 from quarry.session import job_dir
 from quarry.sources.merge import merge_into, read_merged
 from quarry.sources.tables import ACCESS_LOG_SCHEMA
-from quarry.sources.writes import write_table
 
 
 def read_log_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -60,12 +60,19 @@ def run_available(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _replace_with(out_path: str):
+def _merge_by(key: str, out_path: str):
+    """foreachBatch writer: merge the batch's changed rows into a keyed table under the batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, out_path)
+        merge_into(batch.sparkSession, out_path, batch, key, seq=batch_id)
     return write
 
 
+def _start_keyed(aggregated: DataFrame, key: str, out_path: str, checkpoint: str) -> StreamingQuery:
+    # Update mode emits only the keys whose totals changed in the micro-batch.
+    return (aggregated.writeStream.outputMode("update").foreachBatch(_merge_by(key, out_path))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
 # ---------------------------------------------------------------- append-only jobs
 
 def start_ingest(lines: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
@@ -91,38 +98,42 @@ def start_dedup(lines: DataFrame, out_path: str, checkpoint: str) -> StreamingQu
 
 
 # ---------------------------------------------------------------- stateful aggregations
+#
+# Running totals live in the streaming state; each micro-batch merges the totals
+# that changed into a keyed table (``quarry.sources.merge``), which readers
+# resolve to the latest row per key.
 
 def start_status_counts(lines: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
-    """Running request count per status; the small result table is replaced each batch."""
+    """Running request count per status."""
     counts = W.parse_log(lines, keep=[]).groupBy("status").agg(F.count(F.lit(1)).alias("n"))
-    return (counts.writeStream.outputMode("complete").foreachBatch(_replace_with(out_path))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return _start_keyed(counts, "status", out_path, checkpoint)
+
+
+def read_status_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    return read_merged(spark, out_path, "status")
 
 
-def start_top_404_paths(lines: DataFrame, out_path: str, checkpoint: str, k: int = 20) -> StreamingQuery:
-    """Running 404 counts per URI in state; each batch writes the current top ``k``."""
+def start_top_404_paths(lines: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
+    """Running 404 count per URI; the top list is taken from it when read."""
     counts = (W.filter_status(W.parse_log(lines, keep=[]), 404)
               .groupBy("uri").agg(F.count(F.lit(1)).alias("n")))
+    return _start_keyed(counts, "uri", out_path, checkpoint)
 
-    def write_top(batch: DataFrame, batch_id: int) -> None:
-        write_table(top_k(batch, [F.col("n").desc(), F.col("uri").asc_nulls_last()], k), out_path)
 
-    return (counts.writeStream.outputMode("complete").foreachBatch(write_top)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def read_top_404_paths(spark: SparkSession, out_path: str, k: int = 20) -> DataFrame:
+    counts = read_merged(spark, out_path, "uri")
+    return top_k(counts, [F.col("n").desc(), F.col("uri").asc_nulls_last()], k)
 
 
 def start_unique_hosts(lines: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
-    """Per host: first line id and request count. Changed hosts are merged into a keyed table."""
+    """Per host (the missing host is one): first line id and request count."""
     hosts = (W.parse_log(lines, keep=["line_id"]).groupBy("host")
              .agg(F.min("line_id").alias("first_line_id"), F.count(F.lit(1)).alias("n")))
+    return _start_keyed(hosts, "host", out_path, checkpoint)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        # The missing host is a key of its own.
-        keyed = batch.withColumn("_key", F.coalesce(F.concat(F.lit("h:"), F.col("host")), F.lit("null")))
-        merge_into(batch.sparkSession, out_path, keyed.select("_key", "host", "first_line_id", "n"), "_key")
 
-    return (hosts.writeStream.outputMode("update").foreachBatch(upsert)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def read_unique_hosts(spark: SparkSession, out_path: str) -> DataFrame:
+    return read_merged(spark, out_path, "host").select("host", "first_line_id", "n")
 
 
 def start_hourly_requests(lines: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
@@ -138,8 +149,11 @@ def start_hourly_requests(lines: DataFrame, out_path: str, checkpoint: str) -> S
               .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") != 200).alias("n_error"),
                    F.sum("bytes").alias("total_bytes"))
               .select(F.col("w.start").alias("hour_start"), "n", "n_error", "total_bytes"))
-    return (hourly.writeStream.outputMode("complete").foreachBatch(_replace_with(out_path))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return _start_keyed(hourly, "hour_start", out_path, checkpoint)
+
+
+def read_hourly_requests(spark: SparkSession, out_path: str) -> DataFrame:
+    return read_merged(spark, out_path, "hour_start")
 
 
 # ---------------------------------------------------------------- jobs over a folder of input tables
@@ -161,17 +175,16 @@ def log_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_stream_status_counts(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(_run(spark, root, "log_stream_status_counts", start_status_counts))
+    return read_status_counts(spark, _run(spark, root, "log_stream_status_counts", start_status_counts))
 
 
 def log_stream_top_404_paths(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(_run(spark, root, "log_stream_top_404_paths", start_top_404_paths))
+    return read_top_404_paths(spark, _run(spark, root, "log_stream_top_404_paths", start_top_404_paths))
 
 
 def log_stream_unique_hosts(spark: SparkSession, root: str) -> DataFrame:
-    return read_merged(spark, _run(spark, root, "log_stream_unique_hosts", start_unique_hosts)).select(
-        "host", "first_line_id", "n")
+    return read_unique_hosts(spark, _run(spark, root, "log_stream_unique_hosts", start_unique_hosts))
 
 
 def log_stream_hourly_requests(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(_run(spark, root, "log_stream_hourly_requests", start_hourly_requests))
+    return read_hourly_requests(spark, _run(spark, root, "log_stream_hourly_requests", start_hourly_requests))

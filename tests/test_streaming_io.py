@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import weblog as W
-from quarry.sources.merge import merge_into, read_merged
+from quarry.sources.merge import compact, merge_into, read_merged
 from quarry.sources.tables import read_access_log
 from quarry.sources.text import read_text_files, write_text_files
 from quarry.streaming import log_streams as L
@@ -53,28 +53,32 @@ def test_stream_restart_equals_batch(spark, tmp_dir, source, job):
     elif job == "dedup":
         assert rows(spark.read.parquet(out)) == rows(W.redelivery_dedup(batch))
     elif job == "status":
-        assert rows(spark.read.parquet(out)) == rows(W.counts_by(parsed, "status"))
+        assert rows(L.read_status_counts(spark, out)) == rows(W.counts_by(parsed, "status"))
     elif job == "top404":
-        assert rows(spark.read.parquet(out)) == rows(W.top_404_paths(parsed))
+        assert rows(L.read_top_404_paths(spark, out)) == rows(W.top_404_paths(parsed))
     elif job == "hosts":
         expected = parsed.groupBy("host").agg(F.min("line_id"), F.count(F.lit(1)))
-        assert rows(read_merged(spark, out).select("host", "first_line_id", "n")) == rows(expected)
+        assert rows(L.read_unique_hosts(spark, out)) == rows(expected)
     else:
         from quarry.functions.logfields import instant_of
         timed = parsed.withColumn("ts", instant_of(F.col("time_text"))).where(F.col("ts").isNotNull())
         expected = timed.groupBy(F.date_trunc("hour", "ts").alias("h")).agg(
             F.count(F.lit(1)), F.count_if(F.col("status") != 200), F.sum("bytes"))
-        assert rows(spark.read.parquet(out)) == rows(expected)
+        assert rows(L.read_hourly_requests(spark, out)) == rows(expected)
 
 
 def test_merge_inserts_replaces_and_is_idempotent(spark, tmp_dir):
     path = os.path.join(tmp_dir, "table")
-    a = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], "k bigint, v string")
-    b = spark.createDataFrame([(2, "B"), (3, "c")], "k bigint, v string")
-    merge_into(spark, path, a, "k", buckets=4)
-    merge_into(spark, path, b, "k", buckets=4)
-    merge_into(spark, path, b, "k", buckets=4)
-    assert rows(read_merged(spark, path)) == [(1, "a"), (2, "B"), (3, "c")]
+    a = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (None, "n")], "k bigint, v string")
+    b = spark.createDataFrame([(2, "B"), (3, "c"), (None, "N")], "k bigint, v string")
+    assert merge_into(spark, path, a, "k") == 0
+    assert merge_into(spark, path, b, "k") == 1
+    once = rows(read_merged(spark, path, "k"))
+    merge_into(spark, path, b, "k")
+    assert rows(read_merged(spark, path, "k")) == once == rows(
+        spark.createDataFrame([(1, "a"), (2, "B"), (3, "c"), (None, "N")], "k bigint, v string"))
+    compacted = compact(spark, path, "k", os.path.join(tmp_dir, "compacted"))
+    assert rows(compacted) == once
 
 
 def test_text_round_trip(spark, tmp_dir):

@@ -114,7 +114,9 @@ def test_ingest_rerun_replaces(spark):
     path = f"{job_dir(spark, 'test')}/parsed"
     lines = read_access_log(spark, root)
     J.ingest_log(lines, path)
-    again = J.ingest_log(lines, path)
+    with pytest.raises(Exception):
+        J.ingest_log(lines, path)
+    again = J.ingest_log(lines, path, mode="overwrite")
     assert again.count() == lines.count()
 
 
