@@ -253,8 +253,15 @@ class FoldMoments:
                            self.sxx - other.sxx, self.sxy - other.sxy, self.syy - other.syy)
 
 
-def fold_moments(points: DataFrame, d: int, fold_col: str = "fold") -> dict[int, FoldMoments]:
-    """Per-fold raw sums in one aggregation grouped by fold (one small row per fold)."""
+def fold_moments(points: DataFrame, d: int, fold_col: str = "fold",
+                 unrolled_up_to: int = 32) -> dict[int, FoldMoments]:
+    """Per-fold raw sums in one pass (one small row, or d*d+2d+3 cells, per fold).
+
+    Up to ``unrolled_up_to`` features the sums are one generated-code aggregation
+    grouped by fold; wider inputs use per-partition NumPy blocks summed by Spark.
+    """
+    if d > unrolled_up_to:
+        return _blocked_fold_moments(points, d, fold_col)
     x, y = F.col("features"), F.col("label")
     upper = [(i, j) for i in range(d) for j in range(i, d)]
     rows = points.groupBy(fold_col).agg(
@@ -272,6 +279,36 @@ def fold_moments(points: DataFrame, d: int, fold_col: str = "fold") -> dict[int,
     return out
 
 
+def _fold_blocks(d: int):
+    def run(batches):
+        import pandas as pd
+        acc: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for fold, part in batch.groupby("fold"):
+                x = np.stack(part["features"].to_numpy()).astype(float)
+                y = part["label"].to_numpy(dtype=float)
+                cells = np.concatenate([[len(y), y.sum(), y @ y], x.sum(0), x.T @ y, (x.T @ x).ravel()])
+                acc[int(fold)] = acc.get(int(fold), 0) + cells
+        for fold, cells in acc.items():
+            yield pd.DataFrame({"fold": np.full(len(cells), fold, dtype="int32"),
+                                "cell": np.arange(len(cells), dtype="int32"), "value": cells})
+    return run
+
+
+def _blocked_fold_moments(points: DataFrame, d: int, fold_col: str) -> dict[int, FoldMoments]:
+    staged = points.select(F.col(fold_col).cast("int").alias("fold"), "features", "label")
+    partial = staged.mapInPandas(_fold_blocks(d), "fold int, cell int, value double")
+    # (folds x (d*d + 2d + 3)) cells: model-sized.
+    sums = partial.groupBy("fold", "cell").agg(F.sum("value").alias("value")).collect()
+    cells: dict[int, np.ndarray] = {}
+    for r in sums:
+        cells.setdefault(r["fold"], np.zeros(d * d + 2 * d + 3))[r["cell"]] = r["value"]
+    out = {}
+    for fold, c in cells.items():
+        out[fold] = FoldMoments(c[0], c[3:3 + d], c[1], c[3 + 2 * d:].reshape(d, d), c[3 + d:3 + 2 * d], c[2])
+    return out
+
+
 def ridge_from_moments(m: FoldMoments, reg: float) -> tuple[np.ndarray, float]:
     """Ridge with intercept on standardised features and label, from raw sums.
 

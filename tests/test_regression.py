@@ -203,3 +203,19 @@ def test_learning_curve_matches_mllib_on_a_part(spark, prepared_frame):
     va = s == "val"
     full = math.sqrt(np.mean((X[va] @ beta + b0 - y[va]) ** 2))
     assert abs(rows[-1].val_rmse - full) < 1e-8
+
+
+def test_wide_fold_moments_blocked_equal_unrolled(spark):
+    rng = np.random.default_rng(13)
+    X = rng.random((240, 36))
+    y = rng.random(240)
+    df = pts(spark, [(i, float(y[i]), X[i].tolist(), "train") for i in range(240)])
+    from quarry.operators import points as P
+    df = P.assign_fold(df).repartition(3)
+    blocked = R.fold_moments(df, 36)
+    unrolled = R.fold_moments(df, 36, unrolled_up_to=64)
+    assert sorted(blocked) == sorted(unrolled) == [0, 1, 2]
+    for f in blocked:
+        a, b = blocked[f], unrolled[f]
+        assert a.n == b.n and abs(a.sy - b.sy) < 1e-9 and abs(a.syy - b.syy) < 1e-9
+        assert np.allclose(a.sx, b.sx) and np.allclose(a.sxy, b.sxy) and np.allclose(a.sxx, b.sxx)
