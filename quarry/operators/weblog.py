@@ -262,3 +262,31 @@ def status_by_hour_of_day(parsed: DataFrame) -> DataFrame:
     return (parsed.where(F.col("time_text").isNotNull()).groupBy(hour.alias("hour"))
             .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") != 200).alias("n_error"))
             .withColumn("error_share", F.col("n_error") / F.col("n")))
+
+
+def host_sessions(parsed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Per host, sessions of requests separated by more than ``gap_seconds`` without a request.
+
+    Requests are the rows with a host and a valid time, one per line id. They are
+    first summed per (host, second) with a map-side-combined aggregation; two
+    requests in the same second are never split, so session boundaries can be
+    found on those per-second rows. A host's window then holds at most one row
+    per second of the log's time span, however many requests the host sent.
+    Columns: host, session_start, session_end (UTC instants), n_requests, total_bytes.
+    """
+    requests = (parsed.where(F.col("host").isNotNull())
+                .withColumn("_ts", instant_of(F.col("time_text")))
+                .where(F.col("_ts").isNotNull())
+                .select("host", "line_id", "_ts", "bytes")
+                .dropDuplicates(["line_id"]))
+    seconds = (requests.groupBy("host", F.col("_ts").alias("second"))
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("b")))
+    by_time = Window.partitionBy("host").orderBy("second")
+    gap = F.col("second").cast("long") - F.lag(F.col("second").cast("long")).over(by_time)
+    starts = seconds.withColumn("_start", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0))
+    numbered = starts.withColumn(
+        "_session", F.sum("_start").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+    return (numbered.groupBy("host", "_session")
+            .agg(F.min("second").alias("session_start"), F.max("second").alias("session_end"),
+                 F.sum("n").alias("n_requests"), F.sum("b").alias("total_bytes"))
+            .drop("_session"))

@@ -212,6 +212,10 @@ def log_status_by_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
     return W.status_by_hour_of_day(parsed_log(spark, root, ()))
 
 
+def log_host_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800) -> DataFrame:
+    return W.host_sessions(parsed_log(spark, root), gap_seconds)
+
+
 def log_sampled_status_share(spark: SparkSession, root: str, fraction: float = 0.01,
                              seed: int = 42) -> DataFrame:
     return W.sampled_status_share(parsed_log(spark, root), fraction, seed)

@@ -198,3 +198,20 @@ SELECT CAST(substr(time_text, 13, 2) AS INTEGER) AS hour, count(*) AS n,
        count(*) FILTER (WHERE status <> 200) AS n_error,
        count(*) FILTER (WHERE status <> 200) / count(*) AS error_share
 FROM parsed WHERE time_text IS NOT NULL GROUP BY 1"""
+
+LOG_HOST_SESSIONS = _WITH + """
+, req AS (SELECT DISTINCT ON (line_id) line_id, host, bytes,
+                 CAST(timezone('UTC', try_strptime(time_text, '%d/%b/%Y:%H:%M:%S %z')) AS TIMESTAMP) AS ts
+          FROM parsed WHERE host IS NOT NULL),
+valid AS (SELECT * FROM req WHERE ts IS NOT NULL),
+flagged AS (SELECT host, ts, bytes,
+                   CASE WHEN lag(ts) OVER (PARTITION BY host ORDER BY ts, line_id) IS NULL
+                          OR epoch(ts) - epoch(lag(ts) OVER (PARTITION BY host ORDER BY ts, line_id)) > 1800
+                        THEN 1 ELSE 0 END AS start
+            FROM valid),
+numbered AS (SELECT host, ts, bytes,
+                    sum(start) OVER (PARTITION BY host ORDER BY ts, start DESC ROWS UNBOUNDED PRECEDING) AS s
+             FROM flagged)
+SELECT host, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_requests,
+       CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM numbered GROUP BY host, s"""

@@ -85,7 +85,7 @@ PAIRS = {
     "log_redelivery_dedup": S.LOG_REDELIVERY_DEDUP, "preview_rows": S.PREVIEW_ROWS, "row_count": S.ROW_COUNT,
     "log_ingest": S.LOG_INGEST, "log_ingest_strict": S.LOG_INGEST_STRICT, "log_report": S.LOG_REPORT,
     "log_hourly_requests": S.LOG_HOURLY_REQUESTS, "log_late_lines_by_file": S.LOG_LATE_LINES_BY_FILE,
-    "log_status_by_hour_of_day": S.LOG_STATUS_BY_HOUR_OF_DAY,
+    "log_status_by_hour_of_day": S.LOG_STATUS_BY_HOUR_OF_DAY, "log_host_sessions": S.LOG_HOST_SESSIONS,
 }
 
 
@@ -153,3 +153,17 @@ def test_sampled_share_is_reproducible_and_close(spark):
     for status, _, est in a:
         s = true[status]
         assert abs(est - s) <= 4 * (s * (1 - s) / m) ** 0.5 + 1 / m
+
+
+def test_sessions_split_at_the_gap(spark):
+    def at(host, stamp, line_id):
+        return (line_id, f'{host} - - [{stamp} -0400] "GET /x HTTP/1.0" 200 10')
+    rows = [at("a", "01/Jul/1995:10:00:00", 1), at("a", "01/Jul/1995:10:00:00", 2),
+            at("a", "01/Jul/1995:10:30:00", 3), at("a", "01/Jul/1995:11:00:01", 4),
+            at("b", "01/Jul/1995:09:00:00", 5), at("a", "01/Jul/1995:10:29:59", 6)]
+    rows.append(rows[0])  # a copy of line 1
+    df = spark.createDataFrame(rows, "line_id bigint, line string")
+    got = sorted((r.host, r.session_start.isoformat(), r.n_requests)
+                 for r in W.host_sessions(W.parse_log(df)).collect())
+    assert got == [("a", "1995-07-01T14:00:00", 4), ("a", "1995-07-01T15:00:01", 1),
+                   ("b", "1995-07-01T13:00:00", 1)]
