@@ -234,7 +234,8 @@ def hourly_requests(parsed: DataFrame) -> DataFrame:
     not from when the line was collected; lines without a valid time are left out.
     """
     timed = parsed.withColumn("_ts", instant_of(F.col("time_text"))).where(F.col("_ts").isNotNull())
-    return (timed.groupBy(F.date_trunc("hour", "_ts").alias("hour_start"))
+    # Hours aligned to the epoch (UTC), whatever the session time zone.
+    return (timed.groupBy(F.window("_ts", "1 hour").start.alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") != 200).alias("n_error"),
                  F.sum("bytes").alias("total_bytes")))
 
