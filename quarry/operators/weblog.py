@@ -291,3 +291,27 @@ def host_sessions(parsed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
             .agg(F.min("second").alias("session_start"), F.max("second").alias("session_end"),
                  F.sum("n").alias("n_requests"), F.sum("b").alias("total_bytes"))
             .drop("_session"))
+
+
+def daily_host_sketches(parsed: DataFrame, lg_k: int = 14) -> DataFrame:
+    """One HyperLogLog sketch of the hosts per request day (lines without a day left out).
+
+    Sketches are small (a few KB at ``lg_k`` 14, about 0.8% relative error) and
+    mergeable, so the distinct hosts of any set of days come from merging
+    stored sketches instead of re-reading the log.
+    """
+    dated = parsed.select("host", day_of(F.col("time_text")).alias("day")).where(F.col("day").isNotNull())
+    return dated.groupBy("day").agg(F.count(F.lit(1)).alias("n_requests"),
+                                    F.hll_sketch_agg("host", lg_k).alias("host_sketch"))
+
+
+def unique_hosts_by_day(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct hosts per day and from the first day up to each day.
+
+    The running union is a window over the per-day rows (one per day of the
+    log's span), merging sketches rather than hosts.
+    """
+    to_date = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return sketches.select(
+        "day", "n_requests", F.hll_sketch_estimate("host_sketch").alias("approx_hosts"),
+        F.hll_sketch_estimate(F.hll_union_agg("host_sketch").over(to_date)).alias("approx_hosts_to_date"))

@@ -216,6 +216,13 @@ def log_host_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800) -
     return W.host_sessions(parsed_log(spark, root), gap_seconds)
 
 
+def log_daily_unique_hosts(spark: SparkSession, root: str) -> DataFrame:
+    """Per-day host sketches written to the shared folder, then estimates merged from them."""
+    path = f"{job_dir(spark, 'log_daily_unique_hosts')}/host_sketches"
+    write_table(W.daily_host_sketches(parsed_log(spark, root, ())), path)
+    return W.unique_hosts_by_day(spark.read.parquet(path))
+
+
 def log_sampled_status_share(spark: SparkSession, root: str, fraction: float = 0.01,
                              seed: int = 42) -> DataFrame:
     return W.sampled_status_share(parsed_log(spark, root), fraction, seed)

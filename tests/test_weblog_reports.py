@@ -167,3 +167,17 @@ def test_sessions_split_at_the_gap(spark):
                  for r in W.host_sessions(W.parse_log(df)).collect())
     assert got == [("a", "1995-07-01T14:00:00", 4), ("a", "1995-07-01T15:00:01", 1),
                    ("b", "1995-07-01T13:00:00", 1)]
+
+
+def test_daily_unique_hosts_close_to_exact(spark):
+    root = data_root("sf0.01")
+    parsed = J.parsed_log(spark, root, ()).withColumn("day", F.try_to_date(F.substring("time_text", 1, 11), "dd/MMM/yyyy"))
+    dated = parsed.where(F.col("day").isNotNull() & F.col("host").isNotNull())
+    exact = {r.day: r.n for r in dated.groupBy("day").agg(F.countDistinct("host").alias("n")).collect()}
+    rows = sorted(J.log_daily_unique_hosts(spark, root).collect(), key=lambda r: r.day)
+    assert [r.day for r in rows] == sorted(exact)
+    seen = set()
+    for r in rows:
+        assert abs(r.approx_hosts - exact[r.day]) <= 0.03 * exact[r.day] + 1
+        seen |= {x.host for x in dated.where(F.col("day") == r.day).select("host").distinct().collect()}
+        assert abs(r.approx_hosts_to_date - len(seen)) <= 0.03 * len(seen) + 1
