@@ -40,10 +40,11 @@ def parse_points(lines: DataFrame, line_col: str = "line", key: str = "line_no")
     return staged.select(key, line_col, F.inline(F.array(parsed)))
 
 
-def valid_points(lines: DataFrame, on_error: str = "drop", key: str = "line_no") -> DataFrame:
+def valid_points(lines: DataFrame, on_error: str = "raise", key: str = "line_no") -> DataFrame:
     """Valid points (line_no, label, features, n_features).
 
-    ``on_error='raise'`` fails the job at the first invalid line; ``'drop'`` leaves them out.
+    By default (``on_error='raise'``) the job fails at the first invalid line;
+    ``'drop'`` leaves invalid lines out.
     """
     parsed = parse_points(lines, key=key)
     if on_error == "raise":

@@ -65,7 +65,8 @@ def points_parse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def valid(spark: SparkSession, root: str) -> DataFrame:
-    return P.valid_points(read_track_lines(spark, root))
+    """Valid points; header, empty and bad lines are left out."""
+    return P.valid_points(read_track_lines(spark, root), on_error="drop")
 
 
 def points_inspect_first(spark: SparkSession, root: str) -> DataFrame:

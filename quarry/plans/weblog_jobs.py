@@ -322,8 +322,9 @@ def run_log_report(lines: DataFrame, out_path: str) -> DataFrame:
     """
     ensure_checkpoint_dir(lines.sparkSession)
     counts = report_counts(W.parse_log(lines, keep=[])).checkpoint(eager=True)
-    write_table(build_report(counts), out_path)
-    return lines.sparkSession.read.parquet(out_path)
+    # One folder per report (``report=<name>``), each readable on its own.
+    write_table(build_report(counts), out_path, partition_by=["report"])
+    return lines.sparkSession.read.parquet(out_path).select("report", "rank", "item", "value")
 
 
 def log_report(spark: SparkSession, root: str) -> DataFrame:
