@@ -8,6 +8,8 @@ fits) first write them to the shared folder with ``stored`` and read them back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -285,22 +287,39 @@ def points_batch_score(spark: SparkSession, root: str) -> DataFrame:
 MODELS = ("baseline", "gd", "ridge", "interaction", "poly_elastic_net")
 
 
-def compare_models(prep: P.PreparedPoints) -> DataFrame:
-    """(model, split, rmse, rank) for every model on the validation and test rows."""
+def compare_models(prep: P.PreparedPoints, parallelism: int = 3) -> DataFrame:
+    """(model, split, rmse, rank) for every model on the validation and test rows.
+
+    The fits are independent, so they run as concurrent Spark jobs from a few
+    driver threads (as MLlib's tuning does with ``parallelism``).
+    """
     spark = prep.points.sparkSession
     eval_rows = prep.points.where(F.col("split").isin("val", "test"))
     train = train_rows(prep)
-    mean = R.fit_baseline(train).first()["mean_label"]
-    parts = {
-        "baseline": eval_rows.withColumn("prediction", F.lit(float(mean))),
-        "gd": R.linear_predict(eval_rows, descent_weights(prep)),
-        "ridge": R.score(R.fit_ridge(train), eval_rows),
-    }
-    inter, quad = R.fit_interactions(prep.points, prep.d)
-    parts["interaction"] = inter.transform(R.to_vectors(quad.where(F.col("split").isin("val", "test"))))
-    poly, expanded = R.fit_poly_elastic_net(prep.points, prep.d)
-    parts["poly_elastic_net"] = poly.transform(
-        R.to_vectors(expanded.where(F.col("split").isin("val", "test")), "poly_features"))
+
+    def baseline():
+        mean = R.fit_baseline(train).first()["mean_label"]
+        return eval_rows.withColumn("prediction", F.lit(float(mean)))
+
+    def descent():
+        return R.linear_predict(eval_rows, descent_weights(prep))
+
+    def ridge():
+        return R.score(R.fit_ridge(train), eval_rows)
+
+    def interaction():
+        model, quad = R.fit_interactions(prep.points, prep.d)
+        return model.transform(R.to_vectors(quad.where(F.col("split").isin("val", "test"))))
+
+    def poly():
+        model, expanded = R.fit_poly_elastic_net(prep.points, prep.d)
+        return model.transform(R.to_vectors(expanded.where(F.col("split").isin("val", "test")), "poly_features"))
+
+    fits = {"baseline": baseline, "gd": descent, "ridge": ridge, "interaction": interaction,
+            "poly_elastic_net": poly}
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = {name: pool.submit(fit) for name, fit in fits.items()}
+        parts = {name: future.result() for name, future in futures.items()}
     result = None
     for name, scored in parts.items():
         part = R.rmse(scored, by=("split",)).select(F.lit(name).alias("model"), "split", "rmse")
