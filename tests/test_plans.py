@@ -37,3 +37,14 @@ def test_per_group_top_two_is_limited_before_the_shuffle(spark):
 def test_aggregations_combine_map_side(spark):
     text = plan(W.top_hosts(W.parse_log(read_access_log(spark, data_root("sf0.01"))), 10))
     assert "partial_count" in text
+
+
+def test_spread_only_when_partitions_are_fewer_than_cores(spark):
+    from quarry.sources.tables import spread
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 10000, numPartitions=cores * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 10000, numPartitions=1)
+    spread_out = spread(narrow)
+    assert spread_out.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in spread_out.collect()) == list(range(10000))
