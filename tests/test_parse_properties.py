@@ -39,3 +39,24 @@ def test_spark_and_sql_agree(spark, tmp_dir, lines):
     pq.write_table(table, os.path.join(root, "access_log.parquet"))
     df = spark.createDataFrame(table.to_pandas())
     assert_same(W.parse_log(df, keep=["line_id"]), LOG_PARSE_LENIENT, root, tables=("access_log",))
+
+
+# Made-up fields of song lines: numbers in several spellings, blanks and junk.
+FIELDS = ["2001", "2001.0", " 1999 ", "0.5", ".5", "5.", "-3", "+2", "1e-2", "1E+2", "3.5e400", "",
+          " ", "NA", "?", "nan", "inf", "1 2", "\t7", "0x10", "1.2.3", "١٢"]
+
+song_line = st.builds(lambda fields, commas: ",".join(fields) + "," * commas,
+                      st.lists(st.sampled_from(FIELDS), min_size=0, max_size=6), st.integers(0, 2))
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(song_line, min_size=1, max_size=80))
+def test_point_parser_agrees_with_sql(spark, tmp_dir, lines):
+    from quarry.operators.points import valid_points
+    from quarry.plans.song_sql import POINTS_PARSE
+    root = os.path.join(tmp_dir, f"points-{abs(hash(tuple(lines)))}")
+    os.makedirs(root, exist_ok=True)
+    table = pa.table({"line_no": pa.array(range(len(lines)), pa.int64()), "line": pa.array(lines)})
+    pq.write_table(table, os.path.join(root, "track_lines.parquet"))
+    df = spark.createDataFrame(table.to_pandas())
+    assert_same(valid_points(df, on_error="drop"), POINTS_PARSE, root, tables=("track_lines",))
