@@ -315,3 +315,16 @@ def unique_hosts_by_day(sketches: DataFrame) -> DataFrame:
     return sketches.select(
         "day", "n_requests", F.hll_sketch_estimate("host_sketch").alias("approx_hosts"),
         F.hll_sketch_estimate(F.hll_union_agg("host_sketch").over(to_date)).alias("approx_hosts_to_date"))
+
+
+def host_session_summary(sessions: DataFrame) -> DataFrame:
+    """Per host: sessions, requests, mean and median session length (s), requests per session.
+
+    The exact median holds one value per session of the host; a host has at
+    most one session per ``gap`` of the log's time span, however busy it is.
+    """
+    length = F.col("session_end").cast("long") - F.col("session_start").cast("long")
+    return (sessions.withColumn("_len", length).groupBy("host")
+            .agg(F.count(F.lit(1)).alias("n_sessions"), F.sum("n_requests").alias("n_requests"),
+                 F.avg("_len").alias("mean_session_seconds"), F.median("_len").alias("median_session_seconds"),
+                 (F.sum("n_requests") / F.count(F.lit(1))).alias("requests_per_session")))

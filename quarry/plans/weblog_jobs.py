@@ -216,6 +216,10 @@ def log_host_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800) -
     return W.host_sessions(parsed_log(spark, root), gap_seconds)
 
 
+def log_host_session_summary(spark: SparkSession, root: str, gap_seconds: int = 1800) -> DataFrame:
+    return W.host_session_summary(W.host_sessions(parsed_log(spark, root), gap_seconds))
+
+
 def log_daily_unique_hosts(spark: SparkSession, root: str) -> DataFrame:
     """Per-day host sketches written to the shared folder, then estimates merged from them."""
     path = f"{job_dir(spark, 'log_daily_unique_hosts')}/host_sketches"

@@ -215,3 +215,10 @@ numbered AS (SELECT host, ts, bytes,
 SELECT host, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_requests,
        CAST(sum(bytes) AS BIGINT) AS total_bytes
 FROM numbered GROUP BY host, s"""
+
+LOG_HOST_SESSION_SUMMARY = "WITH sessions AS (" + LOG_HOST_SESSIONS + """)
+SELECT host, count(*) AS n_sessions, CAST(sum(n_requests) AS BIGINT) AS n_requests,
+       avg(epoch(session_end) - epoch(session_start)) AS mean_session_seconds,
+       CAST(median(epoch(session_end) - epoch(session_start)) AS DOUBLE) AS median_session_seconds,
+       sum(n_requests) / count(*) AS requests_per_session
+FROM sessions GROUP BY host"""
