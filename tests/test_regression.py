@@ -219,3 +219,23 @@ def test_wide_fold_moments_blocked_equal_unrolled(spark):
         a, b = blocked[f], unrolled[f]
         assert a.n == b.n and abs(a.sy - b.sy) < 1e-9 and abs(a.syy - b.syy) < 1e-9
         assert np.allclose(a.sx, b.sx) and np.allclose(a.sxy, b.sxy) and np.allclose(a.sxx, b.sxx)
+
+
+def test_wide_run_on_embeddings(spark):
+    """64 features: blocked moments equal NumPy; the one-pass search equals CrossValidator."""
+    from pyspark.sql import functions as F
+    from quarry.operators import points as P
+    emb = spark.read.parquet(f"{data_root('sf0.01')}/embeddings.parquet")
+    points = emb.select(F.col("vec_id").alias("line_no"), F.col("label").cast("double").alias("label"),
+                        F.col("embedding").cast("array<double>").alias("features"))
+    local = points.toPandas()
+    X = np.stack(local.features.to_numpy())
+    y = local.label.to_numpy()
+    m = R.moments(points, 64)
+    assert np.allclose(m.gram, X.T @ X) and np.allclose(m.xty, X.T @ y) and m.n == len(y)
+    train = P.assign_fold(points).persist()
+    ours = R.ridge_cv(train, 64, regs=(1e-3, 1.0))
+    mllib, _ = R.grid_search(train, regs=(1e-3, 1.0))
+    train.unpersist()
+    for (reg_a, rmse_a, best_a), (reg_b, rmse_b, best_b) in zip(ours, mllib):
+        assert reg_a == reg_b and abs(rmse_a - rmse_b) < 1e-6 * rmse_b and best_a == best_b
