@@ -26,7 +26,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     table = jobs()
     if args.job == "list":
-        print("\n".join(table))
+        for name, fn in table.items():
+            summary = (fn.__doc__ or "").strip().splitlines()
+            print(f"{name:40s} {summary[0] if summary else ''}")
         return 0
     if args.job not in table or not args.root:
         parser.error(f"unknown job {args.job!r} or missing --root; try 'list'")

@@ -61,6 +61,7 @@ def parse_points_quarantine(lines: DataFrame, out_path: str) -> tuple[DataFrame,
 
 
 def points_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Valid song points; bad lines written to a quarantine."""
     good, _ = parse_points_quarantine(read_track_lines(spark, root),
                                       f"{job_dir(spark, 'points_parse')}/points")
     return good
@@ -72,15 +73,18 @@ def valid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def points_inspect_first(spark: SparkSession, root: str) -> DataFrame:
+    """The valid point with the smallest line number."""
     first = top_k(valid(spark, root), [F.col("line_no").asc()], 1)
     return first.select("line_no", "label", "features", "n_features")
 
 
 def label_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Valid points with labels shifted by the smallest label (the offset is kept)."""
     return P.shift_labels(valid(spark, root)).select("line_no", "label", "features", "offset")
 
 
 def label_range(spark: SparkSession, root: str) -> DataFrame:
+    """Smallest and largest label before and after the shift."""
     return P.label_range(valid(spark, root))
 
 
@@ -96,10 +100,12 @@ def random_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per split, their sum and whether it equals the number of points."""
     return P.split_audit(split_points(spark, root), label_shift(spark, root))
 
 
 def to_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Split points with their features as ML vectors."""
     return R.to_vectors(split_points(spark, root)).select(*POINT_COLUMNS)
 
 
@@ -126,6 +132,7 @@ def read_rejected(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def points_prepare(spark: SparkSession, root: str) -> DataFrame:
+    """Width-checked, shifted, split points written with the rejected lines."""
     return write_prepared(prepared(spark, root), job_dir(spark, "points_prepare"))
 
 
@@ -136,20 +143,24 @@ def points_rejected_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def points_feature_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per feature: count, mean, spread and range."""
     return P.feature_stats(prepared(spark, root).points)
 
 
 def quad_features(spark: SparkSession, root: str) -> DataFrame:
+    """Points with their features replaced by all ordered pairwise products."""
     prep = prepared(spark, root)
     return R.interaction_features(prep.points, prep.d).select(*POINT_COLUMNS)
 
 
 def poly_expand(spark: SparkSession, root: str) -> DataFrame:
+    """Points with the degree-2 expansion of their features."""
     prep = prepared(spark, root)
     return R.poly_features(prep.points, prep.d).select("line_no", "label", "poly_features", "split")
 
 
 def preview_test_labels(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
+    """The first shifted labels of the test split."""
     test = prepared(spark, root).points.where(F.col("split") == "test")
     return top_k(test, [F.col("line_no").asc()], n).select("rank", "line_no", "label")
 
@@ -157,10 +168,12 @@ def preview_test_labels(spark: SparkSession, root: str, n: int = 50) -> DataFram
 # ---------------------------------------------------------------- baseline, scoring, descent
 
 def baseline_mean(spark: SparkSession, root: str) -> DataFrame:
+    """The constant model: mean shifted label of the training rows."""
     return R.fit_baseline(train_rows(prepared(spark, root)))
 
 
 def baseline_rmse(spark: SparkSession, root: str) -> DataFrame:
+    """RMSE of the constant model on each split."""
     prep = prepared(spark, root)
     return R.baseline_rmse(prep.points, R.fit_baseline(train_rows(prep)))
 
@@ -184,6 +197,7 @@ def gradient_sum(spark: SparkSession, root: str, weights: list[float] | None = N
 
 
 def gd_fit(spark: SparkSession, root: str, iterations: int = 50, alpha: float = 0.001) -> DataFrame:
+    """Gradient descent trace: training RMSE and weights per iteration."""
     prep = prepared(spark, root)
     return R.gd_fit(train_rows(prep), prep.d, iterations, alpha)
 
@@ -194,12 +208,14 @@ def descent_weights(prep: P.PreparedPoints, iterations: int = 50, alpha: float =
 
 
 def gd_validate(spark: SparkSession, root: str) -> DataFrame:
+    """Validation RMSE of the final gradient-descent weights."""
     prep = prepared(spark, root)
     val = R.linear_predict(prep.points.where(F.col("split") == "val"), descent_weights(prep))
     return R.rmse(val).select(F.col("n").alias("n_val"), F.col("rmse").alias("val_rmse"))
 
 
 def gd_step_size_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Gradient-descent training traces for several step sizes, flagging divergence."""
     prep = prepared(spark, root)
     return R.step_size_sweep(train_rows(prep), prep.d)
 
@@ -207,12 +223,14 @@ def gd_step_size_sweep(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- ridge and friends
 
 def ridge_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Ridge coefficients and intercept (the model is saved)."""
     model = R.fit_ridge(train_rows(stored(spark, root, "ridge_fit")))
     model.save(f"{job_dir(spark, 'ridge_fit')}/model")
     return R.coefficients_frame(spark, model)
 
 
 def ridge_validate(spark: SparkSession, root: str) -> DataFrame:
+    """Validation RMSE of the ridge model."""
     prep = stored(spark, root, "ridge_validate")
     model = R.fit_ridge(train_rows(prep))
     val = R.score(model, prep.points.where(F.col("split") == "val"))
@@ -220,6 +238,7 @@ def ridge_validate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ridge_predict(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The first ridge predictions on the validation rows."""
     prep = stored(spark, root, "ridge_predict")
     model = R.fit_ridge(train_rows(prep))
     val = R.score(model, prep.points.where(F.col("split") == "val"))
@@ -252,18 +271,21 @@ def points_learning_curve(spark: SparkSession, root: str) -> DataFrame:
 
 
 def interaction_model(spark: SparkSession, root: str) -> DataFrame:
+    """Validation and test RMSE of the pairwise-product model."""
     prep = stored(spark, root, "interaction_model")
     model, quad = R.fit_interactions(prep.points, prep.d)
     return R.split_rmse(model, quad)
 
 
 def poly_elastic_net(spark: SparkSession, root: str) -> DataFrame:
+    """Validation and test RMSE of the elastic net on the degree-2 expansion."""
     prep = stored(spark, root, "poly_elastic_net")
     model, expanded = R.fit_poly_elastic_net(prep.points, prep.d)
     return R.split_rmse(model, expanded, features="poly_features")
 
 
 def poly_two_stage(spark: SparkSession, root: str) -> DataFrame:
+    """Test RMSE of the expansion + regression pipeline as wired (the pipeline is saved)."""
     prep = stored(spark, root, "poly_two_stage")
     pipeline = R.fit_two_stage(train_rows(prep))
     pipeline.save(f"{job_dir(spark, 'poly_two_stage')}/pipeline")
@@ -332,6 +354,7 @@ def compare_models(prep: P.PreparedPoints, parallelism: int = 3) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Validation and test RMSE of every model, ranked per split."""
     return compare_models(stored(spark, root, "model_comparison"))
 
 

@@ -79,36 +79,44 @@ def ingest_log_strict(lines: DataFrame, out_path: str, on_error: str = "quaranti
 
 
 def log_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Parse every log line leniently with its request day and write the day-partitioned table."""
     return ingest_log(read_access_log(spark, root), f"{job_dir(spark, 'log_ingest')}/parsed")
 
 
 def log_ingest_strict(spark: SparkSession, root: str) -> DataFrame:
+    """Keep fully parsed lines; quarantine the rest with their bad fields."""
     accepted, _ = ingest_log_strict(read_access_log(spark, root),
                                     f"{job_dir(spark, 'log_ingest_strict')}/strict")
     return accepted
 
 
 def log_parse_lenient(spark: SparkSession, root: str) -> DataFrame:
+    """Every log line parsed into host, time, URI, status and size, with its defaulted fields."""
     return parsed_log(spark, root)
 
 
 def log_parse_strict(spark: SparkSession, root: str, on_error: str = "drop") -> DataFrame:
+    """Parsed lines with all five fields present; bad lines dropped (or the job fails)."""
     return W.parse_log_strict(read_access_log(spark, root), on_error=on_error, keep=["line_id"])
 
 
 def log_filter_status(spark: SparkSession, root: str, code: int = 404, mode: str = "equal") -> DataFrame:
+    """Parsed requests whose status equals (or differs from) a code."""
     return W.filter_status(parsed_log(spark, root), code, mode)
 
 
 def log_parse_quality_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Per log file: lines, clean lines and lines with each kind of bad field."""
     return W.parse_quality_by_file(parsed_log(spark, root, ("log_file",)))
 
 
 def log_bad_field_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per exact set of failed fields, most common first."""
     return W.bad_field_summary(parsed_log(spark, root, ()))
 
 
 def log_redelivery_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """One row per line id: redelivered copies collapse."""
     return W.redelivery_dedup(read_access_log(spark, root))
 
 
@@ -129,66 +137,82 @@ def preview_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def log_content_size_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Smallest, largest and mean response size."""
     return W.content_size_stats(parsed_log(spark, root))
 
 
 def log_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per status, most frequent first, at most 100 codes."""
     return W.status_counts(parsed_log(spark, root))
 
 
 def log_status_counts_sorted(spark: SparkSession, root: str) -> DataFrame:
+    """All statuses ranked from least to most frequent."""
     return W.status_counts_sorted(parsed_log(spark, root))
 
 
 def log_status_share(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per status and their share of all requests."""
     return W.status_share(parsed_log(spark, root))
 
 
 def log_unique_hosts(spark: SparkSession, root: str) -> DataFrame:
+    """Exact number of distinct hosts (the missing host counts once)."""
     return W.unique_hosts(parsed_log(spark, root))
 
 
 def log_404_count(spark: SparkSession, root: str) -> DataFrame:
+    """Number of 404 responses."""
     return W.count_status(parsed_log(spark, root), 404, "n_404")
 
 
 def log_404_paths(spark: SparkSession, root: str) -> DataFrame:
+    """The first 40 URIs (by name) that got a 404, with counts."""
     return W.paths_with_status(parsed_log(spark, root), 404, 40)
 
 
 def log_top_hosts(spark: SparkSession, root: str) -> DataFrame:
+    """The ten hosts with most requests."""
     return W.top_hosts(parsed_log(spark, root), 10)
 
 
 def log_hosts_over_threshold(spark: SparkSession, root: str, more_than: int = 10) -> DataFrame:
+    """Every host with more than ``more_than`` requests, ranked."""
     return W.hosts_over_threshold(parsed_log(spark, root), more_than)
 
 
 def log_top_error_paths(spark: SparkSession, root: str) -> DataFrame:
+    """The ten URIs with most non-200 responses."""
     return W.top_error_paths(parsed_log(spark, root), 10)
 
 
 def log_top_404_paths(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty URIs with most 404 responses."""
     return W.top_404_paths(parsed_log(spark, root), 20)
 
 
 def log_host_status_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Status breakdown of the ten most active hosts."""
     return W.host_status_matrix(parsed_log(spark, root), 10)
 
 
 def log_error_path_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Non-200 responses per (URI, status)."""
     return W.error_path_status_counts(parsed_log(spark, root))
 
 
 def log_host_bytes_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The ten hosts served the most bytes, with request counts and mean size."""
     return W.host_bytes_totals(parsed_log(spark, root), 10)
 
 
 def log_daily_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per (request day, status)."""
     return W.daily_status_counts(parsed_log(spark, root))
 
 
 def log_first_request_per_host(spark: SparkSession, root: str) -> DataFrame:
+    """Each host's first request by line id."""
     return W.first_request_per_host(parsed_log(spark, root))
 
 
@@ -201,22 +225,27 @@ def log_second_to_last_request_per_host(spark: SparkSession, root: str) -> DataF
 
 
 def log_hourly_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests, non-200 responses and bytes per UTC hour of request time."""
     return W.hourly_requests(parsed_log(spark, root, ()))
 
 
 def log_late_lines_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Per daily file: lines stamped before or after the file's day, largest delay."""
     return W.late_lines_by_file(parsed_log(spark, root, ("log_file",)))
 
 
 def log_status_by_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
+    """Requests and error share per local hour of day."""
     return W.status_by_hour_of_day(parsed_log(spark, root, ()))
 
 
 def log_host_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800) -> DataFrame:
+    """Per host, sessions split by ``gap_seconds`` without a request."""
     return W.host_sessions(parsed_log(spark, root), gap_seconds)
 
 
 def log_host_session_summary(spark: SparkSession, root: str, gap_seconds: int = 1800) -> DataFrame:
+    """Per host: sessions, requests, mean and median session length."""
     return W.host_session_summary(W.host_sessions(parsed_log(spark, root), gap_seconds))
 
 
@@ -229,6 +258,7 @@ def log_daily_unique_hosts(spark: SparkSession, root: str) -> DataFrame:
 
 def log_sampled_status_share(spark: SparkSession, root: str, fraction: float = 0.01,
                              seed: int = 42) -> DataFrame:
+    """Status shares estimated from a Bernoulli row sample."""
     return W.sampled_status_share(parsed_log(spark, root), fraction, seed)
 
 
@@ -332,4 +362,5 @@ def run_log_report(lines: DataFrame, out_path: str) -> DataFrame:
 
 
 def log_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every log report in one long table, from one parse and one aggregation."""
     return run_log_report(read_access_log(spark, root), f"{job_dir(spark, 'log_report')}/report")

@@ -167,24 +167,30 @@ def _run(spark: SparkSession, root: str, name: str, starter) -> str:
 
 
 def log_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming ingest: parsed lines appended as files arrive."""
     return read_ingested(spark, _run(spark, root, "log_stream_ingest", start_ingest))
 
 
 def log_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming dedup: each line id emitted once."""
     return spark.read.parquet(_run(spark, root, "log_stream_dedup", start_dedup))
 
 
 def log_stream_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming running request count per status."""
     return read_status_counts(spark, _run(spark, root, "log_stream_status_counts", start_status_counts))
 
 
 def log_stream_top_404_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming running 404 counts; the top twenty URIs."""
     return read_top_404_paths(spark, _run(spark, root, "log_stream_top_404_paths", start_top_404_paths))
 
 
 def log_stream_unique_hosts(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming per-host first line id and request count."""
     return read_unique_hosts(spark, _run(spark, root, "log_stream_unique_hosts", start_unique_hosts))
 
 
 def log_stream_hourly_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming hourly requests, errors and bytes by request time."""
     return read_hourly_requests(spark, _run(spark, root, "log_stream_hourly_requests", start_hourly_requests))
