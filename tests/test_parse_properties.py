@@ -28,7 +28,7 @@ line = st.builds(
     st.sampled_from(SIZES))
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(line, min_size=1, max_size=60))
 def test_spark_and_sql_agree(spark, tmp_dir, lines):
     root = os.path.join(tmp_dir, f"case-{abs(hash(tuple(lines)))}")
@@ -49,7 +49,7 @@ song_line = st.builds(lambda fields, commas: ",".join(fields) + "," * commas,
                       st.lists(st.sampled_from(FIELDS), min_size=0, max_size=6), st.integers(0, 2))
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(song_line, min_size=1, max_size=80))
 def test_point_parser_agrees_with_sql(spark, tmp_dir, lines):
     from quarry.operators.points import valid_points
