@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import top_k
+from quarry.session import ensure_checkpoint_dir
 
 _PARTIAL_SCHEMA = "kind string, item string, n long"
 
@@ -66,7 +67,10 @@ def heavy_hitters(df: DataFrame, item: str, capacity: int = 2000) -> DataFrame:
     """
     partial = (df.select(F.col(item).cast("string").alias("item"))
                .mapInPandas(_summarize(capacity), _PARTIAL_SCHEMA))
-    merged = partial.groupBy("kind", "item").agg(F.sum("n").alias("n"))
+    # The merged summaries (at most ``capacity`` entries per input partition) feed
+    # three small branches below; the checkpoint makes the pass over the data run once.
+    ensure_checkpoint_dir(df.sparkSession)
+    merged = partial.groupBy("kind", "item").agg(F.sum("n").alias("n")).checkpoint(eager=True)
     meta = (merged.where(F.col("kind") != "item")
             .agg(F.sum(F.when(F.col("kind") == "total", F.col("n"))).alias("total"),
                  F.sum(F.when(F.col("kind") == "cut", F.col("n"))).alias("_cuts")))
