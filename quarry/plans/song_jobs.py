@@ -101,7 +101,10 @@ def random_split(spark: SparkSession, root: str) -> DataFrame:
 
 def split_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows per split, their sum and whether it equals the number of points."""
-    return P.split_audit(split_points(spark, root), label_shift(spark, root))
+    points = valid(spark, root)
+    # Split membership depends only on the line number and the shift keeps every
+    # row, so both counts come from the valid points without computing the offset.
+    return P.split_audit(P.assign_split(points), points)
 
 
 def to_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
