@@ -22,3 +22,14 @@ def test_run_writes_result(spark, tmp_dir, capsys):
     assert main(["log_top_hosts", "--root", data_root("sf0.001"), "--out", out]) == 0
     back = SparkSession.getActiveSession().read.parquet(out)
     assert back.columns == ["host", "n", "rank"] and back.count() == 10
+
+
+def test_existing_output_is_replaced_only_on_request(spark, tmp_dir):
+    import pytest
+    out = os.path.join(tmp_dir, "status")
+    args = ["log_status_counts", "--root", data_root("sf0.001"), "--out", out]
+    assert main(args) == 0
+    with pytest.raises(Exception):
+        main(args)
+    assert main(args + ["--overwrite"]) == 0
+    assert SparkSession.getActiveSession().read.parquet(out).count() > 0
