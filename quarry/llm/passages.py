@@ -144,7 +144,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, key: str = "doc_id",
 
     matches = docs.join(meeting, "key", "left").mapInArrow(
         _match(window), f"key {kind}, hashes array<long>",
-    ).select("key", F.explode("hashes").alias("hash")).checkpoint()
+    ).select("key", F.explode("hashes").alias("hash"))
     earliest = matches.groupBy("hash").agg(
         F.min("key").alias("first"), F.max("key").alias("last")).where("first < last")
     repeated = matches.join(earliest, "hash").where("first < key").groupBy("key").agg(
