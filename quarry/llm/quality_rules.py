@@ -3,7 +3,8 @@
 Every text gets two histograms: its characters by class, and its most common function words with
 one bin for all other words. The mean histograms of a language's texts are its reference. A text
 fails if the Jensen-Shannon distance to the reference of its language exceeds a limit. Short texts
-have uneven histograms by chance, so each test has a least number of words.
+have uneven histograms by chance: the limit rises with one over the square root of the number of
+words, and each test has a least number of words.
 """
 
 from __future__ import annotations
@@ -124,21 +125,25 @@ def js_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), lambda a, x: a + x) / 2, F.lit(0.0)))
 
 
-def judge_quality(docs: DataFrame, most_class_distance: float = 0.25,
-                  most_word_distance: float = 0.45, least_words: int = 10,
-                  least_class_words: int = 10, least_common_words: int = 50,
+def judge_quality(docs: DataFrame, class_limit: tuple[float, float] = (0.2, 1.0),
+                  common_limit: tuple[float, float] = (0.2, 1.2), least_words: int = 10,
+                  least_class_words: int = 10, least_common_words: int = 20,
                   most_repeated: float = 0.2, key: str = "doc_id", text: str = "text",
                   lang: str = "lang") -> DataFrame:
     """One row per document: key, counts, class_distance, word_distance, base_failed, kept.
 
     Counts are n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words. A text fails the
     base rules with fewer than ``least_words`` words, or a larger share of repeated words than
-    ``most_repeated``; null and blank texts do. Texts without a language are compared among
+    ``most_repeated``; null and blank texts do. A limit (a, b) is a + b / sqrt(n_words). Texts without a language are compared among
     themselves, and those of a language without a word list by their characters alone.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     kind = docs.schema[key].dataType.simpleString()
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+
+    def limit(a: float, b: float) -> Column:
+        return a + b / F.sqrt(F.greatest("n_words", F.lit(1)))
+
     measured = docs.select(F.col(key).alias("key"), F.col(text).alias("text"),
                            F.coalesce(F.col(lang).cast("string"), F.lit("")).alias("lang")).mapInArrow(
         _measure, f"key {kind}, lang string, {', '.join(c + ' long' for c in counts)}, "
@@ -155,6 +160,6 @@ def judge_quality(docs: DataFrame, most_class_distance: float = 0.25,
         ((F.col("n_words") < least_words) | (F.col("n_repeat_words") * 100
          > F.lit(round(most_repeated * 100)) * F.col("n_words"))).alias("base_failed"),
     ).withColumn("kept", ~F.col("base_failed") & ~F.coalesce(
-        ((F.col("n_words") >= least_class_words) & (F.col("class_distance") > most_class_distance))
-        | ((F.col("n_words") >= least_common_words) & (F.col("word_distance") > most_word_distance)),
+        ((F.col("n_words") >= least_class_words) & (F.col("class_distance") > limit(*class_limit)))
+        | ((F.col("n_words") >= least_common_words) & (F.col("word_distance") > limit(*common_limit))),
         F.lit(False))).withColumnRenamed("key", key)
