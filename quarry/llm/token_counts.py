@@ -8,9 +8,11 @@ that table to the documents' pre-token frequencies.
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -26,7 +28,22 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PRE_TOKEN = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 #: Distinct pre-tokens that a task remembers before it starts afresh; about 150 bytes each.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
+
+
+def load_tokenizer(definition: str) -> Tokenizer:
+    """A tokenizer that neither cuts nor pads and keeps to the calling task's core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+@lru_cache(maxsize=1)
+def piece_counter(definition: str) -> tuple[Tokenizer, dict[str, int]]:
+    """A tokenizer and the counts it gave; tasks that follow each other in one process share them."""
+    return load_tokenizer(definition), {}
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 512, key: str = "doc_id",
@@ -40,9 +57,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 512, key: st
         definition = f.read()
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, pieces = Tokenizer.from_str(definition), {}
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer, pieces = piece_counter(definition)
         for part in slices(batches):
             texts = [x or "" for x in part.column("text").to_pylist()]
             frequencies = [Counter(PRE_TOKEN.findall(x)) for x in texts]

@@ -13,21 +13,22 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from quarry.llm.token_counts import load_tokenizer
 from quarry.llm.words import Words, slices, split_words
 
 #: Ids in a word by selector; each takes 60 // count bits. Selector 0 is the escape.
 COUNTS = np.array([0, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 BLOCK = 8192
 #: Distinct words whose ids a task remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 
 _ROW = ("part int, first long, n_ids long, keys array<{}>, counts array<long>, "
         "blocks array<int>, words binary, escaped binary")
@@ -111,11 +112,7 @@ class WordIds:
     """Token ids of distinct words, each encoded once and remembered."""
 
     def __init__(self, definition: str, remembered: int):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.remembered, self.known = remembered, {}
-        self.ids, self.ends = [], []
+        self.tokenizer, self.remembered, self.known = load_tokenizer(definition), remembered, {}
 
     def encode(self, words: Words, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the rows, each row closed by ``end_id``, and the number of ids by row."""
@@ -142,6 +139,10 @@ class WordIds:
         return ids, np.diff(closing, prepend=0)
 
 
+#: Tasks that follow each other in one process share what they remember.
+word_ids = lru_cache(maxsize=1)(WordIds)
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2,
                  key: str = "doc_id", text: str = "text", remembered: int = REMEMBERED) -> None:
     """Encode all texts, close each with ``end_id``, and write them in ascending order of ``key``.
@@ -154,8 +155,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     kind = docs.schema[key].dataType
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, first, part_id = WordIds(definition, remembered), 0, TaskContext.get().partitionId()
-        for part in slices(batches):
+        encoder, first, part_id = word_ids(definition, remembered), 0, TaskContext.get().partitionId()
+        for part in slices(batches, most=2 << 20):
             # White space in ASCII never joins the words around it into one token.
             ids, counts = encoder.encode(split_words(part.column("text")), end_id)
             words, blocks, escaped = pack(ids)
