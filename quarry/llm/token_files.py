@@ -139,8 +139,10 @@ class WordIds:
         return ids, np.diff(closing, prepend=0)
 
 
-#: Tasks that follow each other in one process share what they remember.
-word_ids = lru_cache(maxsize=1)(WordIds)
+@lru_cache(maxsize=1)
+def word_ids(definition: str, remembered: int) -> WordIds:
+    """Tasks that follow each other in one process share what they remember."""
+    return WordIds(definition, remembered)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2,
