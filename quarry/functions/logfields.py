@@ -11,17 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The five field patterns (group 1 is the value). They follow the classic
-# access-log report: host is the leading token followed by whitespace; the time
-# is the last bracketed dd/Mon/yyyy:HH:mm:ss with a signed four-digit offset;
-# the URI is the token after the last quote-word-whitespace that still has a
-# quote ahead; the status is the token after the last quote followed by
-# whitespace; the size is a final run of digits preceded by whitespace.
-HOST_PATTERN = r"^(\S+)\s"
-TIME_PATTERN = r"^.*\[(\d{2}/\w{3}/\d{4}(?::\d{2}){3} [+-]\d{4})\]"
-URI_PATTERN = r'^.*"\w+\s+(\S+).*"'
-STATUS_PATTERN = r'^.*"\s+(\S+)'
-BYTES_PATTERN = r"\s(\d+)$"
+# A stamp such as 01/Feb/2026:03:04:05 -0400, in brackets; its content is not checked.
+STAMP = r"[0-9]{2}/\w{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}"
 
 # Output column order; bad_fields lists names in this order.
 FIELD_NAMES = ("host", "time_text", "uri", "status", "bytes")
@@ -31,20 +22,24 @@ DAY_FORMAT = "dd/MMM/yyyy"
 INSTANT_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
-def _text_field(line: Column, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(line, pattern, 1), F.lit(""))
+def _last(text: Column, pattern: str) -> Column:
+    """Group 1 of the last place where ``pattern`` fits, over line breaks of any kind; NULL if none."""
+    return F.nullif(F.regexp_extract(text, f"(?s)^.*{pattern}", 1), F.lit(""))
 
 
 def raw_fields(line: Column) -> list[Column]:
     """The five fields before defaulting: NULL wherever a field is missing or unreadable."""
-    status_text = F.regexp_extract(line, STATUS_PATTERN, 1)
-    status = F.when(status_text.rlike(r"^[+-]?\d+$"), status_text.try_cast("int"))
+    after_quotes = F.substring_index(line, '"', -1)
+    # The request's URI has a quote somewhere behind it, so only text before the last quote counts.
+    # Cutting there first keeps long cut lines in linear time.
+    before_quote = F.when(line.contains('"'), F.left(line, F.length(line) - F.length(after_quotes) - 1))
+    status = _last(line, r'"\s++(\S++)')
     return [
-        _text_field(line, HOST_PATTERN).alias("host"),
-        _text_field(line, TIME_PATTERN).alias("time_text"),
-        _text_field(line, URI_PATTERN).alias("uri"),
-        status.alias("status"),
-        F.regexp_extract(line, BYTES_PATTERN, 1).try_cast("bigint").alias("bytes"),
+        F.nullif(F.regexp_extract(line, r"^(\S++)\s", 1), F.lit("")).alias("host"),
+        _last(line, rf"\[({STAMP})\]").alias("time_text"),
+        _last(before_quote, r'"\w++\s++(\S++)').alias("uri"),
+        F.when(status.rlike(r"^[+-]?[0-9]+\z"), status.try_cast("int")).alias("status"),
+        F.regexp_extract(line, r"\s([0-9]++)\z", 1).try_cast("bigint").alias("bytes"),
     ]
 
 

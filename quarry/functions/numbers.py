@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # Quantifiers are possessive, so a line that fails to match is rejected in linear
 # time instead of backtracking through every earlier field.
 NUMBER = r"\s*+[+-]?+(?:\d++(?:\.\d*+)?+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+"
-NUMBER_LIST_PATTERN = f"^{NUMBER}(?:,{NUMBER})*$"
+NUMBER_LIST_PATTERN = f"^{NUMBER}(?:,{NUMBER})*+$"
 
 _INF = float("inf")
 

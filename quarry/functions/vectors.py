@@ -1,7 +1,7 @@
 """Per-row vector arithmetic on ``array<double>`` columns of a known width ``d``.
 
-The expressions are unrolled over the d positions (no lambda functions), so
-they compile into Spark's generated code instead of being interpreted per row.
+Sums over the d positions are written out, so they compile into Spark's generated code. Products of
+pairs grow with the square of d and use array functions instead, whose plan has one size.
 """
 
 from __future__ import annotations
@@ -23,20 +23,16 @@ def dot(x: Column, weights: list[float]) -> Column:
     return total
 
 
-def pairwise_products(x: Column, d: int) -> Column:
+def pairwise_products(x: Column) -> Column:
     """All d*d ordered products: position i*d + j holds x[i]*x[j] (cross terms appear twice)."""
-    return F.array(*[element(x, i) * element(x, j) for i in range(d) for j in range(d)])
+    return F.flatten(F.transform(x, lambda a: F.transform(x, lambda b: a * b)))
 
 
-def poly2(x: Column, d: int) -> Column:
+def poly2(x: Column) -> Column:
     """Degree-2 expansion without constant, d(d+3)/2 terms.
 
     For j in order: x_j, then x_i*x_j for i < j, then x_j^2; (x, y, z) gives
     x, x^2, y, xy, y^2, z, xz, yz, z^2 (the order of Spark ML's PolynomialExpansion).
     """
-    terms = []
-    for j in range(d):
-        terms.append(element(x, j))
-        terms.extend(element(x, i) * element(x, j) for i in range(j))
-        terms.append(element(x, j) * element(x, j))
-    return F.array(*terms)
+    return F.flatten(F.transform(x, lambda b, j: F.concat(
+        F.array(b), F.transform(F.slice(x, 1, j + 1), lambda a: a * b))))

@@ -92,31 +92,6 @@ class Moments:
     n: int
 
 
-def moments(points: DataFrame, d: int, unrolled_up_to: int = 32) -> Moments:
-    """X'X, X'y, y'y and n in one distributed pass.
-
-    Up to ``unrolled_up_to`` features the d(d+1)/2 products are plain SQL sums
-    in one generated-code aggregation. Wider inputs would blow up the generated
-    code, so each partition computes its Gram block with NumPy over Arrow batches
-    and Spark sums the blocks per matrix entry.
-    """
-    if d > unrolled_up_to:
-        return _blocked_moments(points, d)
-    x = F.col("features")
-    upper = [(i, j) for i in range(d) for j in range(i, d)]
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(F.col("label") * F.col("label")).alias("yty"),
-            F.array(*[F.sum(element(x, i) * element(x, j)) for i, j in upper]).alias("g"),
-            F.array(*[F.sum(element(x, i) * F.col("label")) for i in range(d)]).alias("b")]
-    row = points.agg(*aggs).first()
-    n = int(row["n"])
-    if n == 0:
-        raise ValueError("no training rows")
-    gram = np.zeros((d, d))
-    for (i, j), v in zip(upper, row["g"]):
-        gram[i, j] = gram[j, i] = v
-    return Moments(gram, np.array(row["b"], dtype=float), float(row["yty"]), n)
-
-
 def _gram_blocks(d: int):
     def run(batches):
         import pandas as pd
@@ -136,7 +111,8 @@ def _gram_blocks(d: int):
     return run
 
 
-def _blocked_moments(points: DataFrame, d: int) -> Moments:
+def moments(points: DataFrame, d: int) -> Moments:
+    """X'X, X'y, y'y and n in one pass: NumPy sums each partition's block, Spark adds the blocks."""
     partial = points.select("features", "label").mapInPandas(_gram_blocks(d), "cell int, value double")
     # d*d + d + 2 cells: model-sized.
     cells = {r["cell"]: r["value"] for r in partial.groupBy("cell").agg(F.sum("value").alias("value")).collect()}
@@ -253,32 +229,6 @@ class FoldMoments:
                            self.sxx - other.sxx, self.sxy - other.sxy, self.syy - other.syy)
 
 
-def fold_moments(points: DataFrame, d: int, fold_col: str = "fold",
-                 unrolled_up_to: int = 32) -> dict[int, FoldMoments]:
-    """Per-fold raw sums in one pass (one small row, or d*d+2d+3 cells, per fold).
-
-    Up to ``unrolled_up_to`` features the sums are one generated-code aggregation
-    grouped by fold; wider inputs use per-partition NumPy blocks summed by Spark.
-    """
-    if d > unrolled_up_to:
-        return _blocked_fold_moments(points, d, fold_col)
-    x, y = F.col("features"), F.col("label")
-    upper = [(i, j) for i in range(d) for j in range(i, d)]
-    rows = points.groupBy(fold_col).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy"),
-        F.array(*[F.sum(element(x, i)) for i in range(d)]).alias("sx"),
-        F.array(*[F.sum(element(x, i) * y) for i in range(d)]).alias("sxy"),
-        F.array(*[F.sum(element(x, i) * element(x, j)) for i, j in upper]).alias("sxx")).collect()
-    out = {}
-    for r in rows:
-        sxx = np.zeros((d, d))
-        for (i, j), v in zip(upper, r["sxx"]):
-            sxx[i, j] = sxx[j, i] = v
-        out[int(r[fold_col])] = FoldMoments(float(r["n"]), np.array(r["sx"]), float(r["sy"]), sxx,
-                                            np.array(r["sxy"]), float(r["syy"]))
-    return out
-
-
 def _fold_blocks(d: int):
     def run(batches):
         import pandas as pd
@@ -295,7 +245,8 @@ def _fold_blocks(d: int):
     return run
 
 
-def _blocked_fold_moments(points: DataFrame, d: int, fold_col: str) -> dict[int, FoldMoments]:
+def fold_moments(points: DataFrame, d: int, fold_col: str = "fold") -> dict[int, FoldMoments]:
+    """Per-fold raw sums in one pass: NumPy sums each partition's blocks, Spark adds them."""
     staged = points.select(F.col(fold_col).cast("int").alias("fold"), "features", "label")
     partial = staged.mapInPandas(_fold_blocks(d), "fold int, cell int, value double")
     # (folds x (d*d + 2d + 3)) cells: model-sized.
@@ -392,14 +343,14 @@ def learning_curve(points: DataFrame, d: int, reg: float = 0.1, steps: int = 10,
     return rows
 
 
-def interaction_features(points: DataFrame, d: int) -> DataFrame:
+def interaction_features(points: DataFrame) -> DataFrame:
     """Replace features by all d*d ordered pairwise products."""
-    return points.withColumn("features", pairwise_products(F.col("features"), d))
+    return points.withColumn("features", pairwise_products(F.col("features")))
 
 
-def poly_features(points: DataFrame, d: int, out: str = "poly_features") -> DataFrame:
+def poly_features(points: DataFrame, out: str = "poly_features") -> DataFrame:
     """Adds the degree-2 expansion (linear terms, no constant)."""
-    return points.withColumn(out, poly2(F.col("features"), d))
+    return points.withColumn(out, poly2(F.col("features")))
 
 
 def split_rmse(model, points: DataFrame, splits=("val", "test"), features: str = "features") -> DataFrame:
@@ -411,15 +362,15 @@ def split_rmse(model, points: DataFrame, splits=("val", "test"), features: str =
     return names.join(per, "split", "left").select("split", F.coalesce("n", F.lit(0)).alias("n"), "rmse")
 
 
-def fit_interactions(points: DataFrame, d: int, reg: float = 1e-10, max_iter: int = 500):
-    quad = interaction_features(points, d)
+def fit_interactions(points: DataFrame, reg: float = 1e-10, max_iter: int = 500):
+    quad = interaction_features(points)
     train = to_vectors(quad.where(F.col("split") == "train"))
     return ridge(reg, max_iter).fit(train), quad
 
 
-def fit_poly_elastic_net(points: DataFrame, d: int, reg: float = 1e-10, mix: float = 0.2,
+def fit_poly_elastic_net(points: DataFrame, reg: float = 1e-10, mix: float = 0.2,
                          max_iter: int = 500):
-    expanded = poly_features(points, d)
+    expanded = poly_features(points)
     train = to_vectors(expanded.where(F.col("split") == "train"), "poly_features")
     return ridge(reg, max_iter, mix, features="poly_features").fit(train), expanded
 

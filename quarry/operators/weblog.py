@@ -217,12 +217,11 @@ def first_request_per_host(parsed: DataFrame) -> DataFrame:
 
 def redelivery_dedup(lines: DataFrame, key: str = "line_id") -> DataFrame:
     """One row per ``key``; rows sharing a key are identical copies."""
-    return lines.dropDuplicates([key])
+    return lines.distinct()
 
 
-def sampled_status_share(parsed: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Status shares estimated from a Bernoulli row sample (same seed and input, same sample)."""
-    sample = parsed.select("status").sample(withReplacement=False, fraction=fraction, seed=seed)
+def status_share_of_sample(sample: DataFrame) -> DataFrame:
+    """Rows per status of a sample, and the share of all requests that they estimate."""
     counts = sample.groupBy("status").agg(F.count(F.lit(1)).alias("n_sample"))
     return counts.select("status", "n_sample", _share_of_total(counts, "n_sample").alias("share_est"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quarry.operators import points as P
 from quarry.operators import regression as R
 from quarry.operators.ranking import top_k
-from quarry.session import job_dir
+from quarry.session import last_output, new_run
 from quarry.sources.tables import read_track_lines
 from quarry.sources.writes import write_table
 
@@ -36,7 +36,7 @@ def stored(spark: SparkSession, root: str, job: str) -> P.PreparedPoints:
     table survives the loss of an executor.
     """
     prep = prepared(spark, root)
-    path = f"{job_dir(spark, job)}/points"
+    path = f"{new_run(spark, job, root)}/points"
     write_table(prep.points, path)
     return P.PreparedPoints(spark.read.parquet(path), prep.rejected, prep.d, prep.offset)
 
@@ -54,7 +54,7 @@ def parse_points_quarantine(lines: DataFrame, out_path: str) -> tuple[DataFrame,
                           F.when(~F.col("valid"), F.col("line")).alias("line"),
                           F.when(F.col("valid"), F.lit("valid")).otherwise(F.lit("quarantined")).alias("outcome"))
     write_table(table, out_path, partition_by=["outcome"])
-    written = lines.sparkSession.read.parquet(out_path)
+    written = lines.sparkSession.read.schema(table.schema).parquet(out_path)
     good = written.where(F.col("outcome") == "valid").select("line_no", "label", "features", "n_features")
     bad = written.where(F.col("outcome") == "quarantined").select("line_no", "line")
     return good, bad
@@ -63,7 +63,7 @@ def parse_points_quarantine(lines: DataFrame, out_path: str) -> tuple[DataFrame,
 def points_parse(spark: SparkSession, root: str) -> DataFrame:
     """Valid song points; bad lines written to a quarantine."""
     good, _ = parse_points_quarantine(read_track_lines(spark, root),
-                                      f"{job_dir(spark, 'points_parse')}/points")
+                                      f"{new_run(spark, 'points_parse', root)}/points")
     return good
 
 
@@ -94,7 +94,7 @@ def split_points(spark: SparkSession, root: str) -> DataFrame:
 
 def random_split(spark: SparkSession, root: str) -> DataFrame:
     """Shifted points with their split, written for reuse by later steps and read back."""
-    path = f"{job_dir(spark, 'random_split')}/split"
+    path = f"{new_run(spark, 'random_split', root)}/split"
     write_table(split_points(spark, root), path)
     return spark.read.parquet(path)
 
@@ -125,18 +125,18 @@ def write_prepared(prep: P.PreparedPoints, out_dir: str) -> DataFrame:
         F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("rejected")).alias("outcome"))
     write_table(table, f"{out_dir}/lines", partition_by=["outcome"])
     write_table(spark.createDataFrame([(prep.offset, prep.d)], "offset double, d int"), f"{out_dir}/offset")
-    written = spark.read.parquet(f"{out_dir}/lines")
+    written = spark.read.schema(table.schema).parquet(f"{out_dir}/lines")
     return written.where(F.col("outcome") == "kept").select(*POINT_COLUMNS)
 
 
 def read_rejected(spark: SparkSession, out_dir: str) -> DataFrame:
-    written = spark.read.parquet(f"{out_dir}/lines")
+    written = spark.read.schema(table.schema).parquet(f"{out_dir}/lines")
     return written.where(F.col("outcome") == "rejected").select("line_no", "line", "reason")
 
 
 def points_prepare(spark: SparkSession, root: str) -> DataFrame:
     """Width-checked, shifted, split points written with the rejected lines."""
-    return write_prepared(prepared(spark, root), job_dir(spark, "points_prepare"))
+    return write_prepared(prepared(spark, root), new_run(spark, "points_prepare", root))
 
 
 def points_rejected_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -228,7 +228,7 @@ def gd_step_size_sweep(spark: SparkSession, root: str) -> DataFrame:
 def ridge_fit(spark: SparkSession, root: str) -> DataFrame:
     """Ridge coefficients and intercept (the model is saved)."""
     model = R.fit_ridge(train_rows(stored(spark, root, "ridge_fit")))
-    model.save(f"{job_dir(spark, 'ridge_fit')}/model")
+    model.save(f"{new_run(spark, 'ridge_fit', root)}/model")
     return R.coefficients_frame(spark, model)
 
 
@@ -255,7 +255,7 @@ def cv_grid_search(spark: SparkSession, root: str) -> DataFrame:
     nine (penalty, fold) models come from one pass of per-fold moments; only the
     refit of the best penalty runs MLlib.
     """
-    out = job_dir(spark, "cv_grid_search")
+    out = new_run(spark, "cv_grid_search", root)
     prep = prepared(spark, root)
     train = P.assign_fold(train_rows(prep))
     write_table(train, f"{out}/train_folds")
@@ -276,14 +276,14 @@ def points_learning_curve(spark: SparkSession, root: str) -> DataFrame:
 def interaction_model(spark: SparkSession, root: str) -> DataFrame:
     """Validation and test RMSE of the pairwise-product model."""
     prep = stored(spark, root, "interaction_model")
-    model, quad = R.fit_interactions(prep.points, prep.d)
+    model, quad = R.fit_interactions(prep.points)
     return R.split_rmse(model, quad)
 
 
 def poly_elastic_net(spark: SparkSession, root: str) -> DataFrame:
     """Validation and test RMSE of the elastic net on the degree-2 expansion."""
     prep = stored(spark, root, "poly_elastic_net")
-    model, expanded = R.fit_poly_elastic_net(prep.points, prep.d)
+    model, expanded = R.fit_poly_elastic_net(prep.points)
     return R.split_rmse(model, expanded, features="poly_features")
 
 
@@ -291,17 +291,23 @@ def poly_two_stage(spark: SparkSession, root: str) -> DataFrame:
     """Test RMSE of the expansion + regression pipeline as wired (the pipeline is saved)."""
     prep = stored(spark, root, "poly_two_stage")
     pipeline = R.fit_two_stage(train_rows(prep))
-    pipeline.save(f"{job_dir(spark, 'poly_two_stage')}/pipeline")
+    pipeline.save(f"{new_run(spark, 'poly_two_stage', root)}/pipeline")
     test = R.score(pipeline, prep.points.where(F.col("split") == "test"))
     return R.rmse(test).select(F.col("n").alias("n_test"), F.col("rmse").alias("test_rmse"))
 
 
 def points_batch_score(spark: SparkSession, root: str) -> DataFrame:
-    """Fit and save the ridge model, load it back, score every kept point and write the scores."""
-    out = job_dir(spark, "points_batch_score")
-    prep = stored(spark, root, "points_batch_score")
-    R.fit_ridge(train_rows(prep)).save(f"{out}/model")
-    model = LinearRegressionModel.load(f"{out}/model")
+    """Score every kept point with the model that ``ridge_fit`` saved last, and write the scores.
+
+    If none was saved for this input, ``ridge_fit`` runs first.
+    """
+    out = new_run(spark, "points_batch_score", root)
+    prep = prepared(spark, root)
+    saved = last_output(spark, "ridge_fit", root, "model")
+    if saved is None:
+        ridge_fit(spark, root)
+        saved = last_output(spark, "ridge_fit", root, "model")
+    model = LinearRegressionModel.load(saved)
     scored = R.score(model, prep.points).select(
         "line_no", "split", "label", "prediction",
         (F.col("prediction") + F.lit(prep.offset)).alias("year_pred"))
@@ -333,11 +339,11 @@ def compare_models(prep: P.PreparedPoints, parallelism: int = 3) -> DataFrame:
         return R.score(R.fit_ridge(train), eval_rows)
 
     def interaction():
-        model, quad = R.fit_interactions(prep.points, prep.d)
+        model, quad = R.fit_interactions(prep.points)
         return model.transform(R.to_vectors(quad.where(F.col("split").isin("val", "test"))))
 
     def poly():
-        model, expanded = R.fit_poly_elastic_net(prep.points, prep.d)
+        model, expanded = R.fit_poly_elastic_net(prep.points)
         return model.transform(R.to_vectors(expanded.where(F.col("split").isin("val", "test")), "poly_features"))
 
     fits = {"baseline": baseline, "gd": descent, "ridge": ridge, "interaction": interaction,
@@ -365,7 +371,7 @@ def song_year_job(spark: SparkSession, root: str) -> DataFrame:
     """The whole run: prepare (written once, then read by every step), audit, baseline,
     descent, ridge, tuning and the interaction and polynomial models. One report row
     per (section, metric, item)."""
-    out = job_dir(spark, "song_year_job")
+    out = new_run(spark, "song_year_job", root)
     prep = P.prepare_points(read_track_lines(spark, root))
     prep.points = write_prepared(prep, f"{out}/prepared")
     points = prep.points

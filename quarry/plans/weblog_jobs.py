@@ -15,7 +15,7 @@ from quarry.operators import weblog as W
 from quarry.operators.ranking import top_k
 from quarry.operators.sequences import second_to_last
 from quarry.operators.sketches import heavy_hitters
-from quarry.session import ensure_checkpoint_dir, job_dir
+from quarry.session import ensure_checkpoint_dir, new_run
 from quarry.sources.tables import read_access_log, read_track_lines
 from quarry.sources.writes import write_table
 
@@ -32,8 +32,21 @@ INGESTED_SCHEMA = T.StructType([
 ])
 
 
-def parsed_log(spark: SparkSession, root: str, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
-    return W.parse_log(read_access_log(spark, root), keep=list(keep))
+def parsed_log(spark: SparkSession, root: str | DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """The parsed log of a folder of tables, or of a table of lines or of parsed rows.
+
+    Every report takes either: a written parsed log (``read_parsed``) is not parsed again, and its
+    day partitions are pruned.
+    """
+    if isinstance(root, DataFrame) and "line" not in root.columns:
+        return root
+    lines = root if isinstance(root, DataFrame) else read_access_log(spark, root)
+    return W.parse_log(lines, keep=[c for c in keep if c in lines.columns])
+
+
+def read_parsed(spark: SparkSession, path: str) -> DataFrame:
+    """A parsed log as ``log_ingest`` wrote it."""
+    return spark.read.schema(INGESTED_SCHEMA).parquet(path).select(*INGESTED_SCHEMA.fieldNames())
 
 
 # ---------------------------------------------------------------- ingest and validation
@@ -45,10 +58,9 @@ def ingest_log(lines: DataFrame, out_path: str, mode: str = "errorifexists") ->
     ``mode="overwrite"`` replaces an existing table at ``out_path`` (a rerun then
     yields the same rows, never doubled). Returns the table as read back.
     """
-    parsed = W.with_day(W.parse_log(lines, keep=["line_id", "log_file"]))
+    parsed = W.with_day(W.parse_log(lines, keep=["line_id", "log_file"])).hint("rebalance", "day")
     write_table(parsed, out_path, partition_by=["day"], mode=mode)
-    spark = lines.sparkSession
-    return spark.read.schema(INGESTED_SCHEMA).parquet(out_path).select(*INGESTED_SCHEMA.fieldNames())
+    return read_parsed(lines.sparkSession, out_path)
 
 
 def ingest_log_strict(lines: DataFrame, out_path: str, on_error: str = "quarantine",
@@ -70,7 +82,7 @@ def ingest_log_strict(lines: DataFrame, out_path: str, on_error: str = "quaranti
         F.when(~clean, F.col("line")).alias("line"),
         F.when(clean, F.lit("accepted")).otherwise(F.lit("quarantined")).alias("outcome"))
     write_table(table, out_path, partition_by=["outcome"], mode=mode)
-    written = lines.sparkSession.read.parquet(out_path)
+    written = lines.sparkSession.read.schema(table.schema).parquet(out_path)
     accepted = written.where(F.col("outcome") == "accepted").select(
         "line_id", "host", "time_text", "uri", "status", "bytes")
     quarantined = written.where(F.col("outcome") == "quarantined").select(
@@ -80,13 +92,13 @@ def ingest_log_strict(lines: DataFrame, out_path: str, on_error: str = "quaranti
 
 def log_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Parse every log line leniently with its request day and write the day-partitioned table."""
-    return ingest_log(read_access_log(spark, root), f"{job_dir(spark, 'log_ingest')}/parsed")
+    return ingest_log(read_access_log(spark, root), f"{new_run(spark, 'log_ingest', root)}/parsed")
 
 
 def log_ingest_strict(spark: SparkSession, root: str) -> DataFrame:
     """Keep fully parsed lines; quarantine the rest with their bad fields."""
     accepted, _ = ingest_log_strict(read_access_log(spark, root),
-                                    f"{job_dir(spark, 'log_ingest_strict')}/strict")
+                                    f"{new_run(spark, 'log_ingest_strict', root)}/strict")
     return accepted
 
 
@@ -219,7 +231,7 @@ def log_first_request_per_host(spark: SparkSession, root: str) -> DataFrame:
 def log_second_to_last_request_per_host(spark: SparkSession, root: str) -> DataFrame:
     """Per host (NULL host left out): distinct requests and the second-to-last one by line id."""
     requests = (parsed_log(spark, root).where(F.col("host").isNotNull())
-                .select("host", "line_id", "uri").dropDuplicates(["line_id"]))
+                .select("host", "line_id", "uri").distinct())
     return second_to_last(requests, group="host", order="line_id", values=("uri",),
                           count_col="n_requests", deduplicate=False)
 
@@ -251,15 +263,21 @@ def log_host_session_summary(spark: SparkSession, root: str, gap_seconds: int =
 
 def log_daily_unique_hosts(spark: SparkSession, root: str) -> DataFrame:
     """Per-day host sketches written to the shared folder, then estimates merged from them."""
-    path = f"{job_dir(spark, 'log_daily_unique_hosts')}/host_sketches"
+    path = f"{new_run(spark, 'log_daily_unique_hosts', root)}/host_sketches"
     write_table(W.daily_host_sketches(parsed_log(spark, root, ())), path)
     return W.unique_hosts_by_day(spark.read.parquet(path))
 
 
 def log_sampled_status_share(spark: SparkSession, root: str, fraction: float = 0.01,
                              seed: int = 42) -> DataFrame:
-    """Status shares estimated from a Bernoulli row sample."""
-    return W.sampled_status_share(parsed_log(spark, root), fraction, seed)
+    """Status shares estimated from a random sample of the lines.
+
+    A line is taken by a hash of the seed, its file and its place in the file: the same input gives
+    the same sample, however it is partitioned.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    sample = read_access_log(spark, root).where(F.pmod(place, F.lit(10**9)) < int(fraction * 10**9))
+    return W.status_share_of_sample(W.parse_log(sample, keep=[]))
 
 
 # ---------------------------------------------------------------- approximate reports
@@ -279,16 +297,14 @@ def log_approx_size_quantiles(spark: SparkSession, root: str,
             .select(F.explode("_q").alias("_r")).select("_r.p", "_r.bytes"))
 
 
-def log_approx_top_paths(spark: SparkSession, root: str, share: float = 0.01,
-                         capacity: int = 2000) -> DataFrame:
-    """URIs that may make at least ``share`` of all requests, with estimated counts.
+def log_approx_top_paths(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    """URIs that make about ``share`` of all requests or more, with estimated counts.
 
-    Every URI at or above the share is reported; a reported URI's true share is
-    at least ``share - max_error / N`` (at most 1/(capacity+1) below ``share``).
+    A count is off by less than 0.05% of all requests, and so is the share that decides.
     """
-    hitters = heavy_hitters(parsed_log(spark, root, ()), "uri", capacity)
-    reported = hitters.where(F.col("n_est") + F.col("max_error") >= F.lit(share) * F.col("total"))
-    return reported.select(F.col("item").alias("uri"), "n_est")
+    hitters = heavy_hitters(parsed_log(spark, root, ()), "uri")
+    return hitters.where(F.col("n_est") >= F.lit(share * 0.95) * F.col("total")).select(
+        F.col("item").alias("uri"), "n_est")
 
 
 # ---------------------------------------------------------------- the whole report run
@@ -347,20 +363,20 @@ def build_report(counts: DataFrame) -> DataFrame:
     return out
 
 
-def run_log_report(lines: DataFrame, out_path: str) -> DataFrame:
-    """Parse once, aggregate once, write every report as one table; returns it as read back.
+def run_log_report(parsed: DataFrame, out_path: str) -> DataFrame:
+    """Aggregate once, write every report as one table; returns it as read back.
 
     The shared aggregate (one row per distinct report key) is checkpointed to the
     shared folder, so the eight reports read it without re-parsing the log, even
     after an executor is lost.
     """
-    ensure_checkpoint_dir(lines.sparkSession)
-    counts = report_counts(W.parse_log(lines, keep=[])).checkpoint(eager=True)
+    ensure_checkpoint_dir(parsed.sparkSession)
+    counts = report_counts(parsed).checkpoint(eager=True)
     # One folder per report (``report=<name>``), each readable on its own.
     write_table(build_report(counts), out_path, partition_by=["report"])
-    return lines.sparkSession.read.parquet(out_path).select("report", "rank", "item", "value")
+    return parsed.sparkSession.read.parquet(out_path).select("report", "rank", "item", "value")
 
 
 def log_report(spark: SparkSession, root: str) -> DataFrame:
     """Every log report in one long table, from one parse and one aggregation."""
-    return run_log_report(read_access_log(spark, root), f"{job_dir(spark, 'log_report')}/report")
+    return run_log_report(parsed_log(spark, root, ()), f"{new_run(spark, 'log_report', root)}/report")

@@ -8,6 +8,7 @@ machine-local temporary folder would not survive the loss of an executor.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -59,9 +60,44 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder under the shared folder for one run of ``job``."""
-    return f"{shared_dir(spark)}/quarry/{job}-{uuid.uuid4().hex[:12]}"
+def job_dir(spark: SparkSession, job: str, source: object) -> str:
+    """The folder of one job on one input, the same in every session.
+
+    It lies in the folder named by ``spark.checkpoint.dir``. Where that is unset, Spark keeps
+    checkpoints in a folder of its own for each session, and the job's folder is beside it.
+    """
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) \
+        or shared_dir(spark).rpartition("/")[0]
+    name = source if isinstance(source, str) else "frame"
+    return f"{base.rstrip('/')}/quarry/{job}-{hashlib.sha256(name.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def _runs(spark: SparkSession, folder: str) -> tuple[object, list[str]]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [x.getPath().getName() for x in files.listStatus(path)] if files.exists(path) else []
+    return files, sorted(x for x in found if x.startswith("run-"))
+
+
+def new_run(spark: SparkSession, job: str, source: object) -> str:
+    """A new folder for one run of a job. Later runs replace earlier ones without deleting them."""
+    folder = job_dir(spark, job, source)
+    _, runs = _runs(spark, folder)
+    number = int(runs[-1].split("-")[1]) + 1 if runs else 1
+    return f"{folder}/run-{number:08d}-{uuid.uuid4().hex[:8]}"
+
+
+def last_output(spark: SparkSession, job: str, source: object, name: str) -> str | None:
+    """Where the latest run that completed its table or model ``name`` put it; None before any did."""
+    folder = job_dir(spark, job, source)
+    files, runs = _runs(spark, folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for run in reversed(runs):
+        out = f"{folder}/{run}/{name}"
+        if files.exists(path(f"{out}/_SUCCESS")) or files.exists(path(f"{out}/metadata/_SUCCESS")):
+            return out
+    return None
 
 
 # Settings for long-running streaming jobs whose state grows with the input

@@ -28,29 +28,15 @@ from quarry.sources.merge import merge_into, read_merged
 from quarry.sources.tables import ACCESS_LOG_SCHEMA
 
 
-def read_log_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                    max_files_per_trigger: int | None = None, spread_to: int | None = None) -> DataFrame:
-    """Log lines (line_id, log_file, line) from parquet files appearing in ``folder``.
+def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Log lines (line_id, log_file, line) from the parquet files that are or will be at ``path``.
 
-    ``spread_to`` spreads each micro-batch round-robin over that many partitions
-    before parsing, for sources whose files are too few to keep the cores busy.
+    ``path`` is a folder or a glob pattern, which also fits a table written as one file.
     """
     reader = spark.readStream.schema(ACCESS_LOG_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(folder)
-    return lines.repartition(spread_to) if spread_to else lines
-
-
-def spread_needed(spark: SparkSession, folder: str, file_glob: str | None = None) -> int | None:
-    """Core count if the files now in ``folder`` give fewer read splits than cores, else None."""
-    reader = spark.read.schema(ACCESS_LOG_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    cores = spark.sparkContext.defaultParallelism
-    return cores if reader.parquet(folder).rdd.getNumPartitions() < cores else None
+    return reader.parquet(path)
 
 
 def run_available(query: StreamingQuery) -> None:
@@ -159,9 +145,9 @@ def read_hourly_requests(spark: SparkSession, out_path: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs over a folder of input tables
 
 def _run(spark: SparkSession, root: str, name: str, starter) -> str:
-    work = job_dir(spark, name)
-    glob = "access_log.parquet"
-    lines = read_log_stream(spark, root, file_glob=glob, spread_to=spread_needed(spark, root, glob))
+    """Process what has arrived since the job last ran on this input, and return its output folder."""
+    work = job_dir(spark, name, root)
+    lines = read_log_stream(spark, f"{root.rstrip('/')}/{{access_log.parquet}}")
     run_available(starter(lines, f"{work}/out", f"{work}/checkpoint"))
     return f"{work}/out"
 

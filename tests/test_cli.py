@@ -33,3 +33,17 @@ def test_existing_output_is_replaced_only_on_request(spark, tmp_dir):
         main(args)
     assert main(args + ["--overwrite"]) == 0
     assert SparkSession.getActiveSession().read.parquet(out).count() > 0
+
+
+def test_log_reports_take_text_files_and_parsed_tables(spark, tmp_dir):
+    from quarry.plans import weblog_jobs
+    from quarry.session import last_output
+    from quarry.sources.tables import read_access_log
+    from quarry.sources.text import write_text_files
+    root = data_root("sf0.001")
+    write_text_files(read_access_log(spark, root), f"{tmp_dir}/text")
+    weblog_jobs.log_ingest(spark, root)
+    for option, source in (("--text", f"{tmp_dir}/text"), ("--parsed", last_output(spark, "log_ingest", root, "parsed"))):
+        assert main(["log_top_hosts", option, source, "--out", f"{tmp_dir}/out{option}"]) == 0
+        got = spark.read.parquet(f"{tmp_dir}/out{option}").collect()
+        assert sorted(got) == sorted(weblog_jobs.log_top_hosts(spark, root).collect())

@@ -76,3 +76,22 @@ def test_day_and_instant(spark):
     assert str(rows[0].d) == "2026-04-18"
     assert rows[0].i.isoformat().startswith("2026-04-19T03:30")
     assert rows[1].d is None and rows[2].d is None and rows[2].i is None
+
+
+def test_other_line_breaks_are_part_of_the_line(spark):
+    # Made up for the test: a carriage return, NEL and U+2028 inside and at the end of lines.
+    stamp = "[01/May/2026:00:00:01 -0400]"
+    lines = [f'h.example - - {stamp} "GET /a{c}b HTTP/1.0" 200 17' for c in "\x85\u2028"]
+    lines += [f'h.example -\r- {stamp} "GET /a HTTP/1.0" 200 17', f'h.example - - {stamp} "GET /a HTTP/1.0" 200 17\r']
+    df = spark.createDataFrame([(i, "f", x) for i, x in enumerate(lines)], "line_id long, log_file string, line string")
+    got = [(r.time_text, r.uri, r.status, r.bytes) for r in W.parse_log(df, keep=["line_id"]).orderBy("line_id").collect()]
+    assert got == [(stamp[1:-1], uri, 200, size) for uri, size in
+                   (("/a\x85b", 17), ("/a\u2028b", 17), ("/a", 17), ("/a", 0))]
+
+
+def test_a_very_long_cut_line_takes_no_time(spark):
+    import time
+    df = spark.createDataFrame([(1, "f", 'h - - "GET ' + "/a-b" * 250_000)], "line_id long, log_file string, line string")
+    start = time.monotonic()
+    assert W.parse_log(df, keep=[]).first().uri is None
+    assert time.monotonic() - start < 30

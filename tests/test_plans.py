@@ -25,8 +25,7 @@ def test_report_counts_read_the_log_once(spark):
 
 def test_host_report_runs_only_the_host_pattern(spark):
     text = plan(W.top_hosts(W.parse_log(read_access_log(spark, data_root("sf0.01"))), 10))
-    assert "^(\\S+)\\s" in text
-    assert "\\w+\\s+(\\S+)" not in text and "\\s(\\d+)$" not in text
+    assert text.count("regexp_extract") == 1 and "^(\\S++)\\s" in text
 
 
 def test_per_group_top_two_is_limited_before_the_shuffle(spark):
@@ -39,12 +38,7 @@ def test_aggregations_combine_map_side(spark):
     assert "partial_count" in text
 
 
-def test_spread_only_when_partitions_are_fewer_than_cores(spark):
-    from quarry.sources.tables import spread
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 10000, numPartitions=cores * 2)
-    assert spread(wide) is wide
-    narrow = spark.range(0, 10000, numPartitions=1)
-    spread_out = spread(narrow)
-    assert spread_out.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread_out.collect()) == list(range(10000))
+def test_top_lists_from_sketches_stay_out_of_python(spark):
+    for job in (weblog_jobs.log_approx_top_paths, list_jobs.top_kgrams_approx):
+        text = plan(job(spark, data_root("sf0.01")))
+        assert "Python" not in text and "InPandas" not in text and "InArrow" not in text

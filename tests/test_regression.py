@@ -69,7 +69,7 @@ def test_baseline_fails_without_training_rows(spark):
 def test_vector_expansions(spark):
     df = spark.createDataFrame([([2.0, 3.0, 5.0],)], "x array<double>")
     from pyspark.sql import functions as F
-    r = df.select(pairwise_products(F.col("x"), 2).alias("q"), poly2(F.col("x"), 3).alias("p")).first()
+    r = df.select(pairwise_products(F.slice("x", 1, 2)).alias("q"), poly2(F.col("x")).alias("p")).first()
     assert list(r.q) == [4.0, 6.0, 6.0, 9.0]
     assert list(r.p) == [2.0, 4.0, 3.0, 6.0, 9.0, 5.0, 10.0, 15.0, 25.0]
 
@@ -81,7 +81,7 @@ def test_poly2_order_equals_spark_ml(spark):
     df = spark.createDataFrame([([0.3, -1.2, 2.5, 0.7],)], "x array<double>")
     ml = PolynomialExpansion(degree=2, inputCol="v", outputCol="p").transform(
         df.withColumn("v", array_to_vector("x")))
-    r = ml.select(vector_to_array("p").alias("ml"), poly2(F.col("x"), 4).alias("ours")).first()
+    r = ml.select(vector_to_array("p").alias("ml"), poly2(F.col("x")).alias("ours")).first()
     assert np.allclose(r.ml, r.ours, rtol=0, atol=1e-15)
 
 
@@ -158,14 +158,13 @@ def test_model_comparison_and_scoring(spark):
     assert r.year_pred - r.prediction > 1900
 
 
-def test_wide_moments_blocked_equal_unrolled(spark):
+def test_moments_equal_numpy(spark):
     rng = np.random.default_rng(11)
     X = rng.random((300, 40))
     y = rng.random(300)
     df = pts(spark, [(i, float(y[i]), X[i].tolist(), "train") for i in range(300)]).repartition(4)
     blocked = R.moments(df, 40)
-    unrolled = R.moments(df, 40, unrolled_up_to=64)
-    assert np.allclose(blocked.gram, X.T @ X) and np.allclose(unrolled.gram, X.T @ X)
+    assert np.allclose(blocked.gram, X.T @ X)
     assert np.allclose(blocked.xty, X.T @ y) and blocked.n == 300
     assert abs(blocked.yty - float(y @ y)) < 1e-9
 
@@ -205,20 +204,18 @@ def test_learning_curve_matches_mllib_on_a_part(spark, prepared_frame):
     assert abs(rows[-1].val_rmse - full) < 1e-8
 
 
-def test_wide_fold_moments_blocked_equal_unrolled(spark):
+def test_fold_moments_equal_numpy(spark):
     rng = np.random.default_rng(13)
     X = rng.random((240, 36))
     y = rng.random(240)
-    df = pts(spark, [(i, float(y[i]), X[i].tolist(), "train") for i in range(240)])
-    from quarry.operators import points as P
-    df = P.assign_fold(df).repartition(3)
-    blocked = R.fold_moments(df, 36)
-    unrolled = R.fold_moments(df, 36, unrolled_up_to=64)
-    assert sorted(blocked) == sorted(unrolled) == [0, 1, 2]
-    for f in blocked:
-        a, b = blocked[f], unrolled[f]
-        assert a.n == b.n and abs(a.sy - b.sy) < 1e-9 and abs(a.syy - b.syy) < 1e-9
-        assert np.allclose(a.sx, b.sx) and np.allclose(a.sxy, b.sxy) and np.allclose(a.sxx, b.sxx)
+    df = spark.createDataFrame([(i % 3, float(y[i]), X[i].tolist()) for i in range(240)],
+                               "fold int, label double, features array<double>").repartition(3)
+    got = R.fold_moments(df, 36)
+    assert sorted(got) == [0, 1, 2]
+    for f, m in got.items():
+        x, z = X[f::3], y[f::3]
+        assert m.n == 80 and np.allclose([m.sy, m.syy], [z.sum(), z @ z])
+        assert np.allclose(m.sx, x.sum(0)) and np.allclose(m.sxy, x.T @ z) and np.allclose(m.sxx, x.T @ x)
 
 
 def test_wide_run_on_embeddings(spark):
@@ -239,3 +236,42 @@ def test_wide_run_on_embeddings(spark):
     train.unpersist()
     for (reg_a, rmse_a, best_a), (reg_b, rmse_b, best_b) in zip(ours, mllib):
         assert reg_a == reg_b and abs(rmse_a - rmse_b) < 1e-6 * rmse_b and best_a == best_b
+
+
+def test_model_queries_return_what_numpy_computes(spark, prepared_frame):
+    root = data_root("sf0.01")
+    f = prepared_frame.sort_values("line_no")
+    X, y, split = np.array(f.features.tolist()), f.label.to_numpy(), f.split.to_numpy()
+    tr, va = split == "train", split == "val"
+
+    def error(prediction, at):
+        return math.sqrt(np.mean((prediction - y[at]) ** 2))
+
+    w = np.zeros(X.shape[1])
+    for i in range(50):
+        w -= 0.001 / (tr.sum() * math.sqrt(i + 1)) * (X[tr].T @ (X[tr] @ w - y[tr]))
+    last = max(J.gd_fit(spark, root).collect(), key=lambda r: r.iteration)
+    assert np.allclose(last.weights, w) and abs(last.train_rmse - error(X[tr] @ w, tr)) < 1e-9
+    assert abs(J.gd_validate(spark, root).first().val_rmse - error(X[va] @ w, va)) < 1e-9
+
+    beta, b0 = ridge_formula(X[tr], y[tr], 0.1)
+    ridge = error(X[va] @ beta + b0, va)
+    assert abs(J.ridge_validate(spark, root).first().val_rmse - ridge) < 1e-8
+    shown = J.ridge_predict(spark, root).orderBy("rank").collect()
+    assert [r.line_no for r in shown] == f.line_no[va].head(10).tolist()
+    assert np.allclose([r.prediction for r in shown], (X[va] @ beta + b0)[:10])
+
+    vectors = J.to_feature_vectors(spark, root).orderBy("line_no").toPandas()
+    vectors = vectors[vectors.line_no.isin(f.line_no)]  # those of the usual width
+    assert np.allclose(np.array([v.toArray() for v in vectors.features]), X) and (vectors.label == y).all()
+
+    pairs = np.einsum("ni,nj->nij", X, X).reshape(len(X), -1)
+    squares = np.c_[X, pairs]
+    want = {"baseline": error(y[tr].mean(), va), "gd": error(X[va] @ w, va), "ridge": ridge}
+    for name, features in (("interaction", pairs), ("poly_elastic_net", squares)):
+        full = np.c_[features, np.ones(len(X))]
+        want[name] = error(full[va] @ np.linalg.lstsq(full[tr], y[tr], rcond=None)[0], va)
+    got = {r.model: r.rmse for r in J.model_comparison(spark, root).where("split = 'val'").collect()}
+    assert sorted(got) == sorted(want)
+    for name in want:
+        assert abs(got[name] - want[name]) < 2e-3 * want[name], name

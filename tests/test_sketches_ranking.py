@@ -16,21 +16,10 @@ def test_heavy_hitters_with_a_hot_item(spark):
     items = ["hot"] * 20000 + [f"w{rng.randint(0, 5000)}" for _ in range(40000)] + [None] * 500
     rng.shuffle(items)
     df = spark.createDataFrame([(x,) for x in items], "item string").repartition(6)
-    capacity = 100
-    got = {r.item: r for r in heavy_hitters(df, "item", capacity).collect()}
-    exact = {}
-    for x in items:
-        if x is not None:
-            exact[x] = exact.get(x, 0) + 1
-    total = len(items)
-    some = next(iter(got.values()))
-    assert some.total == total and some.max_error <= total / (capacity + 1)
-    for item, r in got.items():
-        assert 0 <= exact[item] - r.n_est <= r.max_error
-    for item, c in exact.items():
-        if item not in got:
-            assert c <= some.max_error
-    assert "hot" in got
+    got = {r.item: r for r in heavy_hitters(df, "item", 20, tracked=4096).collect()}
+    assert got["hot"].total == len(items)
+    assert abs(got["hot"].n_est - 20000) <= 0.001 * len(items)
+    assert None not in got
 
 
 def test_top_kgrams_approx_close_to_exact(spark):

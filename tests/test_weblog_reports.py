@@ -99,10 +99,10 @@ def test_job_matches_reference_sql(spark, name, sf):
 
 def test_strict_ingest_quarantines_the_rest(spark):
     root = data_root("odd")
-    from quarry.session import job_dir
+    from quarry.session import new_run
     from quarry.sources.tables import read_access_log
     lines = read_access_log(spark, root)
-    accepted, quarantined = J.ingest_log_strict(lines, f"{job_dir(spark, 'test')}/strict")
+    accepted, quarantined = J.ingest_log_strict(lines, f"{new_run(spark, 'test', 'test')}/strict")
     assert accepted.count() + quarantined.count() == lines.count()
     assert quarantined.where(F.size("bad_fields") == 0).count() == 0
     assert quarantined.where(F.col("line").isNull()).count() == 0
@@ -110,9 +110,9 @@ def test_strict_ingest_quarantines_the_rest(spark):
 
 def test_ingest_rerun_replaces(spark):
     root = data_root("sf0.001")
-    from quarry.session import job_dir
+    from quarry.session import new_run
     from quarry.sources.tables import read_access_log
-    path = f"{job_dir(spark, 'test')}/parsed"
+    path = f"{new_run(spark, 'test', 'test')}/parsed"
     lines = read_access_log(spark, root)
     J.ingest_log(lines, path)
     with pytest.raises(Exception):
