@@ -153,13 +153,13 @@ def points_feature_stats(spark: SparkSession, root: str) -> DataFrame:
 def quad_features(spark: SparkSession, root: str) -> DataFrame:
     """Points with their features replaced by all ordered pairwise products."""
     prep = prepared(spark, root)
-    return R.interaction_features(prep.points, prep.d).select(*POINT_COLUMNS)
+    return R.interaction_features(prep.points).select(*POINT_COLUMNS)
 
 
 def poly_expand(spark: SparkSession, root: str) -> DataFrame:
     """Points with the degree-2 expansion of their features."""
     prep = prepared(spark, root)
-    return R.poly_features(prep.points, prep.d).select("line_no", "label", "poly_features", "split")
+    return R.poly_features(prep.points).select("line_no", "label", "poly_features", "split")
 
 
 def preview_test_labels(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
