@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.words import (
-    covered, hash_words, ragged, slices, sliding_min, split_words, window_hashes, window_rows,
+    covered, hash_words, mix, ragged, slices, sliding_min, split_words, window_hashes, window_rows,
 )
 from quarry.session import ensure_checkpoint_dir
 
@@ -84,14 +84,11 @@ def _match(window: int):
 
 def _among(lists: pa.Array, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Whether each value is in the list of its row."""
-    owners = pc.list_parent_indices(lists).to_numpy(zero_copy_only=False).astype(np.int64)
+    owners = pc.list_parent_indices(lists).to_numpy(zero_copy_only=False)
     held = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-    pairs = np.empty(len(held) + len(values), [("row", np.int64), ("value", np.uint64)])
-    pairs["row"], pairs["value"] = np.r_[owners, rows], np.r_[held, values]
-    _, group = np.unique(pairs, return_inverse=True)
-    marked = np.zeros(len(pairs) + 1, bool)
-    marked[group[:len(held)]] = True
-    return marked[group[len(held):]]
+    held = np.sort(held ^ mix(owners.astype(np.uint64)))
+    values = values ^ mix(rows.astype(np.uint64))
+    return np.searchsorted(held, values) < np.searchsorted(held, values, side="right")
 
 
 def _cut(window: int):
