@@ -14,7 +14,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 _MODULES = (weblog_jobs, log_streams, song_jobs, list_jobs)
 _PREFIXES = ("log_", "points_", "label_", "random_split", "split_audit", "to_feature_vectors",
              "quad_features", "poly_", "preview_", "baseline_", "linear_predict", "gradient_sum",
-             "gd_", "ridge_", "cv_grid_search", "interaction_model", "model_comparison", "song_year_job",
+             "gd_", "ridge_", "cv_grid_search", "interaction_model", "model_comparison", "song_",
              "row_count", "second_to_last", "dedup_keep_first", "top_kgram", "list_collect_arrays")
 
 

@@ -318,14 +318,15 @@ def points_batch_score(spark: SparkSession, root: str) -> DataFrame:
 MODELS = ("baseline", "gd", "ridge", "interaction", "poly_elastic_net")
 
 
-def compare_models(prep: P.PreparedPoints, parallelism: int = 3) -> DataFrame:
-    """(model, split, rmse, rank) for every model on the validation and test rows.
+def predictions(prep: P.PreparedPoints, splits: tuple[str, ...] = ("val", "test"),
+                parallelism: int = 3) -> dict[str, DataFrame]:
+    """The rows of some splits with every model's prediction, by model; each is fitted on 'train'.
 
     The fits are independent, so they run as concurrent Spark jobs from a few
     driver threads (as MLlib's tuning does with ``parallelism``).
     """
-    spark = prep.points.sparkSession
-    eval_rows = prep.points.where(F.col("split").isin("val", "test"))
+    wanted = F.col("split").isin(*splits)
+    eval_rows = prep.points.where(wanted)
     train = train_rows(prep)
 
     def baseline():
@@ -340,19 +341,24 @@ def compare_models(prep: P.PreparedPoints, parallelism: int = 3) -> DataFrame:
 
     def interaction():
         model, quad = R.fit_interactions(prep.points)
-        return model.transform(R.to_vectors(quad.where(F.col("split").isin("val", "test"))))
+        return model.transform(R.to_vectors(quad.where(wanted)))
 
     def poly():
         model, expanded = R.fit_poly_elastic_net(prep.points)
-        return model.transform(R.to_vectors(expanded.where(F.col("split").isin("val", "test")), "poly_features"))
+        return model.transform(R.to_vectors(expanded.where(wanted), "poly_features"))
 
     fits = {"baseline": baseline, "gd": descent, "ridge": ridge, "interaction": interaction,
             "poly_elastic_net": poly}
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         futures = {name: pool.submit(fit) for name, fit in fits.items()}
-        parts = {name: future.result() for name, future in futures.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
+def compare_models(prep: P.PreparedPoints, parallelism: int = 3) -> DataFrame:
+    """(model, split, rmse, rank) for every model on the validation and test rows."""
+    spark = prep.points.sparkSession
     result = None
-    for name, scored in parts.items():
+    for name, scored in predictions(prep, parallelism=parallelism).items():
         part = R.rmse(scored, by=("split",)).select(F.lit(name).alias("model"), "split", "rmse")
         result = part if result is None else result.unionByName(part)
     # At most (models x splits) rows.
@@ -367,6 +373,21 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     return compare_models(stored(spark, root, "model_comparison"))
 
 
+def song_error_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    """Each model's test error and mean prediction per release decade, to see where it fails."""
+    prep = stored(spark, root, "song_error_by_decade")
+    year = F.col("label") + F.lit(float(prep.offset or 0.0))
+    result = None
+    for name, scored in predictions(prep, ("test",)).items():
+        part = scored.groupBy((F.floor(year / 10) * 10).cast("bigint").alias("decade")).agg(
+            F.count(F.lit(1)).alias("n"), F.avg("label").alias("mean_label"),
+            F.avg("prediction").alias("mean_prediction"),
+            F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("label"), 2))).alias("rmse"),
+        ).select(F.lit(name).alias("model"), "decade", "n", "mean_label", "mean_prediction", "rmse")
+        result = part if result is None else result.unionByName(part)
+    return result
+
+
 def song_year_job(spark: SparkSession, root: str) -> DataFrame:
     """The whole run: prepare (written once, then read by every step), audit, baseline,
     descent, ridge, tuning and the interaction and polynomial models. One report row

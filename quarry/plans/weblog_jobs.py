@@ -7,7 +7,7 @@ host report never runs the URI or status patterns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +16,7 @@ from quarry.operators.ranking import top_k
 from quarry.operators.sequences import second_to_last
 from quarry.operators.sketches import heavy_hitters
 from quarry.session import ensure_checkpoint_dir, new_run
+from quarry.sources.merge import merge_into, read_merged
 from quarry.sources.tables import read_access_log, read_track_lines
 from quarry.sources.writes import write_table
 
@@ -309,8 +310,8 @@ def log_approx_top_paths(spark: SparkSession, root: str, share: float = 0.01) ->
 
 # ---------------------------------------------------------------- the whole report run
 
-def report_counts(parsed: DataFrame) -> DataFrame:
-    """One aggregation feeding every report: counts and size statistics per (kind, item).
+def report_counts(parsed: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One aggregation feeding every report: counts and size statistics per (*by, kind, item).
 
     Each row is fanned out to the report keys it belongs to (its status, its host,
     its URI if not 200, its URI if 404), then one map-side-combined aggregation
@@ -321,8 +322,8 @@ def report_counts(parsed: DataFrame) -> DataFrame:
     keys = F.array(key("status", F.col("status")), key("host", F.col("host")),
                    F.when(F.col("status") != 200, key("error_path", F.col("uri"))),
                    F.when(F.col("status") == 404, key("path_404", F.col("uri"))))
-    fanned = parsed.select(F.explode(keys).alias("k"), "bytes").where(F.col("k").isNotNull())
-    return fanned.groupBy("k.kind", "k.item").agg(
+    fanned = parsed.select(*by, F.explode(keys).alias("k"), "bytes").where(F.col("k").isNotNull())
+    return fanned.groupBy(*by, "k.kind", "k.item").agg(
         F.count(F.lit(1)).alias("n"), F.min("bytes").alias("min_bytes"),
         F.max("bytes").alias("max_bytes"), F.sum("bytes").alias("sum_bytes"))
 
@@ -380,3 +381,63 @@ def run_log_report(parsed: DataFrame, out_path: str) -> DataFrame:
 def log_report(spark: SparkSession, root: str) -> DataFrame:
     """Every log report in one long table, from one parse and one aggregation."""
     return run_log_report(parsed_log(spark, root, ()), f"{new_run(spark, 'log_report', root)}/report")
+
+
+# ---------------------------------------------------------------- the report of every day
+
+def build_daily_reports(parsed: DataFrame) -> DataFrame:
+    """(day, entries): the rows of ``log_report`` for each request day, at most 185 of them a day.
+
+    The best of each day are found by windows that keep only the first rows of a day before the
+    shuffle, so a day with very many hosts or URIs doesn't gather in one task.
+    """
+    ensure_checkpoint_dir(parsed.sparkSession)
+    counts = report_counts(parsed, ("day",)).checkpoint()
+
+    def entry(report: str, item: Column, value: Column, rank: Column | None = None) -> Column:
+        return F.struct(F.lit(report).alias("report"), (F.lit(None) if rank is None else rank).cast("int").alias("rank"),
+                        item.cast("string").alias("item"), value.cast("double").alias("value"))
+
+    def first(report: str, kind: str, order: list[Column], k: int) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("day").orderBy(*order))
+        return counts.where(F.col("kind") == kind).withColumn("rank", rank).where(F.col("rank") <= k) \
+            .select("day", entry(report, F.col("item"), F.col("n"), F.col("rank")).alias("entry"))
+
+    is_status, none = F.col("kind") == "status", F.lit(None)
+    totals = counts.groupBy("day").agg(
+        F.min("min_bytes").alias("min"), F.max("max_bytes").alias("max"),
+        (F.sum(F.when(is_status, F.col("sum_bytes"))) / F.sum(F.when(is_status, F.col("n")))).alias("avg"),
+        F.count_if(F.col("kind") == "host").alias("hosts"),
+        F.sum(F.when(F.col("kind") == "path_404", F.col("n")).otherwise(0)).alias("n_404"))
+    by_item = [F.col("item").asc_nulls_last()]
+    by_count = [F.col("n").desc(), *by_item]
+    rows = totals.select("day", F.explode(F.array(
+        *(entry("size", F.lit(x), F.col(x)) for x in ("min", "max", "avg")),
+        entry("unique_hosts", none, F.col("hosts")), entry("count_404", none, F.col("n_404")))).alias("entry"))
+    for part in (first("status", "status", [F.col("n").desc(), F.col("item").cast("int").asc()], 100),
+                 first("top_host", "host", by_count, 10), first("error_path", "error_path", by_count, 10),
+                 first("path_404", "path_404", by_item, 40), first("top_404_path", "path_404", by_count, 20)):
+        rows = rows.unionByName(part)
+    return rows.groupBy("day").agg(F.collect_list("entry").alias("entries"))
+
+
+def update_daily_reports(parsed: DataFrame, path: str, added: DataFrame | None = None) -> DataFrame:
+    """Bring the daily reports at ``path`` up to date with a parsed log; returns all of them.
+
+    ``added`` holds the rows that are new in ``parsed`` since the last update: only their days are
+    read and reported anew, all other reports stay. Without it every day is.
+    """
+    if added is not None:
+        # As many values as the added rows have request days.
+        days = [r.day for r in added.select("day").distinct().collect()]
+        dated = F.col("day").isin([d for d in days if d is not None])
+        parsed = parsed.where(dated | F.col("day").isNull() if None in days else dated)
+    merge_into(parsed.sparkSession, path, build_daily_reports(parsed), "day")
+    return read_merged(parsed.sparkSession, path, "day").select(
+        "day", F.explode("entries").alias("entry")).select("day", "entry.*")
+
+
+def log_daily_report(spark: SparkSession, root: str | DataFrame) -> DataFrame:
+    """The full log report of every request day, from the written parsed log."""
+    parsed = root if isinstance(root, DataFrame) and "day" in root.columns else log_ingest(spark, root)
+    return update_daily_reports(parsed, f"{new_run(spark, 'log_daily_report', root)}/daily")

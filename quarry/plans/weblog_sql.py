@@ -222,3 +222,24 @@ SELECT host, count(*) AS n_sessions, CAST(sum(n_requests) AS BIGINT) AS n_reques
        CAST(median(epoch(session_end) - epoch(session_start)) AS DOUBLE) AS median_session_seconds,
        sum(n_requests) / count(*) AS requests_per_session
 FROM sessions GROUP BY host"""
+
+LOG_DAILY_REPORT = _WITH + """
+, dated AS (SELECT *, CAST(try_strptime(substr(time_text, 1, 11), '%d/%b/%Y') AS DATE) AS day FROM parsed)
+, items AS (
+  SELECT day, 'status' AS report, CAST(status AS VARCHAR) AS item, count(*) AS n FROM dated GROUP BY day, status
+  UNION ALL SELECT day, 'top_host', host, count(*) FROM dated GROUP BY day, host
+  UNION ALL SELECT day, 'error_path', uri, count(*) FROM dated WHERE status <> 200 GROUP BY day, uri
+  UNION ALL SELECT day, 'top_404_path', uri, count(*) FROM dated WHERE status = 404 GROUP BY day, uri)
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY day, report ORDER BY n DESC,
+    CASE WHEN report = 'status' THEN CAST(item AS INTEGER) END, item ASC NULLS LAST) AS r FROM items)
+SELECT day, report, CAST(r AS INTEGER) AS rank, item, CAST(n AS DOUBLE) AS value FROM ranked
+WHERE r <= CASE report WHEN 'status' THEN 100 WHEN 'top_404_path' THEN 20 ELSE 10 END
+UNION ALL SELECT * FROM (
+  SELECT day, 'path_404', CAST(row_number() OVER (PARTITION BY day ORDER BY item ASC NULLS LAST) AS INTEGER) AS r,
+         item, CAST(n AS DOUBLE) FROM items WHERE report = 'top_404_path') WHERE r <= 40
+UNION ALL SELECT day, 'size', NULL, 'min', CAST(min(bytes) AS DOUBLE) FROM dated GROUP BY day
+UNION ALL SELECT day, 'size', NULL, 'max', CAST(max(bytes) AS DOUBLE) FROM dated GROUP BY day
+UNION ALL SELECT day, 'size', NULL, 'avg', CAST(avg(bytes) AS DOUBLE) FROM dated GROUP BY day
+UNION ALL SELECT day, 'unique_hosts', NULL, NULL, CAST(count(*) AS DOUBLE) FROM items WHERE report = 'top_host' GROUP BY day
+UNION ALL SELECT day, 'count_404', NULL, NULL, CAST(count(*) FILTER (WHERE status = 404) AS DOUBLE) FROM dated GROUP BY day"""
