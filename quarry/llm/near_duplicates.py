@@ -6,13 +6,19 @@ hashes them in text order; two documents share it only if they have the same run
 order. Documents that share sketches are candidates, and a banded alignment of their labelled runs
 decides: two documents are linked if the aligned runs are at least ``similarity`` of all.
 
-Within a bucket (all documents with one sketch) members are compared with two of them, the one that
-meets most others over all buckets and the one with the smallest key, not with each other. So a
-bucket of any size gives at most two candidates for each member. Linked documents form groups.
+Within a bucket (all documents with one sketch) members are first compared with two of them, the one
+that meets most others over all buckets and the one with the smallest key. That joins most copies at
+a cost of two candidates for each member. Linked documents form groups.
+
+Members of a bucket that is still in several groups, such as pages on one template, are then compared
+across groups wherever they can be similar. Each lists its runs from rare to common. Two similar texts
+share a run so early in both lists that enough runs are left behind it; texts that share no more than
+their template don't, so they never become candidates.
 """
 
 from __future__ import annotations
 
+import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
@@ -30,6 +36,10 @@ SHINGLE = 5
 SKETCHES = 24
 #: Runs in a sketch. At a similarity of 0.8, 3 pairs in a million share none of 24 such sketches.
 MINIMA = 4
+#: Counters of runs, shared by runs whose hashes agree in their last bits.
+COUNTERS = 2**22
+#: Tolerance for rounding where numbers of runs are compared.
+TINY = 1e-6
 
 
 def labelled_shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -144,6 +154,73 @@ def _verify(similarity: float):
     return verify
 
 
+def _count_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counters that are not zero."""
+    counts = None
+    for part in slices(batches):
+        runs, _ = labelled_shingles(split_words(map_bytes(part.column("text"), WORD_BYTES)))
+        more = np.bincount((runs % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        counts = more if counts is None else counts + more
+    if counts is not None:
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
+
+
+def _early_runs(similarity: float, counts):
+    """The runs of each text, from rare to common, that can be the first it shares with a similar one.
+
+    ``behind`` counts the runs from this one on. Similar texts are at least ``similarity`` times as
+    long as each other, so that many must be left. Runs that occur once are left out.
+    """
+    def early(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            runs, offsets = labelled_shingles(split_words(map_bytes(part.column("text"), WORD_BYTES)))
+            sizes = np.diff(offsets)
+            rows = np.repeat(np.arange(len(sizes)), sizes)
+            common = counts.value[(runs % np.uint64(COUNTERS)).astype(np.int64)]
+            order = np.lexsort((runs, common, rows))
+            behind = offsets[1:][rows] - np.arange(len(runs))
+            taken = (behind >= similarity * sizes[rows] - TINY) & (common[order] > 1)
+            rows = rows[taken]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("key").take(pa.array(rows)), part.column("root").take(pa.array(rows)),
+                 pa.array(runs[order[taken]].view(np.int64)), pa.array(sizes[rows]),
+                 pa.array(behind[taken])], ["key", "root", "run", "size", "behind"])
+    return early
+
+
+def pairs_across_groups(texts: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (hub, key) of rows (key, text, root) with different roots that can be similar."""
+    kind = texts.schema["key"].dataType.simpleString()
+    counts = np.zeros(COUNTERS, np.int64)
+    found = texts.mapInArrow(_count_runs, "counter long, n long").groupBy("counter").agg(
+        F.sum("n").alias("n")).toArrow()
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+    runs = texts.mapInArrow(
+        _early_runs(similarity, texts.sparkSession.sparkContext.broadcast(counts)),
+        f"key {kind}, root {kind}, run long, size long, behind long").checkpoint()
+
+    # Of two similar texts the shorter one has enough runs behind for a partner of its own length.
+    part = similarity / (1 + similarity)
+    shorter = F.col("behind") >= 2 * part * F.col("size") - TINY
+    shared = runs.groupBy("run").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.bool_or(shorter).alias("open"),
+        F.mode("root").alias("main")).where("low < high and open").select("run", "main")
+    runs = runs.join(shared, "run").select(
+        "run", "key", "root", "size", "behind", shorter.alias("shorter"),
+        (F.col("root") == F.col("main")).alias("in_main")).checkpoint()
+
+    # Members of a run's largest group only meet the others, never each other.
+    def meet(left: DataFrame, right: DataFrame) -> DataFrame:
+        a, b = left.alias("a"), right.alias("b")
+        enough = F.least("a.behind", "b.behind") >= part * (F.col("a.size") + F.col("b.size")) - TINY
+        return a.join(b, (F.col("a.run") == F.col("b.run")) & (F.col("a.root") != F.col("b.root")) & enough) \
+            .select(F.least("a.key", "b.key").alias("hub"), F.greatest("a.key", "b.key").alias("key"))
+
+    return meet(runs.where("shorter and in_main"), runs.where("not in_main")).union(
+        meet(runs.where("shorter and not in_main"), runs)).distinct()
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The smallest key that each key of ``links`` (columns hub, key) is connected to: key, root.
 
@@ -177,7 +254,7 @@ def group_near_duplicates(docs: DataFrame, similarity: float = 0.8, key: str = "
     same words are copies. Texts without words are copies if they are equal. A null text is in no
     group but its own. Rows with one key are one document and get one row.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    folder = f"{ensure_checkpoint_dir(docs.sparkSession)}/apart-{uuid.uuid4().hex}"
     kind = docs.schema[key].dataType.simpleString()
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     sketched = docs.mapInArrow(_sketch, f"key {kind}, print long, sketches array<long>") \
@@ -199,11 +276,25 @@ def group_near_duplicates(docs: DataFrame, similarity: float = 0.8, key: str = "
         .groupBy("hub", "key").count().select("hub", "key")
 
     texts = docs.where("text is not null")
-    links = pairs.join(texts, "key").join(
-        texts.select(F.col("key").alias("hub"), F.col("text").alias("hub_text")), "hub") \
-        .select("hub", "key", "hub_text", "text") \
-        .mapInArrow(_verify(similarity), f"hub {kind}, key {kind}")
-    roots = connected(links)
+
+    def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+        return pairs.join(texts, "key").join(
+            texts.select(F.col("key").alias("hub"), F.col("text").alias("hub_text")), "hub") \
+            .select("hub", "key", "hub_text", "text") \
+            .mapInArrow(_verify(similarity), f"hub {kind}, key {kind}")
+
+    roots = connected(linked(pairs, texts))
+    # In a bucket of two, all are compared by now.
+    placed = entries.where("size > 2").join(roots, "key", "left").select(
+        "sketch", "key", F.coalesce("root", "key").alias("root"))
+    split = placed.groupBy("sketch").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
+        .where("low < high").select("sketch")
+    # Spark knows the size of a written table, and doesn't shuffle all texts to join a small one.
+    placed.join(split, "sketch").select("key", "root").distinct().write.parquet(folder)
+    apart = texts.join(docs.sparkSession.read.parquet(folder), "key").select("key", "text", "root").checkpoint()
+    if not apart.isEmpty():
+        more = linked(pairs_across_groups(apart, similarity), apart.select("key", "text"))
+        roots = connected(more.union(roots.select(F.col("root").alias("hub"), "key")))
 
     grouped = settled.groupBy("key").agg(F.min("first").alias("first")).join(
         roots.select(F.col("key").alias("first"), "root"), "first", "left").select(

@@ -71,6 +71,19 @@ def test_near_copies_are_grouped_and_others_left_alone(spark):
     assert drop_near_duplicates(docs_of(spark, texts)).count() == len(first)
 
 
+def test_near_copies_on_one_template_are_told_from_the_rest(spark):
+    # All share 88% of their text. Only the two of a pair share more, from 82% to 89% similarity.
+    pick, texts = random.Random(8), []
+    template = [f"t{i}" for i in range(220)]
+    for pair in range(200):
+        same = [f"s{pair}x{i}" for i in range(6 + pair % 6 * 2)]
+        for _ in range(2):
+            own = [f"own{pick.randrange(10**9)}" for _ in range(30 - len(same))]
+            texts.append(" ".join(template + same + own))
+    got = {r.doc_id: r.group_id for r in group_near_duplicates(docs_of(spark, texts)).collect()}
+    assert got == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_blank_short_and_null_texts_are_grouped_by_equality(spark):
     texts = [None, None, "", "", "!!", "??", "one two", "One, two", "one", "the " * 3000, "the " * 3000, "a b c d e f"]
     got = {r.doc_id: r.group_id for r in group_near_duplicates(docs_of(spark, texts)).collect()}
