@@ -21,6 +21,7 @@ from __future__ import annotations
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -117,7 +118,7 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def aligned(a: np.ndarray, b: np.ndarray, similarity: float) -> float:
     """Share of distinct entries that align in order, of all; 0 if it is under ``similarity``."""
-    least = similarity / (1 + similarity) * (len(a) + len(b))
+    least = ceil(similarity / (1 + similarity) * (len(a) + len(b)) - TINY)
     if min(len(a), len(b)) < least:
         return 0.0
     _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)

@@ -97,6 +97,7 @@ def test_alignment_respects_order():
     assert aligned(a, a[::-1].copy(), 0.8) == 0.0
     assert aligned(a, np.concatenate([a[10:], a[:10]]), 0.8) == pytest.approx(90 / 110)
     assert aligned(a, a[:70], 0.8) == 0.0
+    assert aligned(a[:35], a[:28], 0.8) == 0.8
 
 
 def test_connected_keys_share_the_smallest(spark):
