@@ -1,14 +1,14 @@
 """Passages that repeat an earlier document are removed.
 
-Seed and extend:
+Seeds, then whole windows:
 
 1. Every document is reduced to anchors: each window of ``window`` words picks the least hash
    among its half-as-long word runs (winnowing), so equal windows pick equal anchors and about one
    word in thirteen starts one. Documents with the same words are settled here, by one of them.
 2. Documents are joined on their anchors. Anchors of a single document, which are most, go.
-3. Around the anchors that are left, matches are extended both ways: the windows that picked them
-   are compared as a whole across documents, and overlapping matches grow into maximal repeats.
-   A window that also starts in a document with a smaller key is cut out.
+3. The windows that picked the anchors that are left are compared as a whole across documents. A
+   window that also starts in a document with a smaller key is cut out. Matches are not extended:
+   a longer repeat goes because each of its windows does.
 
 Every step shuffles hashes, not pairs of documents, so that a passage shared by a third of all
 documents costs one row for each of them. Windows are compared by 64-bit hashes.
