@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.decontamination import find_benchmark
+from quarry.llm.filter_audit import audit_filters
+from quarry.llm.language_model import score_texts
 from quarry.llm.mixing import WORD, with_copies
 from quarry.llm.near_duplicates import group_near_duplicates
 from quarry.llm.passages import remove_repeats
@@ -98,3 +100,16 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Where each document has personal data."""
     return find_personal_data(table(spark, root, "documents"))
+
+
+def filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five filters removes from each source, in every order they could be applied in."""
+    return audit_filters(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document's text is, by models that learn from nine in ten documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scored = score_texts(table(spark, root, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
