@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.passages import joined_words
-from quarry.llm.words import Words, hash_words, map_bytes, slices, split_words
+from quarry.llm.words import LOWER_BYTES, Words, hash_words, map_bytes, slices, split_words
 from quarry.session import ensure_checkpoint_dir
 
 #: Bytes in the longest context. A context and the next byte share one 64-bit number.
@@ -41,9 +41,6 @@ WORD_BIT = 1 << 62
 #: Added to each word's count in the word model.
 SMOOTHING = 0.1
 
-_CODES = np.arange(256)
-_FOLD = np.where((_CODES >= 65) & (_CODES <= 90), _CODES + 32, _CODES).astype(np.uint8)
-
 
 def byte_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each byte of the texts and each text's end, the byte with its context; and where texts start."""
@@ -109,7 +106,7 @@ def _read_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for part in slices(batches):
         kind = part.column("key").type
-        words = split_words(map_bytes(part.column("text"), _FOLD))
+        words = split_words(map_bytes(part.column("text"), LOWER_BYTES))
         texts = joined_words(words, np.ones(len(words.codes), bool))
         learned = part.column("learned").to_numpy(zero_copy_only=False).astype(bool)
         if counted and size + texts.nbytes > CHUNK_BYTES:

@@ -14,21 +14,25 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.token_counts import load_tokenizer
-from quarry.llm.words import Words, slices, split_words
+from quarry.llm.words import LOWER_BYTES, Words, map_bytes, slices, split_words
 
 #: Ids in a word by selector; each takes 60 // count bits. Selector 0 is the escape.
 COUNTS = np.array([0, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 BLOCK = 8192
-#: Distinct words whose ids a task remembers before it starts afresh.
-REMEMBERED = 150_000
+#: Distinct words whose ids a task remembers before it forgets those that it needed only once.
+REMEMBERED = 400_000
+#: Words that are encoded as one text.
+TOGETHER = 500
 
 _ROW = ("part int, first long, n_ids long, keys array<{}>, counts array<long>, "
         "blocks array<int>, words binary, escaped binary")
@@ -36,51 +40,45 @@ _ROW = ("part int, first long, n_ids long, keys array<{}>, counts array<long>, "
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words, first word of each block, and escaped values of non-negative 64-bit ids."""
-    words, blocks, escaped = [], [], []
-    n_words = n_escaped = 0
-    for start in range(0, len(ids), BLOCK):
-        out, whole = _pack_block(ids[start:start + BLOCK].astype(np.uint64), n_escaped)
-        blocks.append(n_words)
-        words.append(out)
-        escaped.append(whole)
-        n_words, n_escaped = n_words + len(out), n_escaped + len(whole)
-    none = np.empty(0, np.uint64)
-    return (np.concatenate([none, *words]), np.array(blocks, np.int32),
-            np.concatenate([none, *escaped]))
-
-
-def _pack_block(ids: np.ndarray, n_escaped: int) -> tuple[np.ndarray, np.ndarray]:
-    n = len(ids)
+    n, ids = len(ids), ids.astype(np.uint64)
     bits = np.frexp(ids.astype(np.float64))[1]
-    escaped = bits > 60
+    firsts, at = np.arange(0, n, BLOCK), np.arange(n)
+    ends = np.minimum(at - at % BLOCK + BLOCK, n)
     # How many ids from each position on fit in one word: try longer runs until none fits.
-    selectors, ahead = np.where(escaped, 0, len(COUNTS) - 1), np.append(bits, np.zeros(60, int))
-    widest, width = bits.copy(), 1
+    # What doesn't fit with some others won't with more, so few positions are left soon.
+    selectors, width = np.where(bits > 60, 0, len(COUNTS) - 1), 1
+    open_, widest = at, bits
     for selector in range(len(COUNTS) - 2, 0, -1):
         while width < COUNTS[selector]:
-            np.maximum(widest, ahead[width:width + n], out=widest)
+            place = open_ + width
+            widest = np.maximum(widest, np.where(place < ends[open_], bits[np.minimum(place, n - 1)], 0))
             width += 1
         fits = widest * width <= 60
-        if not fits.any():
-            break
-        selectors[fits] = selector
-    after = (np.arange(n) + np.maximum(COUNTS[selectors], 1)).tolist()
-    starts, at = [], 0
-    while at < n:
-        starts.append(at)
-        at = after[at]
-    starts = np.array(starts)
+        open_, widest = open_[fits], widest[fits]
+        selectors[open_] = selector
+    # All blocks go from word to word at once.
+    after = np.minimum(at + np.maximum(COUNTS[selectors], 1), ends)
+    begins, now, stops = np.zeros(n, bool), firsts, np.minimum(firsts + BLOCK, n)
+    while len(now):
+        begins[now] = True
+        now = after[now]
+        going = now < stops
+        if not going.all():
+            now, stops = now[going], stops[going]
+    starts = np.flatnonzero(begins)
     chosen = selectors[starts]
     out, padded = chosen.astype(np.uint64) << np.uint64(60), np.append(ids, np.zeros(60, np.uint64))
     for selector in np.unique(chosen).tolist():
         mine = np.flatnonzero(chosen == selector)
         if selector == 0:
-            out[mine] |= np.arange(n_escaped, n_escaped + len(mine)).astype(np.uint64)
+            out[mine] |= np.arange(len(mine)).astype(np.uint64)
             continue
         count = int(COUNTS[selector])
         for k in range(count):
-            out[mine] |= padded[starts[mine] + k] << np.uint64(k * (60 // count))
-    return out, ids[escaped]
+            place = starts[mine] + k
+            out[mine] |= np.where(place < ends[starts[mine]], padded[place], np.uint64(0)) \
+                << np.uint64(k * (60 // count))
+    return out, np.searchsorted(starts, firsts).astype(np.int32), ids[bits > 60]
 
 
 def unpack(words: np.ndarray, blocks: np.ndarray, escaped: np.ndarray, n: int) -> np.ndarray:
@@ -108,35 +106,92 @@ def unpack(words: np.ndarray, blocks: np.ndarray, escaped: np.ndarray, n: int) -
     return out[:n]
 
 
+def gather(codes: np.ndarray, starts: np.ndarray, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces flat[starts[c]:starts[c + 1]] of all codes in a row, and where each one ends."""
+    sizes = np.diff(starts)[codes]
+    ends = np.cumsum(sizes)
+    return flat[np.arange(ends[-1] if len(ends) else 0)
+                + np.repeat(starts[:-1][codes] - (ends - sizes), sizes)], ends
+
+
 class WordIds:
-    """Token ids of distinct words, each encoded once and remembered."""
+    """Token ids of distinct words, each encoded once and remembered.
+
+    Words are remembered without the marks behind them and with A-Z lower-cased: this tokenizer lower-cases
+    all text, and always splits it between a letter or digit and a mark.
+    """
 
     def __init__(self, definition: str, remembered: int):
-        self.tokenizer, self.remembered, self.known = load_tokenizer(definition), remembered, {}
+        self.tokenizer, self.remembered = load_tokenizer(definition), remembered
+        self.places: dict[str, int] = {}
+        self.starts, self.flat, self.again = np.zeros(1, np.int64), np.empty(0, np.uint32), np.empty(0, bool)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_word[[i for x, i in vocabulary.items() if x.endswith("</w>")]] = True
+
+    def _forget(self) -> None:
+        """Keep what was needed more than once."""
+        kept = np.flatnonzero(self.again)
+        old, size = list(self.places), len(kept)
+        self.flat, ends = gather(kept, self.starts, self.flat)
+        self.starts = np.append(0, ends)
+        self.places = {old[i]: k for k, i in enumerate(kept.tolist())}
+        self.again = np.zeros(size, bool)
+
+    def _learn(self, texts: list[str]) -> None:
+        # Runs of letters are one word each, so that many can be encoded as one text and told apart.
+        plain, other = [x for x in texts if x.isalpha()], [x for x in texts if not x.isalpha()]
+        ids, ends, at = [self.flat], [self.starts], len(self.flat)
+        for start in range(0, len(plain), TOGETHER):
+            some = plain[start:start + TOGETHER]
+            [text] = self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)
+            found = np.array(text.ids, np.uint32)
+            closing = np.flatnonzero(self.ends_word[found]) + 1
+            if len(closing) != len(some):
+                other += some
+                continue
+            self.places.update(zip(some, range(len(self.places), len(self.places) + len(some)), strict=True))
+            ids.append(found)
+            ends.append(closing + at)
+            at += len(found)
+        for start in range(0, len(other), 10_000):
+            some = other[start:start + 10_000]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            self.places.update(zip(some, range(len(self.places), len(self.places) + len(some)), strict=True))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+            ends.append(np.cumsum([len(x) for x in found]) + at)
+            at += len(ids[-1])
+        self.flat, self.starts = np.concatenate(ids), np.concatenate(ends)
+        self.again = np.append(self.again, np.zeros(len(texts), bool))
+
+    def _places_of(self, texts: pa.Array) -> np.ndarray:
+        coded = texts.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        places = np.array([-1 if x is None else x for x in map(self.places.get, distinct)], np.int64)
+        self.again[places[places >= 0]] = True
+        new = np.flatnonzero(places < 0).tolist()
+        self._learn([distinct[i] for i in new])
+        places[new] = [self.places[distinct[i]] for i in new]
+        return places[coded.indices.to_numpy()]
 
     def encode(self, words: Words, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the rows, each row closed by ``end_id``, and the number of ids by row."""
-        texts = words.vocabulary.to_pylist()
-        if len(self.known) > self.remembered:
-            self.known.clear()
-        new = [x for x in texts if x not in self.known]
-        for start in range(0, len(new), 10_000):
-            some = new[start:start + 10_000]
-            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update((x, np.array(e.ids, np.uint32).tobytes())
-                              for x, e in zip(some, encoded, strict=True))
-        pieces = [self.known[x] for x in texts]
-        pieces.append(np.uint32(end_id).tobytes())
-        lengths = np.fromiter((len(x) // 4 for x in pieces), np.int64, len(pieces))
-        flat = np.frombuffer(b"".join(pieces), np.uint32)
-        # Put the closing id behind each row's words, then lay out all pieces.
-        codes = np.insert(words.codes.astype(np.int64), words.offsets[1:], len(pieces) - 1)
-        sizes = lengths[codes]
-        ends = np.cumsum(sizes)
-        first = (np.cumsum(lengths) - lengths)[codes]
-        ids = flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - (ends - sizes), sizes)]
+        if len(self.places) > self.remembered:
+            self._forget()
+        # Special tokens are told by their exact text.
+        whole = pc.if_else(pc.match_substring(words.vocabulary, "<|"), words.vocabulary,
+                           map_bytes(words.vocabulary, LOWER_BYTES))
+        parts = pc.extract_regex(whole, r"(?s)^(?P<stem>.*[\pL\pN])(?P<marks>[.,;:!?]+)$")
+        stems = pc.coalesce(pc.struct_field(parts, "stem"), whole)
+        marks = pc.fill_null(pc.struct_field(parts, "marks"), "")
+        pieces = self._places_of(pa.concat_arrays([stems, marks]))
+        ids, ends = gather(pieces.reshape(2, -1).T.ravel(), self.starts, self.flat)
+        # Put the closing id behind each row's words, then lay out all words.
+        starts = np.concatenate([[0], ends[1::2], [len(ids) + 1]])
+        codes = np.insert(words.codes.astype(np.int64), words.offsets[1:], len(starts) - 2)
+        out, ends = gather(codes, starts, np.append(ids, np.uint32(end_id)))
         closing = ends[words.offsets[1:] + np.arange(len(words.offsets) - 1)]
-        return ids, np.diff(closing, prepend=0)
+        return out, np.diff(closing, prepend=0)
 
 
 @lru_cache(maxsize=1)
@@ -158,7 +213,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, first, part_id = word_ids(definition, remembered), 0, TaskContext.get().partitionId()
-        for part in slices(batches, most=2 << 20):
+        for part in slices(batches):
             # White space in ASCII never joins the words around it into one token.
             ids, counts = encoder.encode(split_words(part.column("text")), end_id)
             words, blocks, escaped = pack(ids)

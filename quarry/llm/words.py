@@ -19,10 +19,11 @@ SLICE_BYTES = 4 << 20
 _FACTOR = 0x9E3779B97F4A7C15  # odd, so that multiplying by it can be undone modulo 2**64
 
 _BYTES = np.arange(256, dtype=np.uint8)
+#: A-Z become a-z; all else stays.
+LOWER_BYTES = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
 #: A-Z become a-z; digits, a-z and all beyond ASCII stay; the rest separates words.
-WORD_BYTES = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES)
-WORD_BYTES = np.where((WORD_BYTES >= 128) | ((WORD_BYTES >= 97) & (WORD_BYTES <= 122))
-                      | ((WORD_BYTES >= 48) & (WORD_BYTES <= 57)), WORD_BYTES, 32).astype(np.uint8)
+WORD_BYTES = np.where((LOWER_BYTES >= 128) | ((LOWER_BYTES >= 97) & (LOWER_BYTES <= 122))
+                      | ((LOWER_BYTES >= 48) & (LOWER_BYTES <= 57)), LOWER_BYTES, 32).astype(np.uint8)
 
 
 class Words(NamedTuple):
