@@ -21,6 +21,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -35,19 +36,23 @@ ORDER = 5
 #: Stands for the end of a text, and fills the contexts at its start. UTF-8 never uses it.
 END = 0xFF
 #: Bytes of text in a chunk, or a single longer text.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 32 << 20
 #: Words are told from byte runs by this bit; a text's end counts as a word of its own.
 WORD_BIT = 1 << 62
 #: Added to each word's count in the word model.
 SMOOTHING = 0.1
 
 
-def byte_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of the texts and each text's end, the byte with its context; and where texts start."""
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The size of each text in bytes, and all texts in a row."""
     texts = pa.concat_arrays([texts, pa.array([""], pa.string())])
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int32)[:len(texts)]
-    sizes, data = np.diff(bounds), np.frombuffer(data or b"", np.uint8)[:bounds[-1]]
+    return np.diff(bounds), np.frombuffer(data or b"", np.uint8)[:bounds[-1]]
+
+
+def byte_runs(sizes: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte of the texts and each text's end, the byte with its context; and where texts start."""
     # Every text is preceded by a whole context of end marks, and followed by one mark.
     padded = sizes.astype(np.int64) + ORDER + 1
     ends = np.cumsum(padded)
@@ -80,7 +85,7 @@ def _count(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _count_slice(texts: pa.Array, words: Words, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct byte runs and words of some texts, with their counts in the texts to learn from."""
-    runs, starts = byte_runs(texts)
+    runs, starts = byte_runs(*text_bytes(texts))
     sizes = np.diff(np.append(starts, len(runs)))
     marked = runs << 1 | np.repeat(learned, sizes)
     marked.sort()
@@ -94,15 +99,19 @@ def _count_slice(texts: pa.Array, words: Words, learned: np.ndarray) -> tuple[np
 
 
 def _read_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of two kinds: a text with its chunk, and at a chunk's end all that it has to look up."""
+    """Rows of two kinds: some texts of a chunk, packed, and at its end all that the chunk looks up."""
     chunk, size, counted = TaskContext.get().partitionId() << 32, 0, []
 
-    def close() -> pa.RecordBatch:
-        keys, counts = _count(*(np.concatenate(x) for x in zip(*counted, strict=True)))
+    def row(keys, sizes, data, asked, counts) -> pa.RecordBatch:
+        number = pa.list_(pa.int64())
         return pa.RecordBatch.from_arrays(
-            [pa.array([chunk]), pa.nulls(1, kind), pa.nulls(1, pa.string()),
-             pa.array([keys], pa.list_(pa.int64())), pa.array([counts], pa.list_(pa.int64()))],
-            ["chunk", "key", "text", "keys", "counts"])
+            [pa.array([chunk]), keys, pa.array([sizes], number), pa.array([data], pa.binary()),
+             pa.array([asked], number), pa.array([counts], number)],
+            ["chunk", "keys", "sizes", "data", "asked", "counts"])
+
+    def close() -> pa.RecordBatch:
+        return row(pa.nulls(1, pa.list_(kind)), None, None,
+                   *_count(*(np.concatenate(x) for x in zip(*counted, strict=True))))
 
     for part in slices(batches):
         kind = part.column("key").type
@@ -114,10 +123,9 @@ def _read_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             chunk, size, counted = chunk + 1, 0, []
         size += texts.nbytes
         counted.append(_count_slice(texts, words, learned))
-        n = part.num_rows
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(n, chunk)), part.column("key"), texts, pa.nulls(n, pa.list_(pa.int64())),
-             pa.nulls(n, pa.list_(pa.int64()))], ["chunk", "key", "text", "keys", "counts"])
+        keys = pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column("key"))
+        sizes, data = text_bytes(texts)
+        yield row(keys, sizes, pa.compress(data.tobytes(), "zstd", asbytes=True), None, None)
     if counted:
         yield close()
 
@@ -178,25 +186,30 @@ def _by_context(known: np.ndarray, number: np.ndarray, runs: np.ndarray) -> tupl
 def _probabilities(pairs: np.ndarray):
     def branch(table: pa.Table) -> pa.Table:
         runs = table.column("key").to_numpy()
-        return pa.table({"key": runs, "value": predict(runs, table.column("n").to_numpy(), pairs)})
+        return pa.table({"key": runs, "value": predict(
+            runs, table.column("n").to_numpy(), pairs).astype(np.float32)})
     return branch
 
 
-def _score(unknown: float):
+def _score(size: float):
     """Adds up what is known of each text's byte runs and words."""
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         keys, values = answers.column("key").to_numpy(), answers.column("value").to_numpy()
         order = np.argsort(keys)
-        keys, values, out = keys[order], values[order], []
-        for part in slices(texts.combine_chunks().to_batches()):
-            runs, starts = byte_runs(part.column("text"))
-            total = np.add.reduceat(values[np.searchsorted(keys, runs)], starts)
-            words = split_words(part.column("text"))
+        keys, values, out = keys[order], values[order].astype(float), []
+        places = pd.Index(keys)
+        for part in texts.to_batches(max_chunksize=1):
+            sizes, n = part.column("sizes").flatten().to_numpy(), len(part.column("keys").flatten())
+            data = pa.decompress(part.column("data")[0].as_buffer(), int(sizes.sum()), "zstd")
+            runs, starts = byte_runs(sizes, np.frombuffer(data, np.uint8))
+            total = np.add.reduceat(values[places.get_indexer(runs)], starts)
+            offsets = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
+            words = split_words(pa.StringArray.from_buffers(n, offsets.buffers()[1], data))
             known, at = _find(keys, np.append(word_keys(words), WORD_BIT))
-            worth = np.where(known, values[at], unknown)
-            rows, n = words.rows(), part.num_rows
+            worth = np.log10((np.where(known, values[at], 0) + SMOOTHING) / size)
+            rows = words.rows()
             out.append(pa.table({
-                "key": part.column("key"), "n_tokens": words.counts + 1,
+                "key": part.column("keys").flatten(), "n_tokens": words.counts + 1,
                 "n_known": np.bincount(rows, known[words.codes], n).astype(np.int64) + int(known[-1]),
                 "base_score": np.bincount(rows, worth[words.codes], n) + worth[-1], "score": total}))
         return pa.concat_tables(out)
@@ -218,13 +231,13 @@ def score_texts(docs: DataFrame, learned: Column, key: str = "doc_id", text: str
     kind = docs.schema[key].dataType.simpleString()
     docs.select(F.col(key).alias("key"), F.col(text).alias("text"),
                 F.coalesce(learned, F.lit(False)).alias("learned")).mapInArrow(
-        _read_chunks, f"chunk long, key {kind}, text string, keys array<long>, counts array<long>",
-    ).write.parquet(f"{folder}/chunks")
+        _read_chunks, f"chunk long, keys array<{kind}>, sizes array<long>, data binary, asked array<long>, "
+                      "counts array<long>").write.option("compression", "zstd").parquet(f"{folder}/chunks")
     chunks = spark.read.parquet(f"{folder}/chunks")
-    wanted = chunks.where("keys is not null").select(
-        "chunk", F.explode(F.arrays_zip(F.col("keys").alias("key"), F.col("counts").alias("n"))).alias("x"))
+    wanted = chunks.where("asked is not null").select(
+        "chunk", F.explode(F.arrays_zip(F.col("asked").alias("key"), F.col("counts").alias("n"))).alias("x"))
 
-    wanted.groupBy("x.key").agg(F.sum("x.n").alias("n")).write.parquet(f"{folder}/counts")
+    wanted.groupBy("x.key").agg(F.sum("x.n").alias("n")).write.option("compression", "zstd").parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     runs, words = counts.where(F.col("key") < WORD_BIT), counts.where(F.col("key") >= WORD_BIT)
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
@@ -234,12 +247,12 @@ def score_texts(docs: DataFrame, learned: Column, key: str = "doc_id", text: str
 
     size = tokens + SMOOTHING * (distinct + 1)
     values = runs.groupBy(F.shiftright("key", 8).bitwiseAND(0xFFFF).alias("branch")).applyInArrow(
-        _probabilities(pairs), "key long, value double").union(words.where("n > 0").select(
-            "key", F.log10((F.col("n") + SMOOTHING) / size)))
+        _probabilities(pairs), "key long, value float").union(
+        words.where("n > 0").select("key", F.col("n").cast("float")))
     answers = wanted.select(F.col("chunk").alias("asked_by"), F.col("x.key").alias("key")).join(values, "key")
-    scored = chunks.where("keys is null").select("chunk", "key", "text").groupBy("chunk").cogroup(
+    scored = chunks.where("asked is null").select("chunk", "keys", "sizes", "data").groupBy("chunk").cogroup(
         answers.groupBy("asked_by")).applyInArrow(
-        _score(float(np.log10(SMOOTHING / size))),
+        _score(size),
         f"key {kind}, n_tokens long, n_known long, base_score double, score double")
     return scored.select(F.col("key").alias(key), "n_tokens", "n_known",
                          F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm.filter_audit import audit_filters
-from quarry.llm.language_model import ORDER, byte_runs, predict, score_texts
+from quarry.llm.language_model import ORDER, byte_runs, predict, score_texts, text_bytes
 from quarry.llm.periodic_runs import find_periodic_runs, periodic_runs, run_digests
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -156,7 +156,7 @@ def test_scores_equal_the_plain_model(spark):
         data = b"\xff" * ORDER + text.encode() + b"\xff"
         expected = sum(math.log10(plain_prediction(seen, data[at - ORDER:at], data[at]))
                        for at in range(ORDER, len(data)))
-        assert row.score == pytest.approx(expected), text
+        assert row.score == pytest.approx(expected, rel=1e-5), text
         own = [*text.split(), None]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(t in tokens for t in own), n)
         assert row.base_score == pytest.approx(
@@ -165,7 +165,7 @@ def test_scores_equal_the_plain_model(spark):
 
 def test_probabilities_of_a_context_sum_to_one():
     texts = pa.array(["abracadabra", "abrupt cadence", "a cab"])
-    runs, _ = byte_runs(texts)
+    runs, _ = byte_runs(*text_bytes(texts))
     pairs = np.bincount(runs & 0xFFFF, minlength=1 << 16)
     for context in (b"adabr", b"xyabr", b"zzzzr"):
         start = int.from_bytes(context) << 8
