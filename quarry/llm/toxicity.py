@@ -1,12 +1,14 @@
 """Toxicity by a weighted pattern grammar over clauses.
 
-Words are read as one of five signs: insult, threat, target, negation, report. Small transducers run
-over a clause in turn. One marks what a negation covers, one what follows a reporting verb or stands
-in quotes, one what is aimed at somebody. What comes out is matched insults and threats with their
-marks, not isolated words. A document's score weighs its matched clauses by these marks.
+Words are read as one of five signs: insult, threat, target, negation, report. Three small transducers
+run over a clause, composed into one. The first marks what a negation covers, the second what is told
+after a reporting verb or stands in quotes, the third waits for the clause's end and says what kind of
+clause it was: a threat to somebody, an insult to somebody, several insults, a bare insult, or one that
+was only denied or reported. A text's score weighs its clauses by kind. One bare insult word in a text
+is a mention and counts for nothing.
 
 Insults and all weights are learned from labelled documents: insults are word beginnings that toxic
-documents have and others hardly ever do, weighted by log odds; the marks' weights are a logistic
+documents have and others hardly ever do, weighted by log odds; the weights of the kinds are a logistic
 regression on labelled documents that the insults were not taken from.
 """
 
@@ -14,6 +16,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +37,9 @@ TARGETS = ("you your yourself he him his she her they them their du dich dein ih
 NEGATIONS = "not no never none without nicht kein keine nie ne pas jamais sans nunca sin ni".split()
 REPORTS = ("said says say wrote writes called calls quoted claimed sagte sagt schrieb nannte dit "
            "disait écrit appelé dijo dice escribió llamó").split()
-INSULT, THREAT, TARGET, NEGATION, REPORT = 1, 2, 3, 4, 5
+PLAIN, INSULT, THREAT, TARGET, NEGATION, REPORT, QUOTE, END = range(8)
+#: Marks that transducers add to a sign.
+DENIED, TOLD = 8, 16
 #: Words that a negation covers.
 REACH = 3
 
@@ -44,7 +50,8 @@ MARK = "\x01"
 #: at least, and has these log odds.
 LEAST_SHARE, LEAST_TEXTS, LEAST_ODDS = 0.01, 3, 4.0
 
-FEATURES = ("insult", "aimed", "negated", "reported", "threat", "strongest")
+#: Kinds of clauses; a clause without a match has none.
+FEATURES = ("excused", "bare", "piled", "aimed", "threat")
 
 _CODES = np.arange(256)
 _FOLD = np.where((_CODES >= 65) & (_CODES <= 90), _CODES + 32, _CODES).astype(np.uint8)
@@ -107,9 +114,64 @@ def learn_insults(sample: DataFrame) -> dict[str, float]:
         F.col("odds") >= min(LEAST_ODDS, math.log(clean + 2) - 1)).collect())
 
 
+class Transducer(NamedTuple):
+    """Reads symbols from state 0 on; moves[state][symbol] is the next state and the symbol written."""
+
+    moves: list[dict[int, tuple[int, int]]]
+
+    def then(self, other: Transducer) -> Transducer:
+        """One transducer that writes what ``other`` writes when it reads what this one writes."""
+        pairs, moves = {(0, 0): 0}, []
+        for mine, its in (queue := [(0, 0)]):
+            step = {}
+            for symbol, (after, written) in self.moves[mine].items():
+                its_after, out = other.moves[its][written]
+                if (after, its_after) not in pairs:
+                    pairs[after, its_after] = len(pairs)
+                    queue.append((after, its_after))
+                step[symbol] = pairs[after, its_after], out
+            moves.append(step)
+        return Transducer(moves)
+
+
+def denials() -> Transducer:
+    """Marks the insults and threats among the REACH words behind a negation."""
+    return Transducer([{sign: (
+        REACH if sign == NEGATION else 0 if sign == END else max(0, left - 1),
+        sign | DENIED if left and sign in (INSULT, THREAT) else sign) for sign in range(8)}
+        for left in range(REACH + 1)])
+
+
+def reports() -> Transducer:
+    """Marks the insults and threats behind a reporting verb or an opening quote."""
+    return Transducer([{sign | mark: (
+        int(sign != END and (told or sign in (REPORT, QUOTE))),
+        sign | mark | (TOLD if told and sign in (INSULT, THREAT) else 0))
+        for sign in range(8) for mark in (0, DENIED)} for told in (False, True)])
+
+
+def kinds() -> Transducer:
+    """Writes the kind of a clause at its end (its place in FEATURES, from 1 on), and 0 before."""
+    # States: whether a target, a threat or an excused match was seen, and up to two insults.
+    states = list(product((0, 1), (0, 1), (0, 1), (0, 1, 2)))
+    moves = []
+    for target, threat, excused, insults in states:
+        kind = (5 if threat and target else 4 if insults and target else 3 if insults > 1 else
+                2 if insults else 1 if excused else 0)
+        step = {}
+        for sign, mark in product(range(8), (0, DENIED, TOLD, DENIED | TOLD)):
+            after = (target or int(sign == TARGET), threat or int(sign == THREAT and not mark),
+                     excused or int(mark > 0), min(2, insults + int(sign == INSULT and not mark)))
+            step[sign | mark] = (0, kind) if sign == END else (states.index(after), 0)
+        moves.append(step)
+    return Transducer(moves)
+
+
 class Grammar:
     """Reads words as signs and runs the transducers over clauses."""
 
+    clauses = denials().then(reports()).then(kinds())
+
     def __init__(self, insults: dict[str, float]):
         self.insults = pa.array(list(insults), pa.string())
         self.odds = np.append(np.array(list(insults.values()), float), 0.0)
@@ -127,26 +189,21 @@ class Grammar:
         signs[odds > 0] = INSULT
         return signs, odds
 
-    @staticmethod
-    def clause(signs: list[int], odds: list[float], quoted: list[bool]) -> list[float]:
-        """FEATURES of one clause."""
-        covered, told, aimed = 0, False, TARGET in signs
-        out = [0.0] * len(FEATURES)
-        for sign, weight, quote in zip(signs, odds, quoted, strict=True):
-            told |= sign == REPORT or quote
-            if sign == INSULT:
-                out[0] += weight
-                out[1] += weight * aimed
-                out[2] += weight * (covered > 0)
-                out[3] += weight * told
-                out[5] = max(out[5], weight)
-            elif sign == THREAT and aimed and not covered:
-                out[4] += 1.0
-            covered = REACH if sign == NEGATION else max(0, covered - 1)
-        return out
+    def kind(self, signs: list[int], quoted: list[bool]) -> int:
+        """The kind of one clause, from 1 on, or 0 if nothing matches."""
+        state, moves = 0, self.clauses.moves
+        for sign, quote in zip(signs, quoted, strict=True):
+            if quote:
+                state, _ = moves[state][QUOTE]
+            state, _ = moves[state][sign]
+        return moves[state][END][1]
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """FEATURES of each text: sums over its clauses, damped, and the strongest insult."""
+        """For each text and kind of clause, the damped sum of the clauses' weights.
+
+        A clause weighs as much as its strongest insult, or 1 without any. The strongest bare insult of
+        a text is left out.
+        """
         words = split_words(texts)
         signs, odds = self.signs(words.vocabulary)
         ends = pc.match_substring_regex(words.vocabulary, r"[.!?;:]\W*$").to_numpy(zero_copy_only=False)
@@ -156,12 +213,16 @@ class Grammar:
         bounds = np.union1d(np.flatnonzero(ends[codes]) + 1, words.offsets)
         clauses = np.unique(np.searchsorted(bounds, hits, side="right"))
         rows = np.searchsorted(words.offsets, bounds[clauses - 1], side="right") - 1
+        bare = np.zeros(len(texts))
         for row, clause in zip(rows.tolist(), clauses.tolist(), strict=True):
             at = codes[bounds[clause - 1]:bounds[clause]]
-            found = self.clause(signs[at].tolist(), odds[at].tolist(), quotes[at].tolist())
-            strongest = max(out[row, -1], found[-1])
-            out[row] += found
-            out[row, -1] = strongest
+            kind = self.kind(signs[at].tolist(), quotes[at].tolist())
+            if kind:
+                weight = odds[at].max() or 1.0
+                out[row, kind - 1] += weight
+                if FEATURES[kind - 1] == "bare":
+                    bare[row] = max(bare[row], weight)
+        out[:, FEATURES.index("bare")] -= bare
         return np.log1p(out)
 
 
@@ -235,13 +296,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, limit: float = 0.7, key:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.7, key: str = "doc_id",
                text: str = "text", sample: int = SAMPLE) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that score under ``limit``."""
+    """The rows of ``docs``, with all their columns, that score under ``limit``.
+
+    Null and blank texts stay. Repeated rows stay or go together.
+    """
     ensure_checkpoint_dir(docs.sparkSession)
     grammar, weights = learn(docs, labels, key, text, sample)
-    place = docs.columns.index(text)
 
-    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, place):
-            yield part.filter(pa.array(_scores(grammar, weights, part.column(place)) < limit))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = slices([pa.RecordBatch.from_arrays([texts], ["text"])])
+        return pa.array(np.concatenate([np.empty(0), *(
+            _scores(grammar, weights, part.column("text")) for part in parts)]))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(docs[text].isNull() | (score(docs[text]) < limit))
