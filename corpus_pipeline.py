@@ -19,18 +19,26 @@ from quarry.llm.toxicity import drop_toxic
 from quarry.session import ensure_checkpoint_dir
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a thousand at a time: Spark's usual ten thousand fill an executor's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score as toxic go."""
+    bound_batches(spark)
     return drop_toxic(docs, table(spark, sf_dir, "labels"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of copies and near copies stays."""
+    bound_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def reject_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold benchmark passages go."""
+    bound_batches(spark)
     return drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
@@ -42,6 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents are written as packed token ids; returns what the files hold."""
+    bound_batches(spark)
     path = f"{ensure_checkpoint_dir(spark)}/tokens-{uuid.uuid4().hex}"
     write_tokens(docs, path, tokenizer_file("word_bpe_49k.json"))
     return token_digests(read_tokens(spark, path))
