@@ -38,7 +38,7 @@ SKETCHES = 24
 #: Runs in a sketch. At a similarity of 0.8, 3 pairs in a million share none of 24 such sketches.
 MINIMA = 4
 #: Counters of runs, shared by runs whose hashes agree in their last bits.
-COUNTERS = 2**22
+COUNTERS = 2**20
 #: Tolerance for rounding where numbers of runs are compared.
 TINY = 1e-6
 

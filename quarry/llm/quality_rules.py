@@ -130,7 +130,7 @@ def judge_quality(docs: DataFrame, class_limit: tuple[float, float] = (0.2, 1.0)
                   least_class_words: int = 10, least_common_words: int = 20,
                   most_repeated: float = 0.2, key: str = "doc_id", text: str = "text",
                   lang: str = "lang") -> DataFrame:
-    """One row per document: key, counts, class_distance, word_distance, base_failed, kept.
+    """One row per document: key, counts, base_failed, kept, class_distance, word_distance.
 
     Counts are n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words. A text fails the
     base rules with fewer than ``least_words`` words, or a larger share of repeated words than
@@ -152,14 +152,15 @@ def judge_quality(docs: DataFrame, class_limit: tuple[float, float] = (0.2, 1.0)
     usual = measured.where(f"n_words >= {least_common_words}").groupBy("lang").agg(
         F.array(*(F.avg(F.col("classes")[i]) for i in range(len(CLASSES)))).alias("usual_classes"),
         F.array(*(F.avg(F.col("common")[i]) for i in range(N_COMMON + 1))).alias("usual_common"))
-    return measured.join(usual, "lang", "left").select(
+    # One small row per language.
+    return measured.join(F.broadcast(usual), "lang", "left").select(
         "key", *counts,
         js_distance(F.col("classes"), F.col("usual_classes")).alias("class_distance"),
         js_distance(F.col("common"), F.col("usual_common")).alias("word_distance"),
         # 100 * repeated > limit * words, in whole percents, keeps the comparison exact.
         ((F.col("n_words") < least_words) | (F.col("n_repeat_words") * 100
          > F.lit(round(most_repeated * 100)) * F.col("n_words"))).alias("base_failed"),
-    ).withColumn("kept", ~F.col("base_failed") & ~F.coalesce(
+    ).select("key", *counts, "base_failed", (~F.col("base_failed") & ~F.coalesce(
         ((F.col("n_words") >= least_class_words) & (F.col("class_distance") > limit(*class_limit)))
         | ((F.col("n_words") >= least_common_words) & (F.col("word_distance") > limit(*common_limit))),
-        F.lit(False))).withColumnRenamed("key", key)
+        F.lit(False))).alias("kept"), "class_distance", "word_distance").withColumnRenamed("key", key)

@@ -30,7 +30,7 @@ from quarry.llm.words import LOWER_BYTES, Words, map_bytes, slices, split_words
 COUNTS = np.array([0, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 BLOCK = 8192
 #: Distinct words whose ids a task remembers before it forgets those that it needed only once.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: Words that are encoded as one text.
 TOGETHER = 500
 
@@ -213,7 +213,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, first, part_id = word_ids(definition, remembered), 0, TaskContext.get().partitionId()
-        for part in slices(batches):
+        for part in slices(batches, most=2 << 20):
             # White space in ASCII never joins the words around it into one token.
             ids, counts = encoder.encode(split_words(part.column("text")), end_id)
             words, blocks, escaped = pack(ids)

@@ -112,13 +112,17 @@ def test_held_out_toxic_texts_are_found_and_clean_ones_left(spark):
     for i in range(1500):
         words = [f"{pick.choice('aeiou')}{pick.choice('lmnr')}{pick.randrange(300)}" for _ in range(40)]
         if i % 5 == 0:
-            words[pick.randrange(40)] = "Grobnik" + pick.choice(["", "s", "ov", "ish,"])
+            at = pick.randrange(39)
+            words[at:at + 2] = ["you", "Grobnik" + pick.choice(["", "s", "ov", "ish,"])]
         texts.append(" ".join(words))
     docs = docs_of(spark, [*texts, None, ""])
     labels = docs.select("doc_id", (F.col("doc_id") % 5 == 0).cast("int").alias("toxic")).where("doc_id < 1500")
     for r in score_toxicity(docs, labels).collect():
         assert 0 <= r.score <= 1
         assert r.predicted == (r.doc_id % 5 == 0 and r.doc_id < 1500)
+    mentions = docs_of(spark, ["Grobnik", "he said that the word Grobnik is not used by anybody"])
+    unlabelled = docs.union(mentions.withColumn("doc_id", F.col("doc_id") + 5000))
+    assert [r.predicted for r in score_toxicity(unlabelled, labels).where("doc_id >= 5000").collect()] == [0, 0]
     left = drop_toxic(docs, labels)
     assert left.columns == docs.columns and left.count() == 1202
 
