@@ -20,7 +20,7 @@ _INF = float("inf")
 
 
 def without_trailing_empty_fields(line: Column) -> Column:
-    return F.regexp_replace(line, r",+$", "")
+    return F.rtrim(line, F.lit(","))
 
 
 def is_number_list(text: Column) -> Column:

@@ -163,6 +163,31 @@ def prepare_points(lines: DataFrame, weights: tuple[float, ...] = (0.8, 0.1, 0.1
     return PreparedPoints(points, rejected, d, offset, every)
 
 
+def prepare_text_points(lines: DataFrame, weights: tuple[float, ...] = (0.8, 0.1, 0.1),
+                        seed: int = 42) -> tuple[DataFrame, int, float]:
+    """Every line (place, file, line) as a point or a rejected line; then the width and the label offset.
+
+    The width is that of the first valid line. Labels are shifted by the smallest kept one. The split
+    depends on the seed and the numbers of the line alone, so equal songs are never parted.
+    """
+    parsed = parse_points(lines, key="place")
+    per_width = parsed.where("valid").groupBy("n_features").agg(
+        F.min("place").alias("first"), F.min("label").alias("low"))
+    pick = per_width.agg(F.min_by(F.struct("n_features", "low"), "first").alias("w")).first()
+    if pick["w"] is None:
+        raise ValueError("no valid point in the input")
+    d, offset = int(pick["w"]["n_features"]), float(pick["w"]["low"])
+    keep = F.coalesce(F.col("valid") & (F.col("n_features") == d), F.lit(False))
+    # Adding zero turns -0.0 into 0.0, so that equal numbers are written alike.
+    song = F.transform(F.concat(F.array("label"), "features"), lambda x: x + F.lit(0.0)).cast("string")
+    split = assign_split(parsed.withColumn("song", song), weights, seed, key="song")
+    return split.select(
+        F.when(keep, F.col("label") - F.lit(offset)).alias("label"),
+        F.when(keep, F.col("features")).alias("features"), F.when(keep, F.col("split")).alias("split"),
+        F.when(~keep, F.col("place.file_path")).alias("file"), F.when(~keep, F.col("line")).alias("line"),
+        F.when(~F.col("valid"), "unparsable").when(~keep, "width").alias("reason")), d, offset
+
+
 def feature_stats(points: DataFrame) -> DataFrame:
     """Per feature position: count, mean, sample standard deviation, min and max."""
     exploded = points.select(F.posexplode("features").alias("idx", "x"))

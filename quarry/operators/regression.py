@@ -63,6 +63,41 @@ def gradient_sum(points: DataFrame, weights: list[float]) -> DataFrame:
     return sums.select(F.posexplode("g").alias("idx", "g"))
 
 
+@dataclass
+class LinearModel:
+    """Weights for terms made from a point's features, an intercept, and the offset of the labels.
+
+    ``terms`` is 'none', 'plain', 'products' (all ordered pairs) or 'degree_two'.
+    """
+    name: str
+    terms: str
+    weights: list[float]
+    intercept: float
+    offset: float
+
+    def predict(self, points: DataFrame) -> DataFrame:
+        """Adds ``prediction`` (of the shifted label) and ``year_pred``."""
+        x = F.col("features")
+        terms = {"none": F.array(F.lit(0.0)), "plain": x, "products": pairwise_products(x),
+                 "degree_two": poly2(x)}[self.terms]
+        weighted = F.zip_with(terms, F.array(*map(F.lit, self.weights or [0.0])), lambda a, w: a * w)
+        prediction = F.aggregate(weighted, F.lit(0.0), lambda s, v: s + v) + F.lit(self.intercept)
+        return points.withColumn("prediction", prediction).withColumn(
+            "year_pred", F.col("prediction") + F.lit(self.offset))
+
+
+def save_linear_model(spark: SparkSession, model: LinearModel, path: str) -> None:
+    """Write the model as a table of one row; ``path`` must be new."""
+    spark.createDataFrame(
+        [tuple(vars(model).values())],
+        "name string, terms string, weights array<double>, intercept double, offset double").write.parquet(path)
+
+
+def load_linear_model(spark: SparkSession, path: str) -> LinearModel:
+    """A model as ``save_linear_model`` wrote it."""
+    return LinearModel(**spark.read.parquet(path).first().asDict())
+
+
 # ---------------------------------------------------------------- baseline
 
 def fit_baseline(train: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from quarry.operators import regression as R
 from quarry.operators.ranking import top_k
 from quarry.session import last_output, new_run
 from quarry.sources.tables import read_track_lines
+from quarry.sources.text import read_ordered_lines
 from quarry.sources.writes import write_table
 
 POINT_COLUMNS = ("line_no", "label", "features", "split")
@@ -130,7 +131,9 @@ def write_prepared(prep: P.PreparedPoints, out_dir: str) -> DataFrame:
 
 
 def read_rejected(spark: SparkSession, out_dir: str) -> DataFrame:
-    written = spark.read.schema(table.schema).parquet(f"{out_dir}/lines")
+    """The rejected lines that ``write_prepared`` put aside, with the reason of each."""
+    written = spark.read.schema("line_no bigint, line string, reason string, outcome string").parquet(
+        f"{out_dir}/lines")
     return written.where(F.col("outcome") == "rejected").select("line_no", "line", "reason")
 
 
@@ -139,6 +142,22 @@ def points_prepare(spark: SparkSession, root: str) -> DataFrame:
     return write_prepared(prepared(spark, root), new_run(spark, "points_prepare", root))
 
 
+def prepare_text_songs(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Training data from a folder of plain text song files: label, features, split.
+
+    Copies of a song, however its numbers are written, are all in one split. ``<out_dir>/lines`` gets the
+    kept points (``outcome=kept``) and the rejected lines with their file and reason
+    (``outcome=rejected``); ``<out_dir>/offset`` gets the label offset and the width.
+    """
+    every, d, offset = P.prepare_text_points(read_ordered_lines(spark, folder))
+    write_table(every.withColumn("outcome", F.when(F.col("reason").isNull(), "kept").otherwise("rejected")),
+                f"{out_dir}/lines", partition_by=["outcome"])
+    write_table(spark.createDataFrame([(offset, d)], "offset double, d int"), f"{out_dir}/offset")
+    written = spark.read.schema("label double, features array<double>, split string, outcome string").parquet(
+        f"{out_dir}/lines")
+    return written.where(F.col("outcome") == "kept").select("label", "features", "split")
+
+
 def points_rejected_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rejected song lines per reason ('unparsable' or 'width'), with the first line number."""
     rejected = prepared(spark, root).rejected
@@ -373,6 +392,48 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     return compare_models(stored(spark, root, "model_comparison"))
 
 
+def release_model(prep: P.PreparedPoints, path: str) -> DataFrame:
+    """Choose, refit, test and save a year model; one row: model, val_rmse, n_fit, test_rmse.
+
+    The model with the smallest validation error is fitted anew on the training and validation rows, and
+    tested once. It is saved at ``path`` with the label offset, for ``R.load_linear_model``.
+    """
+    spark = prep.points.sparkSession
+    errors = {name: R.rmse(scored).first()["rmse"] for name, scored in predictions(prep, ("val",)).items()}
+    usable = {name: error for name, error in errors.items() if error is not None}
+    if not usable:
+        raise ValueError("no validation rows to choose a model by")
+    chosen = min(usable, key=usable.get)
+    fit_rows = prep.points.withColumn("split", F.when(F.col("split") == "test", "test").otherwise("train"))
+    refit = P.PreparedPoints(fit_rows, prep.rejected, prep.d, prep.offset)
+    R.save_linear_model(spark, fit_linear_model(chosen, refit), path)
+    tested = R.load_linear_model(spark, path).predict(fit_rows.where(F.col("split") == "test"))
+    return spark.createDataFrame(
+        [(chosen, usable[chosen], train_rows(refit).count(), R.rmse(tested).first()["rmse"])],
+        "model string, val_rmse double, n_fit bigint, test_rmse double")
+
+
+def fit_linear_model(name: str, prep: P.PreparedPoints) -> R.LinearModel:
+    """One of MODELS, fitted on the 'train' rows, as weights that can be saved."""
+    train, offset = train_rows(prep), float(prep.offset or 0.0)
+    if name == "baseline":
+        return R.LinearModel(name, "none", [], float(R.fit_baseline(train).first()["mean_label"]), offset)
+    if name == "gd":
+        return R.LinearModel(name, "plain", descent_weights(prep), 0.0, offset)
+    fitted, terms = {
+        "ridge": lambda: (R.fit_ridge(train), "plain"),
+        "interaction": lambda: (R.fit_interactions(prep.points)[0], "products"),
+        "poly_elastic_net": lambda: (R.fit_poly_elastic_net(prep.points)[0], "degree_two"),
+    }[name]()
+    return R.LinearModel(name, terms, fitted.coefficients.toArray().tolist(), float(fitted.intercept), offset)
+
+
+def song_model_release(spark: SparkSession, root: str) -> DataFrame:
+    """The best year model by validation error, refitted on all but the test rows, tested and saved."""
+    prep = stored(spark, root, "song_model_release")
+    return release_model(prep, f"{new_run(spark, 'song_model_release', root)}/model")
+
+
 def song_error_by_decade(spark: SparkSession, root: str) -> DataFrame:
     """Each model's test error and mean prediction per release decade, to see where it fails."""
     prep = stored(spark, root, "song_error_by_decade")

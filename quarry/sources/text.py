@@ -28,6 +28,16 @@ def read_text_files(spark: SparkSession, folder: str, file_col: str = "log_file"
     return lines.select(file_col, F.col("value").alias("line"))
 
 
+def read_ordered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of all files under ``folder``, with their file and a ``place`` that sorts by file name and line."""
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+    # Within a part of a file, which one task reads from start to end, ids ascend.
+    place = F.struct(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"),
+                     F.monotonically_increasing_id().alias("id"))
+    return lines.select(F.col("_metadata.file_path").alias("file"), place.alias("place"),
+                        F.col("value").alias("line"))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of any text file or folder, with the full path of the file each came from."""
     lines = spark.read.option("lineSep", "\n").text(path)
