@@ -32,11 +32,12 @@ GENERATORS = (
 )
 KINDS = tuple(kind for kind, *_ in GENERATORS)
 BASE = KINDS[:4]
+ROW = len(KINDS)
 
 _UP_TO_255 = "0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 #: Characters of context on either side.
 CONTEXT = 16
-FEATURES = ("length", "digits", "letters", "capitals", "marks", "at", "dots", "plus", "groups",
+FEATURES = ("length", "digits", "letters", "capitals", "marks", "dots", "groups",
             "ends_open", "digits_before", "digits_after", "colon_before", "quoted")
 
 
@@ -53,12 +54,18 @@ def _pieces(text: Column, kind: int) -> Column:
 
 
 def propose(texts: DataFrame) -> DataFrame:
-    """All proposals for the rows (row, text): row, kind, start, end, found, before, after."""
-    every = F.flatten(F.array_compact(F.array(*(_pieces(F.col("text"), k) for k in range(len(KINDS))))))
+    """All proposals for the rows (row, key, text): row, key, kind, start, end, found, before, after.
+
+    Every row also gets one of kind ROW without any text, so that none is lost.
+    """
+    row = F.array(F.struct(
+        F.lit(ROW).alias("kind"), F.lit(0).alias("i"), F.lit(0).alias("gap"), F.lit("").alias("before"),
+        F.lit("").alias("start"), F.lit("").alias("found")))
+    every = F.flatten(F.array_compact(F.array(row, *(_pieces(F.col("text"), k) for k in range(len(KINDS))))))
     along = Window.partitionBy("row", "kind").orderBy("i")
     end = F.sum(F.col("gap") + F.coalesce(F.length("found"), F.lit(0))).over(along)
-    return texts.select("row", F.explode(every).alias("p")).select("row", "p.*").select(
-        "row", "kind", "found", "before", F.lead("start").over(along).alias("after"),
+    return texts.select("row", "key", F.explode(every).alias("p")).select("row", "key", "p.*").select(
+        "row", "key", "kind", "found", "before", F.lead("start").over(along).alias("after"),
         (end - F.length("found")).alias("start"), end.alias("end")).where("found is not null")
 
 
@@ -76,7 +83,7 @@ def _features() -> dict[str, Column]:
     found, before, after = F.col("found"), F.col("before"), F.coalesce("after", F.lit(""))
     share = {name: F.regexp_count(found, F.lit(pattern)) for name, pattern in (
         ("digits", "[0-9]"), ("letters", "[a-z]"), ("capitals", "[A-Z]"), ("marks", r"[^A-Za-z0-9\s]"),
-        ("at", "@"), ("dots", r"\."), ("plus", r"\+"), ("groups", "[0-9]+"))}
+        ("dots", r"\."), ("groups", "[0-9]+"))}
     made = {"length": F.length(found), **share, "ends_open": found.rlike("[^A-Za-z0-9]$"),
             "digits_before": F.regexp_count(before, F.lit("[0-9]")),
             "digits_after": F.regexp_count(after, F.lit("[0-9]")),
@@ -84,24 +91,26 @@ def _features() -> dict[str, Column]:
     return {name: column.cast("double") for name, column in made.items()}
 
 
-def add_alike(spans: DataFrame, sample: int = 20_000, recall: float = 0.9) -> DataFrame:
+def add_alike(spans: DataFrame, sample: int = 20_000, mistakes: float = 0.001) -> DataFrame:
     """The proposals (known is false) that boosted trees score like known spans.
 
-    The trees learn from at most ``sample`` spans, chosen by hash. The threshold is the score that
-    a share of ``recall`` of the known spans kept back from training reaches, and 0.5 at least.
+    Proposals that look like a phone number without its country are neither good nor bad examples. The
+    trees learn from at most ``sample`` spans, chosen by hash. Of the other proposals kept back from
+    training, at most a share of ``mistakes`` scores above the threshold, which is 0.5 at least.
     """
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
         spans.withColumns(_features())).withColumn("label", F.col("known").cast("double"))
     turn = F.xxhash64("found", "before")
-    learned = rows.where(turn % 4 != 0).orderBy(turn, "row", "start", "kind").limit(sample) \
+    unclear = ~F.col("known") & F.col("found").rlike(GENERATORS[KINDS.index("dialled")][1])
+    learned = rows.where(~unclear & (turn % 4 != 0)).orderBy(turn, "row", "start", "kind").limit(sample) \
         .select("features", "label").checkpoint()
     if learned.select("label").distinct().count() < 2:
         return spans.limit(0)
     trees = GBTClassifier(maxIter=10, maxDepth=3, seed=7).fit(learned)
     scored = trees.transform(rows).withColumn("score", vector_to_array("probability")[1])
-    kept_back = scored.where((turn % 4 == 0) & F.col("known")).agg(
-        F.percentile_approx("score", 1 - recall)).first()[0]
-    return scored.where(~F.col("known") & (F.col("score") >= max(0.5, kept_back or 0.5))) \
+    kept_back = scored.where((turn % 4 == 0) & ~unclear & ~F.col("known")).agg(
+        F.percentile_approx("score", 1 - mistakes, 100_000)).first()[0]
+    return scored.where(~F.col("known") & (F.col("score") > max(0.5, kept_back or 0.0))) \
         .select(spans.columns)
 
 
@@ -126,18 +135,37 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
         "*", base.alias("known"),
         (F.coalesce(ends > F.col("start"), F.lit(False))
          | F.coalesce(starts < F.col("end"), F.lit(False))).alias("taken"),
-    ).where("known or not taken").drop("taken").checkpoint()
-    spans = spans.where("known").union(add_alike(spans))
+    ).where(F.col("known") | ~F.col("taken") | (F.col("kind") == ROW)).drop("taken").checkpoint()
+    found = spans.where(F.col("kind") != ROW)
+    spans = spans.where(F.col("known") | (F.col("kind") == ROW)).union(add_alike(found))
 
-    one = F.struct("start", "kind", "end", F.concat_ws(
-        ":", F.element_at(F.array(*map(F.lit, KINDS)), F.col("kind") + 1), "start", "end").alias("span"))
-    found = spans.groupBy("row").agg(
+    one = F.when(F.col("kind") != ROW, F.struct("start", "kind", "end", F.concat_ws(
+        ":", F.element_at(F.array(*map(F.lit, (*KINDS, ""))), F.col("kind") + 1), "start", "end").alias("span")))
+    found = spans.groupBy("row", "key").agg(
         *(F.count_if(F.col("kind") == k).alias(f"n_{kind}") for k, kind in enumerate(BASE)),
         F.sort_array(F.collect_list(one)).alias("all"))
-    joined = texts.select("key", "row").join(found, "row", "left")
     of_base = F.filter("all", lambda x: x["kind"] < len(BASE))
-    return joined.select(
+    return found.select(
         F.col("key").alias(key),
         *(F.coalesce(f"n_{kind}", F.lit(0)).alias(f"n_{kind}") for kind in BASE),
         F.sha2(F.coalesce(F.array_join(of_base["span"], ","), F.lit("")), 256).alias("base_sha256"),
         F.coalesce(F.array_join(F.col("all")["span"], ","), F.lit("")).alias("spans"))
+
+
+def redact(text: Column, spans: Column) -> Column:
+    """The text with every span (kind:start:end, by start, joined by commas) replaced by its kind in brackets.
+
+    Where spans overlap, the first one's end counts on. Null texts stay null, null spans change nothing.
+    """
+    each = F.filter(F.split(spans, ","), lambda s: s != "")
+    done = F.aggregate(each, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), lambda a, s: _redact_one(text, a, s))
+    return F.when(F.coalesce(spans, F.lit("")) == "", text).otherwise(
+        F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+
+
+def _redact_one(text: Column, done: Column, span: Column) -> Column:
+    part = F.split(span, ":")
+    start, end = part[1].cast("int"), part[2].cast("int")
+    name = F.concat(F.substring(text, done["at"] + 1, start - done["at"]), F.lit("["), part[0], F.lit("]"))
+    return F.struct(F.greatest(done["at"], end).alias("at"), F.concat(
+        done["out"], F.when(start >= done["at"], name).otherwise("")).alias("out"))

@@ -15,7 +15,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 _FACTOR = 0x9E3779B97F4A7C15  # odd, so that multiplying by it can be undone modulo 2**64
 
 _BYTES = np.arange(256, dtype=np.uint8)
@@ -54,6 +54,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str | int = "text",
             stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    # The process stays for later tasks, but shouldn't keep this one's memory.
+    pa.default_memory_pool().release_unused()
 
 
 def map_bytes(texts: pa.Array, table: np.ndarray) -> pa.Array:

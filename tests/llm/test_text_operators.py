@@ -6,12 +6,13 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm import queries
 from quarry.llm.decontamination import find_benchmark
 from quarry.llm.passages import remove_repeats
-from quarry.llm.personal_data import BASE, find_personal_data
+from quarry.llm.personal_data import BASE, find_personal_data, redact
 from quarry.llm.quality_rules import judge_quality
 from quarry.llm.token_counts import count_tokens
 from quarry.llm.token_files import pack, read_tokens, unpack, write_tokens
@@ -165,3 +166,26 @@ def test_whole_tables_match_the_plain_versions(spark):
 
 def test_tokenizers_are_found_by_the_environment():
     assert os.path.isfile(queries.tokenizer_file("byte_bpe_50k.json"))
+
+
+def test_personal_data_of_a_shuffled_table_stays_with_its_documents(spark):
+    # Made-up addresses and numbers. Partitions of a shuffled table may merge differently in each job.
+    n = 20_000
+    docs = spark.range(n).select(F.col("id").alias("doc_id"), F.concat(
+        F.lit("some words "), F.when(F.col("id") % 3 == 0, F.concat(F.lit("a"), "id", F.lit("@example.org"))).otherwise(
+            F.when(F.col("id") % 3 == 1, F.concat(F.lit("+1 202-555-"), F.lpad("id", 5, "0"))).otherwise("")),
+        F.lit(" or "), F.when(F.col("id") % 50 == 0, F.concat(
+            F.lit("202-555-"), F.lpad(F.col("id") % 9000, 4, "0"))).otherwise("more in 2019 b12")).alias("text")) \
+        .repartition("doc_id")
+    found = find_personal_data(docs).collect()
+    assert len(found) == n
+    assert all((r.n_email, r.n_phone) == (int(r.doc_id % 3 == 0), int(r.doc_id % 3 == 1)) for r in found)
+    national = [r for r in found if r.doc_id % 50 == 0]
+    assert sum("dialled" in r.spans or "token" in r.spans for r in national) >= 0.9 * len(national)
+
+
+def test_spans_are_redacted(spark):
+    rows = [("héy a@b.org, +1 202 555 0101!", "email:4:11,phone:13:28"), ("abcdef", "x:1:4,y:2:3,z:4:5"),
+            ("plain", ""), (None, "x:0:1"), ("plain", None)]
+    got = spark.createDataFrame(rows, "text string, spans string").select(redact(F.col("text"), F.col("spans"))).collect()
+    assert [r[0] for r in got] == ["héy [email], [phone]!", "a[x][z]f", "plain", None, "plain"]
