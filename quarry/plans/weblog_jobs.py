@@ -13,10 +13,11 @@ from pyspark.sql import types as T
 
 from quarry.operators import weblog as W
 from quarry.operators.ranking import top_k
+from quarry.operators.redirects import redirect_map
 from quarry.operators.sequences import second_to_last
 from quarry.operators.sketches import heavy_hitters
-from quarry.session import ensure_checkpoint_dir, new_run
-from quarry.sources.merge import merge_into, read_merged
+from quarry.session import ensure_checkpoint_dir, job_dir, last_output, new_run
+from quarry.sources.merge import merge_into, next_sequence, read_merged
 from quarry.sources.tables import read_access_log, read_track_lines
 from quarry.sources.writes import write_table
 
@@ -164,6 +165,11 @@ def log_status_counts_sorted(spark: SparkSession, root: str) -> DataFrame:
     return W.status_counts_sorted(parsed_log(spark, root))
 
 
+def log_404_redirects(spark: SparkSession, root: str) -> DataFrame:
+    """For each path answered with 404 and never served, the existing path it was probably meant to be."""
+    return redirect_map(parsed_log(spark, root, ()))
+
+
 def log_status_share(spark: SparkSession, root: str) -> DataFrame:
     """Requests per status and their share of all requests."""
     return W.status_share(parsed_log(spark, root))
@@ -407,37 +413,62 @@ def build_daily_reports(parsed: DataFrame) -> DataFrame:
     totals = counts.groupBy("day").agg(
         F.min("min_bytes").alias("min"), F.max("max_bytes").alias("max"),
         (F.sum(F.when(is_status, F.col("sum_bytes"))) / F.sum(F.when(is_status, F.col("n")))).alias("avg"),
-        F.count_if(F.col("kind") == "host").alias("hosts"),
+        F.count_if(F.col("kind") == "host").alias("hosts"), F.sum(F.when(is_status, F.col("n"))).alias("lines"),
         F.sum(F.when(F.col("kind") == "path_404", F.col("n")).otherwise(0)).alias("n_404"))
     by_item = [F.col("item").asc_nulls_last()]
     by_count = [F.col("n").desc(), *by_item]
-    rows = totals.select("day", F.explode(F.array(
+    rows = totals.select("day", "lines", F.explode(F.array(
         *(entry("size", F.lit(x), F.col(x)) for x in ("min", "max", "avg")),
         entry("unique_hosts", none, F.col("hosts")), entry("count_404", none, F.col("n_404")))).alias("entry"))
     for part in (first("status", "status", [F.col("n").desc(), F.col("item").cast("int").asc()], 100),
                  first("top_host", "host", by_count, 10), first("error_path", "error_path", by_count, 10),
                  first("path_404", "path_404", by_item, 40), first("top_404_path", "path_404", by_count, 20)):
-        rows = rows.unionByName(part)
-    return rows.groupBy("day").agg(F.collect_list("entry").alias("entries"))
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    return rows.groupBy("day").agg(F.max("lines").alias("lines"), F.collect_list("entry").alias("entries"))
 
 
 def update_daily_reports(parsed: DataFrame, path: str, added: DataFrame | None = None) -> DataFrame:
     """Bring the daily reports at ``path`` up to date with a parsed log; returns all of them.
 
-    ``added`` holds the rows that are new in ``parsed`` since the last update: only their days are
-    read and reported anew, all other reports stay. Without it every day is.
+    Only days with new rows are read and reported anew, all other reports stay. ``added`` holds the rows
+    that are new in ``parsed`` since the last update; without it, days with more rows than were reported count.
     """
+    spark = parsed.sparkSession
+    if added is None and next_sequence(spark, path):
+        reported = read_merged(spark, path, "day").select(F.col("day").alias("known"), "lines")
+        added = parsed.groupBy("day").agg(F.count("*").alias("n")).join(
+            F.broadcast(reported), F.col("day").eqNullSafe(F.col("known")), "left").where(
+            ~F.col("n").eqNullSafe(F.col("lines")))
     if added is not None:
         # As many values as the added rows have request days.
         days = [r.day for r in added.select("day").distinct().collect()]
+        if not days:
+            return _report_rows(spark, path)
         dated = F.col("day").isin([d for d in days if d is not None])
         parsed = parsed.where(dated | F.col("day").isNull() if None in days else dated)
-    merge_into(parsed.sparkSession, path, build_daily_reports(parsed), "day")
-    return read_merged(parsed.sparkSession, path, "day").select(
+    merge_into(spark, path, build_daily_reports(parsed), "day")
+    return _report_rows(spark, path)
+
+
+def _report_rows(spark: SparkSession, path: str) -> DataFrame:
+    return read_merged(spark, path, "day").select(
         "day", F.explode("entries").alias("entry")).select("day", "entry.*")
 
 
+def ingested(spark: SparkSession, root: str) -> DataFrame:
+    """The parsed log that ``log_ingest`` wrote last, or a new one if the log has grown since."""
+    written = last_output(spark, "log_ingest", root, "parsed")
+    if written and spark.read.parquet(written).count() == read_access_log(spark, root).count():
+        return read_parsed(spark, written)
+    return log_ingest(spark, root)
+
+
 def log_daily_report(spark: SparkSession, root: str | DataFrame) -> DataFrame:
-    """The full log report of every request day, from the written parsed log."""
-    parsed = root if isinstance(root, DataFrame) and "day" in root.columns else log_ingest(spark, root)
-    return update_daily_reports(parsed, f"{new_run(spark, 'log_daily_report', root)}/daily")
+    """The full log report of every request day, from the written parsed log.
+
+    The reports of a folder of tables are kept, and only days with new lines are reported again.
+    """
+    if isinstance(root, DataFrame):
+        parsed = root if "day" in root.columns else log_ingest(spark, root)
+        return update_daily_reports(parsed, f"{new_run(spark, 'log_daily_report', root)}/daily")
+    return update_daily_reports(ingested(spark, root), f"{job_dir(spark, 'log_daily_report', root)}/daily")

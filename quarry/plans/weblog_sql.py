@@ -32,6 +32,11 @@ _WITH = "WITH parsed AS (" + PARSED_ACCESS_LOG + ")\n"
 LOG_PARSE_LENIENT = _WITH + """
 SELECT line_id, host, time_text, uri, status, bytes, bad_fields FROM parsed"""
 
+LOG_TEXT_IMPORT = _WITH + """
+SELECT log_file, host, time_text, uri, status, bytes, bad_fields,
+       CAST(try_strptime(substr(time_text, 1, 11), '%d/%b/%Y') AS DATE) AS day
+FROM parsed"""
+
 LOG_PARSE_STRICT_DROP = _WITH + """
 SELECT line_id, host, time_text, uri, status, bytes FROM parsed WHERE len(bad_fields) = 0"""
 
