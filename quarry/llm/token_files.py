@@ -30,7 +30,7 @@ from quarry.llm.words import LOWER_BYTES, Words, map_bytes, slices, split_words
 COUNTS = np.array([0, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 BLOCK = 8192
 #: Distinct words whose ids a task remembers before it forgets those that it needed only once.
-REMEMBERED = 250_000
+REMEMBERED = 350_000
 #: Words that are encoded as one text.
 TOGETHER = 500
 
@@ -41,21 +41,22 @@ _ROW = ("part int, first long, n_ids long, keys array<{}>, counts array<long>, "
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words, first word of each block, and escaped values of non-negative 64-bit ids."""
     n, ids = len(ids), ids.astype(np.uint64)
-    bits = np.frexp(ids.astype(np.float64))[1]
-    firsts, at = np.arange(0, n, BLOCK), np.arange(n)
+    bits, at, firsts = np.frexp(ids.astype(np.float64))[1].astype(np.int8), np.arange(n), np.arange(0, n, BLOCK)
     ends = np.minimum(at - at % BLOCK + BLOCK, n)
-    # How many ids from each position on fit in one word: try longer runs until none fits.
-    # What doesn't fit with some others won't with more, so few positions are left soon.
-    selectors, width = np.where(bits > 60, 0, len(COUNTS) - 1), 1
-    open_, widest = at, bits
+    # How many ids from each position on fit in one word: try longer runs until none fits. A block is a
+    # row with room behind it, so that its last runs don't reach into the next one.
+    padded = np.append(bits, np.zeros(-n % BLOCK, np.int8)).reshape(-1, BLOCK)
+    ahead = np.pad(padded, ((0, 0), (0, 60)))
+    selectors, widest, width = np.where(padded > 60, 0, len(COUNTS) - 1), padded.copy(), 1
     for selector in range(len(COUNTS) - 2, 0, -1):
         while width < COUNTS[selector]:
-            place = open_ + width
-            widest = np.maximum(widest, np.where(place < ends[open_], bits[np.minimum(place, n - 1)], 0))
+            np.maximum(widest, ahead[:, width:width + BLOCK], out=widest)
             width += 1
-        fits = widest * width <= 60
-        open_, widest = open_[fits], widest[fits]
-        selectors[open_] = selector
+        fits = widest <= 60 // width
+        if not fits.any():
+            break
+        selectors[fits] = selector
+    selectors = selectors.ravel()[:n]
     # All blocks go from word to word at once.
     after = np.minimum(at + np.maximum(COUNTS[selectors], 1), ends)
     begins, now, stops = np.zeros(n, bool), firsts, np.minimum(firsts + BLOCK, n)
@@ -213,7 +214,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, first, part_id = word_ids(definition, remembered), 0, TaskContext.get().partitionId()
-        for part in slices(batches, most=2 << 20):
+        for part in slices(batches, most=4 << 20):
             # White space in ASCII never joins the words around it into one token.
             ids, counts = encoder.encode(split_words(part.column("text")), end_id)
             words, blocks, escaped = pack(ids)
