@@ -49,3 +49,27 @@ def rank_all(df: DataFrame, order: list[Column], rank_col: str = "rank") -> Data
     ranked = placed.join(F.broadcast(offsets), "_part")
     rank = (F.col("_before") + F.col("_within") + 1).cast("int")
     return ranked.withColumn(rank_col, rank).drop("_row_id", "_part", "_within", "_before")
+
+
+def nth_smallest(df: DataFrame, column: str, n: int):
+    """The exact ``n``-th smallest value of a column, counted from 1; None if there are fewer rows."""
+    row = rank_all(df.select(column), [F.col(column).asc()]).where(F.col("rank") == n).first()
+    return None if row is None else row[column]
+
+
+def running_totals(df: DataFrame, group: str, order: str, values: tuple[str, ...]) -> DataFrame:
+    """Adds ``<value>_so_far``: the sum within the group, in ascending order, up to and with the row.
+
+    ``order`` is unique within a group. The rows are range-sorted into slices, and a group of any size may
+    take many of them: each slice is summed alone and then starts from the totals of the slices before.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    sliced = df.repartitionByRange(group, order).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per slice and group in it.
+    starts = sliced.groupBy(group, "_slice").agg(*(F.sum(v).alias(v) for v in values)).select(
+        group, "_slice", *(F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_before_{v}") for v in values))
+    within = Window.partitionBy(group, "_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = sliced.select("*", *(F.sum(v).over(within).alias(f"_within_{v}") for v in values))
+    return summed.join(F.broadcast(starts), [group, "_slice"]).select(
+        *df.columns, *((F.col(f"_before_{v}") + F.col(f"_within_{v}")).alias(f"{v}_so_far") for v in values))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.logfields import FIELD_NAMES, bad_fields, day_of, defaulted, instant_of, raw_fields
 from quarry.operators.ranking import rank_all, top_k
+from quarry.operators.visits import GAP_SECONDS, join_visits, request_seconds
 from quarry.session import ensure_checkpoint_dir
 
 PARSED_COLUMNS = ("host", "time_text", "uri", "status", "bytes", "bad_fields")
@@ -198,6 +199,33 @@ def bad_field_summary(parsed: DataFrame) -> DataFrame:
     return rank_all(counts, [F.col("n").desc(), F.col("bad_fields").asc()])
 
 
+def bad_line_templates(rejected: DataFrame, one_in: int = 5) -> DataFrame:
+    """The few forms that lines take: words that many of them share in one place, and '<*>' for the others.
+
+    ``rejected`` has line, line_id and log_file. Words are separated by spaces and tabs. A word is shared if at
+    least one in ``one_in`` of the lines with equally many words has it in the same place.
+    Columns: template, n, n_files, first_line_id.
+    """
+    ensure_checkpoint_dir(rejected.sparkSession)
+    words = F.filter(F.split("line", r"[ \t]+"), lambda w: w != "")
+    lines = rejected.select("line_id", "log_file", words.alias("words")).withColumn(
+        "size", F.size("words")).checkpoint()
+    sizes = lines.groupBy("size").agg(F.count(F.lit(1)).alias("total"))
+    seen = lines.select("size", F.posexplode("words").alias("place", "word")).groupBy("size", "place", "word").agg(
+        F.count(F.lit(1)).alias("n"))
+    # At most ``one_in`` words are shared in one place, so a size has few entries for each of its places.
+    usual = F.collect_set(F.when(F.col("n") * one_in >= F.col("total"), F.col("word")))
+    shared = seen.join(sizes, "size").groupBy("size", "place").agg(usual.alias("usual")).groupBy("size").agg(
+        F.sort_array(F.collect_list(F.struct("place", "usual"))).alias("shared"))
+    forms = F.transform("words", lambda w, i: F.when(
+        F.array_contains(F.col("shared")[i]["usual"], w), w).otherwise(F.lit("<*>")))
+    per_file = lines.join(shared, "size", "left").groupBy(
+        F.array_join(forms, " ").alias("template"), "log_file").agg(
+        F.count(F.lit(1)).alias("n"), F.min("line_id").alias("first_line_id"))
+    return per_file.groupBy("template").agg(
+        F.sum("n").alias("n"), F.count("log_file").alias("n_files"), F.min("first_line_id").alias("first_line_id"))
+
+
 def parse_quality_by_file(parsed: DataFrame) -> DataFrame:
     """Per log file: lines, clean lines, and lines with each kind of bad field."""
     flags = {"host": "bad_host", "time_text": "bad_time", "uri": "bad_uri",
@@ -239,6 +267,34 @@ def hourly_requests(parsed: DataFrame) -> DataFrame:
                  F.sum("bytes").alias("total_bytes")))
 
 
+def unusual_hours(parsed: DataFrame, tolerance: float = 5.0) -> DataFrame:
+    """Every hour's requests and errors against what is usual for that hour of the week.
+
+    ``expected`` is the median of the same UTC hour of the week over the log's whole span, ``spread`` the
+    median distance from it. Both stay put when a few hours are far off, unlike a mean. An hour is unusual if it
+    is further off than ``tolerance`` times the spread, and than chance explains for such a count.
+    Rows that share a line_id count once; hours without any row count as 0.
+    Columns: measure ('requests' or 'errors'), hour_start, n, expected, spread, unusual.
+    """
+    once = parsed.select("line_id", "time_text", "status", "bytes").dropDuplicates(["line_id"])
+    ensure_checkpoint_dir(parsed.sparkSession)
+    # One row per hour, read twice.
+    counted = hourly_requests(once).select(
+        (F.unix_seconds("hour_start") / 3600).cast("bigint").alias("hour"), "n", "n_error").checkpoint()
+    hours = counted.agg(F.min("hour").alias("a"), F.max("hour").alias("b")).where(F.col("a").isNotNull()).select(
+        F.explode(F.sequence("a", "b")).alias("hour"))
+    measures = F.explode(F.array(*(
+        F.struct(F.lit(name).alias("measure"), F.coalesce(n, F.lit(0)).alias("n"))
+        for name, n in (("requests", F.col("n")), ("errors", F.col("n_error")))))).alias("m")
+    rows = hours.join(counted, "hour", "left").select("hour", measures).select("hour", "m.*")
+    alike = Window.partitionBy("measure", F.pmod("hour", F.lit(24 * 7)))
+    off = F.abs(F.col("n") - F.col("expected"))
+    usual = rows.withColumn("expected", F.median("n").over(alike)).withColumn("spread", F.median(off).over(alike))
+    allowed = F.greatest(F.col("spread"), F.sqrt("expected"), F.lit(1.0)) * tolerance
+    return usual.select("measure", F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "n",
+                        "expected", "spread", (off > allowed).alias("unusual"))
+
+
 def late_lines_by_file(parsed: DataFrame) -> DataFrame:
     """Per daily log file: lines stamped before or after the file's own day.
 
@@ -264,32 +320,15 @@ def status_by_hour_of_day(parsed: DataFrame) -> DataFrame:
             .withColumn("error_share", F.col("n_error") / F.col("n")))
 
 
-def host_sessions(parsed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+def host_sessions(parsed: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Per host, sessions of requests separated by more than ``gap_seconds`` without a request.
 
-    Requests are the rows with a host and a valid time, one per line id. They are
-    first summed per (host, second) with a map-side-combined aggregation; two
-    requests in the same second are never split, so session boundaries can be
-    found on those per-second rows. A host's window then holds at most one row
-    per second of the log's time span, however many requests the host sent.
+    Requests are the rows with a host and a valid time, one per line id.
     Columns: host, session_start, session_end (UTC instants), n_requests, total_bytes.
     """
-    requests = (parsed.where(F.col("host").isNotNull())
-                .withColumn("_ts", instant_of(F.col("time_text")))
-                .where(F.col("_ts").isNotNull())
-                .select("host", "line_id", "_ts", "bytes")
-                .dropDuplicates(["line_id"]))
-    seconds = (requests.groupBy("host", F.col("_ts").alias("second"))
-               .agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("b")))
-    by_time = Window.partitionBy("host").orderBy("second")
-    gap = F.col("second").cast("long") - F.lag(F.col("second").cast("long")).over(by_time)
-    starts = seconds.withColumn("_start", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0))
-    numbered = starts.withColumn(
-        "_session", F.sum("_start").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
-    return (numbered.groupBy("host", "_session")
-            .agg(F.min("second").alias("session_start"), F.max("second").alias("session_end"),
-                 F.sum("n").alias("n_requests"), F.sum("b").alias("total_bytes"))
-            .drop("_session"))
+    requests = parsed.where(F.col("host").isNotNull()).select(
+        "line_id", "host", "time_text", "bytes").dropDuplicates(["line_id"])
+    return join_visits(request_seconds(requests), gap_seconds).withColumnRenamed("n", "n_requests")
 
 
 def daily_host_sketches(parsed: DataFrame, lg_k: int = 14) -> DataFrame:

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from quarry.operators import points as P
 from quarry.operators import regression as R
-from quarry.operators.ranking import top_k
+from quarry.operators import wide
+from quarry.operators.drift import drift, split_latest_half
+from quarry.operators.ranking import nth_smallest, top_k
 from quarry.session import last_output, new_run
 from quarry.sources.tables import read_track_lines
 from quarry.sources.text import read_ordered_lines
@@ -449,6 +451,61 @@ def song_error_by_decade(spark: SparkSession, root: str) -> DataFrame:
     return result
 
 
+def points_drift_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the newer half of the songs still looks like the older half, feature by feature."""
+    return drift(split_latest_half(stored(spark, root, "points_drift_check").points))
+
+
+def fit_year_intervals(prep: P.PreparedPoints, path: str, percent: int = 90) -> None:
+    """Fit the ridge model and save it at ``path`` with the width of intervals that hold ``percent`` of all years.
+
+    The width comes from the errors on the validation rows, which the fit hasn't seen, so it needs no assumption
+    about how errors are distributed. ``score_year_intervals`` applies both.
+    """
+    spark = prep.points.sparkSession
+    model = R.fit_ridge(train_rows(prep))
+    model.save(f"{path}/model")
+    errors = R.score(model, prep.points.where(F.col("split") == "val")).select(
+        F.abs(F.col("prediction") - F.col("label")).alias("error"))
+    n = errors.count()
+    # One more than the rows, since the song to be scored is as likely as each of them to have the largest error.
+    radius = nth_smallest(errors, "error", -(-percent * (n + 1) // 100))
+    write_table(spark.createDataFrame([(radius, percent, n, float(prep.offset or 0.0))],
+                                      "radius double, percent int, n_val bigint, offset double"), f"{path}/interval")
+
+
+def score_year_intervals(points: DataFrame, path: str) -> DataFrame:
+    """Adds year_pred, low and high by a saved model; low and high are NULL if it had too few validation rows."""
+    saved = points.sparkSession.read.parquet(f"{path}/interval").first()
+    scored = R.score(LinearRegressionModel.load(f"{path}/model"), points)
+    radius = F.lit(saved.radius).cast("double")
+    return scored.withColumn("year_pred", F.col("prediction") + F.lit(saved.offset)).withColumn(
+        "low", F.col("year_pred") - radius).withColumn("high", F.col("year_pred") + radius)
+
+
+def song_year_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """The predicted year of every test song, with an interval that holds the true year nine times out of ten."""
+    prep = stored(spark, root, "song_year_intervals")
+    path = new_run(spark, "song_year_intervals", root)
+    fit_year_intervals(prep, path)
+    scored = score_year_intervals(prep.points.where(F.col("split") == "test"), path)
+    return scored.select("line_no", (F.col("label") + F.lit(float(prep.offset or 0.0))).alias("year"),
+                         "year_pred", "low", "high")
+
+
+def song_wide_descent(spark: SparkSession, root: str, iterations: int = 50) -> DataFrame:
+    """Errors of a year model on pairs of feature ranges, step by step; the final model is saved."""
+    prep, out = prepared(spark, root), new_run(spark, "song_wide_descent", root)
+    write_table(wide.with_ranges(prep.points).select("label", "ranges", "split"), f"{out}/ranges")
+    points = spark.read.parquet(f"{out}/ranges")
+    mean = float(R.fit_baseline(points.where(F.col("split") == "train")).first()["mean_label"])
+    weights, trace = wide.wide_descent(points, prep.d, mean, iterations)
+    R.save_linear_model(spark, R.LinearModel("wide_descent", wide.TERMS, weights.tolist(), mean,
+                                             float(prep.offset or 0.0)), f"{out}/model")
+    return spark.createDataFrame([(i, *errors) for i, errors in enumerate(trace)],
+                                 "iteration int, train_rmse double, val_rmse double")
+
+
 def song_year_job(spark: SparkSession, root: str) -> DataFrame:
     """The whole run: prepare (written once, then read by every step), audit, baseline,
     descent, ridge, tuning and the interaction and polynomial models. One report row

@@ -105,3 +105,18 @@ r AS (SELECT t.line_no, CASE WHEN v.line_no IS NULL THEN 'unparsable' ELSE 'widt
       FROM track_lines t LEFT JOIN v ON t.line_no = v.line_no, first
       WHERE v.line_no IS NULL OR v.n_features <> first.d)
 SELECT reason, count(*) AS n, min(line_no) AS first_line_no FROM r GROUP BY reason"""
+
+POINTS_DRIFT_CHECK = _WITH_P + """
+, sided AS (SELECT *, row_number() OVER (ORDER BY line_no) > (SELECT count(*) - count(*) // 2 FROM p) AS is_new FROM p)
+, terms AS (SELECT is_new, 'label' AS term, label AS value FROM sided
+            UNION ALL SELECT is_new, 'f' || (i - 1), features[i]
+            FROM (SELECT is_new, features, unnest(range(1, len(features) + 1)) AS i FROM sided))
+, sizes AS (SELECT term, count(*) FILTER (WHERE NOT is_new) AS n_old, count(*) FILTER (WHERE is_new) AS n_new,
+                   avg(value) FILTER (WHERE NOT is_new) AS mean_old, avg(value) FILTER (WHERE is_new) AS mean_new
+            FROM terms GROUP BY term)
+, shares AS (SELECT term,
+                    count(*) FILTER (WHERE NOT is_new) OVER (PARTITION BY term ORDER BY value) AS old_so_far,
+                    count(*) FILTER (WHERE is_new) OVER (PARTITION BY term ORDER BY value) AS new_so_far FROM terms)
+SELECT term, n_old, n_new, mean_old, mean_new,
+       max(abs(old_so_far / n_old - CASE WHEN n_new > 0 THEN new_so_far / n_new END)) AS distance
+FROM sizes JOIN shares USING (term) GROUP BY ALL"""

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import weblog as W
+from quarry.operators.day_hosts import range_unique_hosts, update_day_hosts
 from quarry.operators.ranking import top_k
 from quarry.operators.redirects import redirect_map
 from quarry.operators.sequences import second_to_last
 from quarry.operators.sketches import heavy_hitters
+from quarry.operators.visits import page_steps
 from quarry.session import ensure_checkpoint_dir, job_dir, last_output, new_run
 from quarry.sources.merge import merge_into, next_sequence, read_merged
 from quarry.sources.tables import read_access_log, read_track_lines
@@ -129,6 +131,12 @@ def log_bad_field_summary(spark: SparkSession, root: str) -> DataFrame:
     return W.bad_field_summary(parsed_log(spark, root, ()))
 
 
+def log_bad_line_templates(spark: SparkSession, root: str) -> DataFrame:
+    """The few forms that rejected log lines take, so that each cause can be found and mended."""
+    lines = parsed_log(spark, root, ("line_id", "log_file", "line"))
+    return W.bad_line_templates(lines.where(F.size("bad_fields") > 0))
+
+
 def log_redelivery_dedup(spark: SparkSession, root: str) -> DataFrame:
     """One row per line id: redelivered copies collapse."""
     return W.redelivery_dedup(read_access_log(spark, root))
@@ -268,6 +276,16 @@ def log_host_session_summary(spark: SparkSession, root: str, gap_seconds: int =
     return W.host_session_summary(W.host_sessions(parsed_log(spark, root), gap_seconds))
 
 
+def log_next_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Where visitors enter the site, which page they open after each page, and where they leave."""
+    return page_steps(parsed_log(spark, root))
+
+
+def log_unusual_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hours with far more or fewer requests or errors than that hour of the week usually has."""
+    return W.unusual_hours(parsed_log(spark, root))
+
+
 def log_daily_unique_hosts(spark: SparkSession, root: str) -> DataFrame:
     """Per-day host sketches written to the shared folder, then estimates merged from them."""
     path = f"{new_run(spark, 'log_daily_unique_hosts', root)}/host_sketches"
@@ -472,3 +490,13 @@ def log_daily_report(spark: SparkSession, root: str | DataFrame) -> DataFrame:
         parsed = root if "day" in root.columns else log_ingest(spark, root)
         return update_daily_reports(parsed, f"{new_run(spark, 'log_daily_report', root)}/daily")
     return update_daily_reports(ingested(spark, root), f"{job_dir(spark, 'log_daily_report', root)}/daily")
+
+
+def log_range_unique_hosts(spark: SparkSession, root: str | DataFrame) -> DataFrame:
+    """Exact number of different hosts in every range of days, from kept lists of each day's hosts."""
+    if isinstance(root, DataFrame):
+        parsed = root if "day" in root.columns else log_ingest(spark, root)
+        path = new_run(spark, "log_range_unique_hosts", root)
+    else:
+        parsed, path = ingested(spark, root), job_dir(spark, "log_range_unique_hosts", root)
+    return range_unique_hosts(update_day_hosts(parsed, f"{path}/day_hosts"))

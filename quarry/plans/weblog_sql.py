@@ -248,3 +248,62 @@ UNION ALL SELECT day, 'size', NULL, 'max', CAST(max(bytes) AS DOUBLE) FROM dated
 UNION ALL SELECT day, 'size', NULL, 'avg', CAST(avg(bytes) AS DOUBLE) FROM dated GROUP BY day
 UNION ALL SELECT day, 'unique_hosts', NULL, NULL, CAST(count(*) AS DOUBLE) FROM items WHERE report = 'top_host' GROUP BY day
 UNION ALL SELECT day, 'count_404', NULL, NULL, CAST(count(*) FILTER (WHERE status = 404) AS DOUBLE) FROM dated GROUP BY day"""
+
+_TIMED = _WITH + """
+, timed AS (SELECT *, CAST(timezone('UTC', try_strptime(time_text, '%d/%b/%Y:%H:%M:%S %z')) AS TIMESTAMP) AS ts
+            FROM parsed)
+, once AS (SELECT DISTINCT ON (line_id) * FROM timed)"""
+
+LOG_STREAM_HOST_SESSIONS = _TIMED + """
+, gaps AS (SELECT host, ts, bytes, epoch(ts) - epoch(lag(ts) OVER (PARTITION BY host ORDER BY ts)) AS away
+           FROM timed WHERE host IS NOT NULL AND ts IS NOT NULL)
+, numbered AS (SELECT *, sum(CASE WHEN away <= 1800 THEN 0 ELSE 1 END)
+                           OVER (PARTITION BY host ORDER BY ts RANGE UNBOUNDED PRECEDING) AS s FROM gaps)
+SELECT host, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n, CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM numbered GROUP BY host, s"""
+
+LOG_RANGE_UNIQUE_HOSTS = _WITH + """
+, seen AS (SELECT DISTINCT CAST(try_strptime(substr(time_text, 1, 11), '%d/%b/%Y') AS DATE) AS day,
+                  coalesce('host ' || host, 'none') AS host FROM parsed)
+, days AS (SELECT DISTINCT day FROM seen WHERE day IS NOT NULL)
+SELECT a.day AS from_day, b.day AS to_day, count(DISTINCT host) AS unique_hosts
+FROM days a JOIN days b ON a.day <= b.day JOIN seen ON seen.day BETWEEN a.day AND b.day GROUP BY a.day, b.day"""
+
+LOG_UNUSUAL_HOURS = _TIMED + """
+, counted AS (SELECT date_trunc('hour', ts) AS hour_start, count(*) AS n, count(*) FILTER (WHERE status <> 200) AS n_error
+              FROM once WHERE ts IS NOT NULL GROUP BY 1)
+, hours AS (SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start FROM counted)
+, measured AS (
+  SELECT 'requests' AS measure, hour_start, coalesce(n, 0) AS n FROM hours LEFT JOIN counted USING (hour_start)
+  UNION ALL SELECT 'errors', hour_start, coalesce(n_error, 0) FROM hours LEFT JOIN counted USING (hour_start))
+, usual AS (SELECT *, CAST(median(n) OVER (PARTITION BY measure, dayofweek(hour_start), hour(hour_start)) AS DOUBLE)
+                        AS expected FROM measured)
+, spreads AS (SELECT *, median(abs(n - expected)) OVER (PARTITION BY measure, dayofweek(hour_start), hour(hour_start))
+                          AS spread FROM usual)
+SELECT *, abs(n - expected) > 5 * greatest(spread, sqrt(expected), 1) AS unusual FROM spreads"""
+
+LOG_BAD_LINE_TEMPLATES = _WITH + """
+, bad AS (SELECT row_number() OVER () AS r, line_id, log_file,
+                 list_filter(string_split_regex(line, '[ \\t]+'), lambda w: w <> '') AS words
+          FROM parsed WHERE len(bad_fields) > 0)
+, placed AS (SELECT r, len(words) AS size, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM bad)
+, shared AS (SELECT size, place, word FROM placed GROUP BY size, place, word
+             HAVING count(*) * 5 >= (SELECT count(*) FROM bad WHERE len(words) = placed.size))
+, forms AS (SELECT r, string_agg(CASE WHEN s.word IS NULL THEN '<*>' ELSE p.word END, ' ' ORDER BY place) AS template
+            FROM placed p LEFT JOIN shared s USING (size, place, word) GROUP BY r)
+SELECT coalesce(template, '') AS template, count(*) AS n, count(DISTINCT log_file) AS n_files,
+       min(line_id) AS first_line_id
+FROM bad LEFT JOIN forms USING (r) GROUP BY 1"""
+
+LOG_NEXT_PAGES = _TIMED + """
+, asked AS (SELECT line_id, host, ts, string_split(uri, '?')[1] AS page FROM once
+            WHERE host IS NOT NULL AND ts IS NOT NULL AND status IN (200, 304))
+, pages AS (SELECT host, page, ts, lag(page) OVER w AS earlier, lag(ts) OVER w AS earlier_ts,
+                   lead(ts) OVER w AS later_ts
+            FROM asked WHERE regexp_matches(lower(page), '(/|[.]html?)$')
+            WINDOW w AS (PARTITION BY host ORDER BY ts, line_id))
+, steps AS (
+  SELECT CASE WHEN epoch(ts) - epoch(earlier_ts) <= 1800 THEN earlier END AS from_page, page AS to_page FROM pages
+  UNION ALL SELECT page, NULL FROM pages WHERE later_ts IS NULL OR epoch(later_ts) - epoch(ts) > 1800)
+SELECT from_page, to_page, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY from_page) AS share
+FROM steps GROUP BY from_page, to_page"""

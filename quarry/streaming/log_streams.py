@@ -22,9 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.functions.logfields import instant_of
 from quarry.operators import weblog as W
 from quarry.operators.ranking import top_k
+from quarry.operators.visits import GAP_SECONDS, VISIT_COLUMNS, VISIT_SCHEMA, join_visits, request_seconds
 from quarry.plans.weblog_jobs import INGESTED_SCHEMA
 from quarry.session import job_dir
-from quarry.sources.merge import merge_into, read_merged
+from quarry.sources.merge import SEQ, merge_into, read_merged
 from quarry.sources.tables import ACCESS_LOG_SCHEMA
 
 
@@ -142,6 +143,27 @@ def read_hourly_requests(spark: SparkSession, out_path: str) -> DataFrame:
     return read_merged(spark, out_path, "hour_start")
 
 
+def start_host_sessions(lines: DataFrame, out_path: str, checkpoint: str,
+                        gap_seconds: int = GAP_SECONDS) -> StreamingQuery:
+    """Visits of every host, however late a line arrives.
+
+    Each micro-batch appends the visits that its own lines make up. Readers join them with those of other
+    batches, so a late line can lengthen an old visit or join two. No state is kept, and no line is too late.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        visits = join_visits(request_seconds(W.parse_log(batch, keep=[])), gap_seconds)
+        visits.withColumn(SEQ, F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(SEQ).parquet(out_path)
+    return (lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def read_host_sessions(spark: SparkSession, out_path: str, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """All visits so far: host, session_start, session_end, n, total_bytes."""
+    parts = spark.read.schema(f"{VISIT_SCHEMA}, {SEQ} bigint").parquet(out_path)
+    # A batch that was written twice, because its first try was not recorded, has equal rows.
+    return join_visits(parts.dropDuplicates([SEQ, "host", "session_start"]).select(*VISIT_COLUMNS), gap_seconds)
+
+
 # ---------------------------------------------------------------- jobs over a folder of input tables
 
 def _run(spark: SparkSession, root: str, name: str, starter) -> str:
@@ -180,3 +202,8 @@ def log_stream_unique_hosts(spark: SparkSession, root: str) -> DataFrame:
 def log_stream_hourly_requests(spark: SparkSession, root: str) -> DataFrame:
     """Streaming hourly requests, errors and bytes by request time."""
     return read_hourly_requests(spark, _run(spark, root, "log_stream_hourly_requests", start_hourly_requests))
+
+
+def log_stream_host_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming visits per host, corrected by late lines."""
+    return read_host_sessions(spark, _run(spark, root, "log_stream_host_sessions", start_host_sessions))

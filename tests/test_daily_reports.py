@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators.day_hosts import range_unique_hosts, update_day_hosts
 from quarry.plans import song_jobs, weblog_jobs, weblog_sql
 from tests.conftest import data_root
 from tests.oracle import assert_same
@@ -29,6 +30,19 @@ def test_late_lines_correct_only_their_own_days(spark, root, tmp_dir):
     assert len(touched) < parts.where("_seq = 0").count()
 
 
+def test_day_hosts_from_late_batches_equal_one_batch(spark, root, tmp_dir):
+    parsed = weblog_jobs.log_ingest(spark, root)
+    late = (F.col("line_id") % 5 == 0) & (F.dayofmonth("day") % 3 == 0)
+    update_day_hosts(parsed.where(~late), f"{tmp_dir}/hosts")
+    update_day_hosts(parsed, f"{tmp_dir}/hosts")
+    again = update_day_hosts(parsed, f"{tmp_dir}/hosts")
+    assert_same(range_unique_hosts(again), weblog_sql.LOG_RANGE_UNIQUE_HOSTS, root)
+    parts = spark.read.parquet(f"{tmp_dir}/hosts/days")
+    corrected = {r.day for r in parts.where("_seq = 1").collect()}
+    assert corrected == {r.day for r in parsed.where(late).select("day").distinct().collect()}
+    assert parts.agg(F.max("_seq")).first()[0] == 1
+
+
 def test_decade_errors_add_up_to_the_test_error(spark, root):
     rows = song_jobs.song_error_by_decade(spark, root).collect()
     whole = {r.model: r.rmse for r in song_jobs.model_comparison(spark, root).where("split = 'test'").collect()}

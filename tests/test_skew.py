@@ -40,7 +40,8 @@ PAIRS = {"log_top_hosts": S.LOG_TOP_HOSTS, "log_second_to_last_request_per_host"
          "log_first_request_per_host": S.LOG_FIRST_REQUEST_PER_HOST, "log_redelivery_dedup": S.LOG_REDELIVERY_DEDUP,
          "log_top_404_paths": S.LOG_TOP_404_PATHS, "log_host_status_matrix": S.LOG_HOST_STATUS_MATRIX,
          "log_hosts_over_threshold": S.LOG_HOSTS_OVER_THRESHOLD, "log_report": S.LOG_REPORT,
-         "log_unique_hosts": S.LOG_UNIQUE_HOSTS, "log_host_sessions": S.LOG_HOST_SESSIONS}
+         "log_unique_hosts": S.LOG_UNIQUE_HOSTS, "log_host_sessions": S.LOG_HOST_SESSIONS,
+         "log_next_pages": S.LOG_NEXT_PAGES}
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))

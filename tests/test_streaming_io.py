@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import weblog as W
+from quarry.operators.visits import join_visits
+from quarry.plans.weblog_sql import LOG_STREAM_HOST_SESSIONS
 from quarry.sources.merge import compact, merge_into, read_merged
 from quarry.sources.tables import read_access_log
 from quarry.sources.text import read_text_files, write_text_files
 from quarry.streaming import log_streams as L
 from tests.conftest import data_root
+from tests.oracle import assert_same
 
 
 def rows(df):
@@ -34,6 +37,7 @@ def source(tmp_dir):
 STARTERS = {
     "ingest": L.start_ingest, "dedup": L.start_dedup, "status": L.start_status_counts,
     "top404": L.start_top_404_paths, "hosts": L.start_unique_hosts, "hourly": L.start_hourly_requests,
+    "sessions": L.start_host_sessions,
 }
 
 
@@ -59,6 +63,8 @@ def test_stream_restart_equals_batch(spark, tmp_dir, source, job):
     elif job == "hosts":
         expected = parsed.groupBy("host").agg(F.min("line_id"), F.count(F.lit(1)))
         assert rows(L.read_unique_hosts(spark, out)) == rows(expected)
+    elif job == "sessions":
+        assert_same(L.read_host_sessions(spark, out), LOG_STREAM_HOST_SESSIONS, data_root("odd"))
     else:
         from quarry.functions.logfields import instant_of
         timed = parsed.withColumn("ts", instant_of(F.col("time_text"))).where(F.col("ts").isNotNull())
@@ -90,3 +96,26 @@ def test_text_round_trip(spark, tmp_dir):
     write_text_files(df, folder)
     back = read_text_files(spark, folder)
     assert rows(back) == rows(df.select("log_file", "line"))
+
+
+def test_late_parts_join_visits_over_midnight_and_gaps(spark):
+    at = "timestamp_seconds(86400 + {})".format
+    # Host a: two visits an hour apart, joined by a late request between them; midnight lies within.
+    # Host b: exactly 30 minutes apart belong together, one second more does not.
+    parts = spark.sql(" UNION ALL ".join(
+        f"SELECT '{host}' host, {at(start)} session_start, {at(end)} session_end, 1L n, 5L total_bytes"
+        for host, start, end in [("a", 1800, 1900), ("a", -1900, -1800), ("a", 0, 0), ("b", 0, 0),
+                                 ("b", 1800, 1800), ("b", 3601, 3601)]))
+    found = {(r.host, r.n, int(r.session_end.timestamp() - r.session_start.timestamp()))
+             for r in join_visits(parts).collect()}
+    assert found == {("a", 3, 3800), ("b", 2, 1800), ("b", 1, 0)}
+
+
+def test_a_batch_written_twice_counts_once(spark, tmp_dir, source):
+    folder, _ = source
+    out = f"{tmp_dir}/out"
+    for attempt in ("first", "again"):
+        L.run_available(L.start_host_sessions(L.read_log_stream(spark, folder), out, f"{tmp_dir}/{attempt}"))
+    once = f"{tmp_dir}/once"
+    L.run_available(L.start_host_sessions(L.read_log_stream(spark, folder), once, f"{tmp_dir}/once-state"))
+    assert rows(L.read_host_sessions(spark, out)) == rows(L.read_host_sessions(spark, once))

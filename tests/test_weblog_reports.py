@@ -86,7 +86,9 @@ PAIRS = {
     "log_ingest": S.LOG_INGEST, "log_ingest_strict": S.LOG_INGEST_STRICT, "log_report": S.LOG_REPORT,
     "log_hourly_requests": S.LOG_HOURLY_REQUESTS, "log_late_lines_by_file": S.LOG_LATE_LINES_BY_FILE,
     "log_status_by_hour_of_day": S.LOG_STATUS_BY_HOUR_OF_DAY, "log_host_sessions": S.LOG_HOST_SESSIONS,
-    "log_host_session_summary": S.LOG_HOST_SESSION_SUMMARY,
+    "log_host_session_summary": S.LOG_HOST_SESSION_SUMMARY, "log_next_pages": S.LOG_NEXT_PAGES,
+    "log_unusual_hours": S.LOG_UNUSUAL_HOURS, "log_bad_line_templates": S.LOG_BAD_LINE_TEMPLATES,
+    "log_range_unique_hosts": S.LOG_RANGE_UNIQUE_HOSTS,
 }
 
 
