@@ -1,7 +1,8 @@
 """Quality rules: repetition limits, and distance from what texts of the same language look like.
 
-Every text gets two histograms: its characters by class, and its most common function words with
-one bin for all other words. The mean histograms of a language's texts are its reference. A text
+Every text gets two histograms: its characters by class, and the most common words of its language with
+one bin for all other words. The words are those that occur in most texts of the language, so a few texts that
+repeat a word don't bring it in. The mean histograms of the texts that pass the base rules are the reference. A text
 fails if the Jensen-Shannon distance to the reference of its language exceeds a limit. Short texts
 have uneven histograms by chance: the limit rises with one over the square root of the number of
 words, and each test has a least number of words.
@@ -14,7 +15,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.words import (
@@ -24,14 +25,8 @@ from quarry.session import ensure_checkpoint_dir
 
 SYMBOLS = r"[#*$%&|<>]"
 
-#: Common function words of the languages that references are kept for; others share one bin.
-COMMON_WORDS = {
-    "en": "the of and to a in is that for it on was with as be by this are or at from".split(),
-    "de": "der die und in den von zu das mit sich des auf ist im dem nicht ein eine als".split(),
-    "fr": "de la le et les des en un du une que est pour qui dans par sur pas au avec".split(),
-    "es": "de la que el en y a los se del las un por con no una su para es al".split(),
-}
-N_COMMON = max(map(len, COMMON_WORDS.values()))
+#: Common words that are learned for each language; all others share one bin.
+N_COMMON = 20
 
 #: Character classes: lower-case letters, capitals, digits, sentence marks, other ASCII marks, rest.
 CLASSES = ("lower", "upper", "digit", "stop", "mark", "other")
@@ -52,11 +47,33 @@ def _class_counts(vocabulary: pa.Array) -> np.ndarray:
                      for c in range(len(CLASSES))], axis=1)
 
 
-def _common_codes(vocabulary: pa.Array, language: str) -> np.ndarray:
-    """The place of each word in the language's list, or the bin behind it."""
-    plain = pc.utf8_trim(map_bytes(vocabulary, _FOLD), characters=".,;:!?")
-    found = pc.index_in(plain, value_set=pa.array(COMMON_WORDS[language]))
-    return pc.fill_null(found, N_COMMON).to_numpy(zero_copy_only=False)
+def _plain(vocabulary: pa.Array) -> pa.Array:
+    """Words without capitals (A-Z) and the marks around them."""
+    return pc.utf8_trim(map_bytes(vocabulary, _FOLD), characters=".,;:!?")
+
+
+def _count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts of a language each word occurs, for each slice of the input."""
+    for part in slices(batches):
+        words, languages = split_words(part.column("text")), part.column("lang").dictionary_encode()
+        plain = _plain(words.vocabulary).dictionary_encode()
+        size = len(plain.dictionary) + 1
+        seen = np.unique(words.rows() * size + plain.indices.to_numpy()[words.codes])
+        of_rows = languages.indices.to_numpy().astype(np.int64)
+        pairs, n = np.unique(of_rows[seen // size] * size + seen % size, return_counts=True)
+        yield pa.RecordBatch.from_arrays(
+            [languages.dictionary.take(pa.array(pairs // size)), plain.dictionary.take(pa.array(pairs % size)),
+             pa.array(n, pa.int64())], ["lang", "word", "n"])
+
+
+def common_words(docs: DataFrame) -> dict[str, list[str]]:
+    """The words that occur in most texts of each language (``lang``, ``text``); ties go to the first word in order."""
+    counts = docs.where("lang <> ''").mapInArrow(_count_texts, "lang string, word string, n long").where(
+        "word <> ''").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.col("n").desc(), "word"))
+    best = counts.withColumn("rank", rank).where(F.col("rank") <= N_COMMON)
+    # A short list for each language.
+    return {r.lang: r.words for r in best.groupBy("lang").agg(F.collect_list("word").alias("words")).collect()}
 
 
 def _repeated_lines(texts: pa.Array) -> np.ndarray:
@@ -84,31 +101,35 @@ def _repeated_words(words, size: int = 5) -> np.ndarray:
     return np.diff(inside[words.offsets])
 
 
-def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches):
-        texts, languages = part.column("text"), part.column("lang").to_pylist()
-        words = split_words(texts)
-        common = np.zeros((part.num_rows, N_COMMON + 1), np.int64)
-        for language in set(languages) & set(COMMON_WORDS):
-            mine = np.array([x == language for x in languages])
-            codes = _common_codes(words.vocabulary, language)[words.codes]
-            at = (words.rows() * (N_COMMON + 1) + codes)[np.repeat(mine, words.counts)]
-            common += np.bincount(at, minlength=common.size).reshape(common.shape)
-        classes = _class_counts(words.vocabulary)
-        classes = np.stack([row_sums(words, classes[:, c]) for c in range(len(CLASSES))], axis=1)
-        values = {
-            "n_words": words.counts,
-            "word_chars": row_sums(words, pc.utf8_length(words.vocabulary).to_numpy()),
-            "n_symbols": row_sums(
-                words, pc.count_substring_regex(words.vocabulary, SYMBOLS).to_numpy()),
-            "n_dup_lines": _repeated_lines(texts),
-            "n_repeat_words": _repeated_words(words)}
-        yield pa.RecordBatch.from_arrays(
-            [part.column("key"), part.column("lang"),
-             *(pa.array(x, pa.int64()) for x in values.values()),
-             pa.array(list(classes.astype(float)), pa.list_(pa.float64())),
-             pa.array(list(common.astype(float)), pa.list_(pa.float64()))],
-            ["key", "lang", *values, "classes", "common"])
+def _measure(lists: dict[str, list[str]]):
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            texts, languages = part.column("text"), part.column("lang").to_pylist()
+            words = split_words(texts)
+            common = np.zeros((part.num_rows, N_COMMON + 1), np.int64)
+            plain = _plain(words.vocabulary)
+            for language in set(languages) & set(lists):
+                mine = np.array([x == language for x in languages])
+                known = pc.fill_null(pc.index_in(plain, value_set=pa.array(lists[language])), N_COMMON)
+                codes = known.to_numpy(zero_copy_only=False)[words.codes]
+                at = (words.rows() * (N_COMMON + 1) + codes)[np.repeat(mine, words.counts)]
+                common += np.bincount(at, minlength=common.size).reshape(common.shape)
+            classes = _class_counts(words.vocabulary)
+            classes = np.stack([row_sums(words, classes[:, c]) for c in range(len(CLASSES))], axis=1)
+            values = {
+                "n_words": words.counts,
+                "word_chars": row_sums(words, pc.utf8_length(words.vocabulary).to_numpy()),
+                "n_symbols": row_sums(
+                    words, pc.count_substring_regex(words.vocabulary, SYMBOLS).to_numpy()),
+                "n_dup_lines": _repeated_lines(texts),
+                "n_repeat_words": _repeated_words(words)}
+            yield pa.RecordBatch.from_arrays(
+                [part.column("key"), part.column("lang"),
+                 *(pa.array(x, pa.int64()) for x in values.values()),
+                 pa.array(list(classes.astype(float)), pa.list_(pa.float64())),
+                 pa.array(list(common.astype(float)), pa.list_(pa.float64()))],
+                ["key", "lang", *values, "classes", "common"])
+    return measure
 
 
 def shares(counts: Column) -> Column:
@@ -135,7 +156,7 @@ def judge_quality(docs: DataFrame, class_limit: tuple[float, float] = (0.2, 1.0)
     Counts are n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words. A text fails the
     base rules with fewer than ``least_words`` words, or a larger share of repeated words than
     ``most_repeated``; null and blank texts do. A limit (a, b) is a + b / sqrt(n_words). Texts without a language are compared among
-    themselves, and those of a language without a word list by their characters alone.
+    themselves, by their characters alone.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     kind = docs.schema[key].dataType.simpleString()
@@ -144,22 +165,24 @@ def judge_quality(docs: DataFrame, class_limit: tuple[float, float] = (0.2, 1.0)
     def limit(a: float, b: float) -> Column:
         return a + b / F.sqrt(F.greatest("n_words", F.lit(1)))
 
-    measured = docs.select(F.col(key).alias("key"), F.col(text).alias("text"),
-                           F.coalesce(F.col(lang).cast("string"), F.lit("")).alias("lang")).mapInArrow(
-        _measure, f"key {kind}, lang string, {', '.join(c + ' long' for c in counts)}, "
+    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"),
+                       F.coalesce(F.col(lang).cast("string"), F.lit("")).alias("lang"))
+    measured = docs.mapInArrow(
+        _measure(common_words(docs)), f"key {kind}, lang string, {', '.join(c + ' long' for c in counts)}, "
                   "classes array<double>, common array<double>").checkpoint()
-    measured = measured.withColumns({"classes": shares(F.col("classes")), "common": shares(F.col("common"))})
-    usual = measured.where(f"n_words >= {least_common_words}").groupBy("lang").agg(
+    # 100 * repeated > limit * words, in whole percents, keeps the comparison exact.
+    failed = (F.col("n_words") < least_words) | (
+        F.col("n_repeat_words") * 100 > F.lit(round(most_repeated * 100)) * F.col("n_words"))
+    measured = measured.withColumns({"classes": shares(F.col("classes")), "common": shares(F.col("common")),
+                                     "base_failed": failed})
+    usual = measured.where(~F.col("base_failed") & (F.col("n_words") >= least_common_words)).groupBy("lang").agg(
         F.array(*(F.avg(F.col("classes")[i]) for i in range(len(CLASSES)))).alias("usual_classes"),
         F.array(*(F.avg(F.col("common")[i]) for i in range(N_COMMON + 1))).alias("usual_common"))
     # One small row per language.
     return measured.join(F.broadcast(usual), "lang", "left").select(
         "key", *counts,
         js_distance(F.col("classes"), F.col("usual_classes")).alias("class_distance"),
-        js_distance(F.col("common"), F.col("usual_common")).alias("word_distance"),
-        # 100 * repeated > limit * words, in whole percents, keeps the comparison exact.
-        ((F.col("n_words") < least_words) | (F.col("n_repeat_words") * 100
-         > F.lit(round(most_repeated * 100)) * F.col("n_words"))).alias("base_failed"),
+        js_distance(F.col("common"), F.col("usual_common")).alias("word_distance"), "base_failed",
     ).select("key", *counts, "base_failed", (~F.col("base_failed") & ~F.coalesce(
         ((F.col("n_words") >= least_class_words) & (F.col("class_distance") > limit(*class_limit)))
         | ((F.col("n_words") >= least_common_words) & (F.col("word_distance") > limit(*common_limit))),

@@ -1,8 +1,9 @@
 """Plain single-machine versions of the operators' results, to compare with on small tables."""
 
 import hashlib
+import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -90,3 +91,58 @@ def personal_data(text):
 
 def sha(text):
     return hashlib.sha256(text.encode()).hexdigest()
+
+
+def longest_matches(text, items, window):
+    """(item, start, end, item_start) of every match that no word on either side extends."""
+    def split(value):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), value or ""))
+    words, found = split(text), []
+    for item, other in ((i, split(t)) for i, t in items):
+        least = min(window, len(other))
+        for a in range(len(words)):
+            for b in range(len(other)):
+                if words[a] != other[b] or (a and b and words[a - 1] == other[b - 1]):
+                    continue
+                n = 0
+                while a + n < len(words) and b + n < len(other) and words[a + n] == other[b + n]:
+                    n += 1
+                if n >= least:
+                    found.append((None if item is None else str(item), a, a + n, b))
+    return sorted(found, key=repr)
+
+
+def quality(docs, n_common=20):
+    """Distances of each (key, text, lang) from the texts of its language that pass the base rules."""
+    stops, rows, texts_with = ".,;:?'\"-()", {}, {}
+    for key, text, lang in docs:
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        bare = [re.sub("[A-Z]", lambda m: m[0].lower(), w).strip(".,;:!?") for w in words]
+        if lang:
+            texts_with.setdefault(lang, Counter()).update(set(bare) - {""})
+        classes = Counter("lower" if "a" <= c <= "z" else "upper" if "A" <= c <= "Z" else "digit" if "0" <= c <= "9"
+                          else "stop" if c in stops else "mark" if c < "\x80" else "other" for c in "".join(words))
+        counts = base_counts(text)
+        failed = counts[0] < 10 or 100 * counts[4] > 20 * counts[0]
+        rows[key] = lang or "", len(words), bare, classes, failed
+    common = {lang: [w for w, _ in sorted(n.items(), key=lambda x: (-x[1], x[0].encode()))[:n_common]]
+              for lang, n in texts_with.items()}
+
+    def share(counts):
+        return {k: n / sum(counts.values()) for k, n in counts.items()}
+
+    histograms = {key: (share(classes), share(Counter(w if w in common[lang] else None for w in bare)) if lang else {})
+                  for key, (lang, _, bare, classes, _) in rows.items()}
+
+    def distance(p, q):
+        return math.sqrt(max(0.0, sum(a * math.log2(2 * a / (a + b)) for x, y in ((p, q), (q, p)) for k in x
+                                      if (a := x[k]) > 0 for b in [y.get(k, 0.0)]) / 2))
+
+    out = {}
+    for key, (lang, n, _, _, failed) in rows.items():
+        alike = [histograms[k] for k, r in rows.items() if r[0] == lang and r[1] >= 20 and not r[4]]
+        far = [distance(mine, {k: sum(h[i].get(k, 0) for h in alike) / len(alike) for k in set().union(*(h[i] for h in alike))})
+               if alike else None for i, mine in enumerate(histograms[key])]
+        bad = bool(alike) and ((n >= 10 and far[0] > 0.2 + 1 / math.sqrt(n)) or (n >= 20 and far[1] > 0.2 + 1.2 / math.sqrt(n)))
+        out[key] = far[0], far[1], not failed and not bad
+    return out

@@ -70,6 +70,7 @@ def test_benchmark_hits_are_those_of_the_plain_version(spark, odd):
         n, hit, found = want[r.doc_id]
         assert (r.n_words, r.n_hit, r["items"]) == (n, len(hit), [x for x in found if x != "None"])
         assert [i for a, b in zip(r.starts, r.ends) for i in range(a, b)] == hit
+        assert sorted(map(tuple, r.matches), key=repr) == plain.longest_matches(dict(pairs(odd))[r.doc_id], items, 4)
 
 
 def test_quality_counts_are_those_of_the_plain_version(odd):
@@ -81,6 +82,17 @@ def test_quality_counts_are_those_of_the_plain_version(odd):
         assert not (r.base_failed and r.kept)
 
 
+def test_quality_distances_are_those_of_the_plain_version(spark):
+    docs = queries.table(spark, data_root("sf0.001"), "documents").select(
+        "doc_id", "text", F.expr("IF(doc_id % 9 = 0, NULL, IF(doc_id % 10 = 0, 'xx', lang))").alias("lang"))
+    want = plain.quality([tuple(r) for r in docs.collect()])
+    for r in judge_quality(docs).collect():
+        class_distance, word_distance, kept = want[r.doc_id]
+        assert r.class_distance == pytest.approx(class_distance, abs=1e-6)
+        assert r.word_distance == pytest.approx(word_distance, abs=1e-6)
+        assert r.kept == kept
+
+
 @pytest.mark.parametrize("remembered", [1, 10**6])
 def test_token_counts_are_the_tokenizers_own(odd, remembered):
     path = queries.tokenizer_file("byte_bpe_50k.json")
