@@ -7,7 +7,9 @@ from quarry.operators import points as P
 from quarry.operators import regression as R
 from quarry.operators import sequences as S
 from quarry.operators import weblog as W
+from quarry.operators.day_hosts import range_unique_hosts, update_day_hosts
 from quarry.operators.sketches import heavy_hitters
+from quarry.operators.visits import page_steps
 from quarry.plans import weblog_jobs as J
 
 
@@ -29,6 +31,15 @@ def test_log_reports_on_empty_log(no_lines):
     assert {r.report for r in report} == {"size", "unique_hosts", "count_404"}
 
 
+def test_visits_ranges_and_findings_on_empty_log(spark, no_lines, tmp_dir):
+    parsed = W.with_day(W.parse_log(no_lines))
+    assert W.host_sessions(parsed).count() == 0
+    assert page_steps(parsed).count() == 0
+    assert W.unusual_hours(parsed).count() == 0
+    assert W.bad_line_templates(no_lines).count() == 0
+    assert range_unique_hosts(update_day_hosts(parsed, f"{tmp_dir}/hosts")).count() == 0
+
+
 def test_lists_and_sketch_on_empty_input(spark):
     rows = spark.createDataFrame([], "list_id bigint, pos int, word string")
     assert S.second_to_last(rows, values=("word",)).count() == 0
