@@ -18,6 +18,9 @@ from quarry.llm.token_files import read_tokens, token_digests, write_tokens
 from quarry.llm.toxicity import drop_toxic
 from quarry.session import ensure_checkpoint_dir
 
+#: Words whose token ids a task remembers. Python processes keep them while later stages run, so they are few.
+REMEMBERED_WORDS = 100_000
+
 
 def bound_batches(spark: SparkSession) -> None:
     """Hand texts to Python a thousand at a time: Spark's usual ten thousand fill an executor's memory."""
@@ -52,7 +55,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Documents are written as packed token ids; returns what the files hold."""
     bound_batches(spark)
     path = f"{ensure_checkpoint_dir(spark)}/tokens-{uuid.uuid4().hex}"
-    write_tokens(docs, path, tokenizer_file("word_bpe_49k.json"))
+    write_tokens(docs, path, tokenizer_file("word_bpe_49k.json"), remembered=REMEMBERED_WORDS)
     return token_digests(read_tokens(spark, path))
 
 
