@@ -347,6 +347,41 @@ def ridge_cv(train: DataFrame, d: int, regs=(1e-10, 1e-5, 1.0), fold_col: str =
     return [(reg, metric, (reg, metric) == best) for reg, metric in results]
 
 
+def _only(m: FoldMoments, kept: list[int]) -> FoldMoments:
+    """The sums of the features ``kept``."""
+    return FoldMoments(m.n, m.sx[kept], m.sy, m.sxx[np.ix_(kept, kept)], m.sxy[kept], m.syy)
+
+
+def feature_elimination(points: DataFrame, d: int, reg: float = 0.1) -> list[tuple]:
+    """What the ridge model loses when features go one by one, the most dispensable first.
+
+    Sums of the training and validation rows, from one pass, give every model and its error. Each
+    step removes the feature whose absence leaves the smallest validation RMSE; of features equal
+    within a billionth the last one goes. Returns rows of (step, removed, n_left, val_rmse), from
+    all features to the intercept alone. Without validation rows errors are None and the last
+    feature goes first.
+    """
+    fold = F.when(F.col("split") == "train", 0).otherwise(1)
+    sums = fold_moments(points.where(F.col("split").isin("train", "val")).withColumn("fold", fold), d)
+    if 0 not in sums:
+        raise ValueError("no training rows")
+
+    def error(kept: list[int]) -> float | None:
+        if 1 not in sums:
+            return None
+        return rmse_from_moments(_only(sums[1], kept), *ridge_from_moments(_only(sums[0], kept), reg))
+
+    kept = list(range(d))
+    rows = [(0, None, d, error(kept))]
+    while kept:
+        errors = {j: error([k for k in kept if k != j]) for j in kept}
+        least = min((e for e in errors.values() if e is not None), default=None)
+        gone = max(j for j, e in errors.items() if e is None or e <= least * (1 + 1e-9))
+        kept.remove(gone)
+        rows.append((len(rows), gone, len(kept), errors[gone]))
+    return rows
+
+
 def learning_curve(points: DataFrame, d: int, reg: float = 0.1, steps: int = 10,
                    seed: str = "curve") -> list[tuple[float, int, int, float | None]]:
     """Validation RMSE of the ridge model trained on growing, nested parts of the training rows.

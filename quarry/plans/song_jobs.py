@@ -294,6 +294,13 @@ def points_learning_curve(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "fraction double, n_train bigint, n_val bigint, val_rmse double")
 
 
+def song_feature_elimination(spark: SparkSession, root: str) -> DataFrame:
+    """Which features the ridge model can do without, and its validation RMSE as each one goes."""
+    prep = prepared(spark, root)
+    rows = R.feature_elimination(prep.points, prep.d)
+    return spark.createDataFrame(rows, "step int, removed int, n_left int, val_rmse double")
+
+
 def interaction_model(spark: SparkSession, root: str) -> DataFrame:
     """Validation and test RMSE of the pairwise-product model."""
     prep = stored(spark, root, "interaction_model")

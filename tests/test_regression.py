@@ -91,7 +91,7 @@ def prepared_frame(spark):
 
 
 def ridge_formula(X, y, lam):
-    C = np.cov(X, rowvar=False, bias=True)
+    C = np.atleast_2d(np.cov(X, rowvar=False, bias=True))
     cxy = ((X - X.mean(0)) * (y - y.mean())[:, None]).mean(0)
     beta = np.linalg.solve(C + (lam / y.std()) * np.diag(np.diag(C)), cxy)
     return beta, y.mean() - X.mean(0) @ beta
@@ -275,3 +275,37 @@ def test_model_queries_return_what_numpy_computes(spark, prepared_frame):
     assert sorted(got) == sorted(want)
     for name in want:
         assert abs(got[name] - want[name]) < 2e-3 * want[name], name
+
+
+def test_feature_elimination_equals_refits_of_every_model(spark, prepared_frame):
+    X, y = np.array(prepared_frame.features.tolist()), prepared_frame.label.to_numpy()
+    tr, va = (prepared_frame.split.to_numpy() == s for s in ("train", "val"))
+
+    def error(kept):
+        if not kept:
+            return math.sqrt(np.mean((y[tr].mean() - y[va]) ** 2))
+        beta, b0 = ridge_formula(X[tr][:, kept], y[tr], 0.1)
+        return math.sqrt(np.mean((X[va][:, kept] @ beta + b0 - y[va]) ** 2))
+
+    rows = J.song_feature_elimination(spark, data_root("sf0.01")).orderBy("step").collect()
+    kept = list(range(X.shape[1]))
+    assert (rows[0].removed, rows[0].n_left) == (None, len(kept))
+    assert rows[0].val_rmse == pytest.approx(error(kept), abs=1e-8)
+    for step, row in enumerate(rows[1:], 1):
+        errors = {j: error([k for k in kept if k != j]) for j in kept}
+        assert row.removed == min(errors, key=errors.get)
+        kept.remove(row.removed)
+        assert (row.step, row.n_left) == (step, len(kept))
+        assert row.val_rmse == pytest.approx(errors[row.removed], abs=1e-8)
+    assert not kept
+
+
+def test_feature_elimination_of_equal_features_and_without_validation_rows(spark):
+    shape = "label double, features array<double>, split string"
+    rows = [(float(i), [float(i), 3.0, 3.0], ("train", "val")[i % 2]) for i in range(20)]
+    got = R.feature_elimination(spark.createDataFrame(rows, shape), 3)
+    assert [r[1] for r in got] == [None, 2, 1, 0]
+    train = spark.createDataFrame([r for r in rows if r[2] == "train"], shape)
+    assert [r[1::2] for r in R.feature_elimination(train, 3)] == [(None, None), (2, None), (1, None), (0, None)]
+    with pytest.raises(ValueError, match="no training rows"):
+        R.feature_elimination(train.where("false"), 3)
