@@ -9,7 +9,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def repeats(docs, window):
-    """(n_words, n_removed, kept) by key."""
+    """(n_words, n_removed, kept, repeats) by key."""
     words = {k: WORD.findall(t or "") for k, t in docs}
     first = {}
     for k in sorted(words):
@@ -17,11 +17,18 @@ def repeats(docs, window):
             first.setdefault(tuple(words[k][i:i + window]), k)
     out = {}
     for k, w in words.items():
-        gone = set()
+        spans = []
         for i in range(len(w) - window + 1):
-            if first[tuple(w[i:i + window])] < k:
-                gone.update(range(i, i + window))
-        out[k] = len(w), len(gone), " ".join(x for i, x in enumerate(w) if i not in gone)
+            source = first[tuple(w[i:i + window])]
+            if source < k and spans and spans[-1][1:] == (i + window - 1, source):
+                spans[-1] = spans[-1][0], i + window, source
+            elif source < k:
+                spans.append((i, i + window, source))
+        copied = min(j for j in words if words[j] == w)
+        if copied < k and len(w) >= window:
+            spans = [(0, len(w), copied)]
+        gone = {i for start, end, _ in spans for i in range(start, end)}
+        out[k] = len(w), len(gone), " ".join(x for i, x in enumerate(w) if i not in gone), spans
     return out
 
 

@@ -57,10 +57,19 @@ def pairs(df):
 
 @pytest.mark.parametrize("window", [3, 10, 50])
 def test_repeats_are_those_of_the_plain_version(odd, window):
-    got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in remove_repeats(odd, window).collect()}
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept, [tuple(s) for s in r.repeats])
+           for r in remove_repeats(odd, window).collect()}
     assert got == plain.repeats(pairs(odd), window)
 
 
+def test_rows_of_one_document_keep_what_only_one_of_them_repeats(spark):
+    rows = [(1, "a b c d"), (2, "a b c d"), (2, "e f g h"), (3, "x a b c y e f g h"), (None, "a b c d")]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 3).collect()
+    assert sorted((r.doc_id or 0, r.kept, [tuple(s) for s in r.repeats]) for r in got) == [
+        (0, "a b c d", []), (1, "a b c d", []), (2, "", [(0, 4, 1)]), (2, "e f g h", []),
+        (3, "x y", [(1, 4, 1), (5, 9, 2)])]
+
+
 def test_benchmark_hits_are_those_of_the_plain_version(spark, odd):
     items = [(7, "Lorem ipsum DOLOR sit amet x9 café"), (10, "the"), (11, None), (12, " ... "),
              (13, "don't"), (2, odd_texts()[4]), (2, "x9"), (None, "ipsum")]
@@ -161,7 +170,7 @@ def test_whole_tables_match_the_plain_versions(spark):
     texts = dict(pairs(docs))
     want = plain.repeats(texts.items(), 50)
     for r in queries.repeated_passages(spark, root).collect():
-        n, gone, kept = want[r.doc_id]
+        n, gone, kept, _ = want[r.doc_id]
         assert (r.n_words, r.n_removed, r.kept_sha256) == (n, gone, plain.sha(kept))
     items = [tuple(r) for r in queries.table(spark, root, "benchmark").select("item_id", "text").collect()]
     want = plain.leaks(texts.items(), items, 10)
