@@ -42,3 +42,9 @@ def test_top_lists_from_sketches_stay_out_of_python(spark):
     for job in (weblog_jobs.log_approx_top_paths, list_jobs.top_kgrams_approx):
         text = plan(job(spark, data_root("sf0.01")))
         assert "Python" not in text and "InPandas" not in text and "InArrow" not in text
+
+
+def test_rejected_lines_never_gather_by_their_number_of_words(spark):
+    lines = spark.createDataFrame([(1, "a.log", "no stamp")], "line_id long, log_file string, line string")
+    text = plan(W.bad_line_templates(lines))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text

@@ -69,6 +69,15 @@ def test_report_parts_equal_single_reports(spark, parsed):
     assert uniq == [6.0]
 
 
+def test_templates_of_rare_and_common_lengths(spark):
+    # Lines made up for the test: five of two words, where each word is a fifth of its place, and six of three.
+    lines = [f"x{i} y{i}" for i in range(5)] + [f"cut  off\t{i}" for i in range(6)] + [" ", ""]
+    rows = spark.createDataFrame([(i, "a.log", x) for i, x in enumerate(lines)],
+                                 "line_id long, log_file string, line string")
+    got = {r.template: (r.n, r.n_files, r.first_line_id) for r in W.bad_line_templates(rows).collect()}
+    assert got == {"cut off <*>": (6, 1, 5), "": (2, 1, 11), **{f"x{i} y{i}": (1, 1, i) for i in range(5)}}
+
+
 PAIRS = {
     "log_parse_lenient": S.LOG_PARSE_LENIENT, "log_parse_strict": S.LOG_PARSE_STRICT_DROP,
     "log_filter_status": S.LOG_FILTER_404, "log_content_size_stats": S.LOG_CONTENT_SIZE_STATS,
