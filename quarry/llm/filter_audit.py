@@ -45,20 +45,24 @@ def removal_steps(n: int) -> tuple[np.ndarray, np.ndarray]:
     return orders, np.minimum((fails[:, None, :] + places).min(axis=2), n)
 
 
-def count_failures(docs: DataFrame, marks: dict[str, Column], key: str = "doc_id", text: str = "text",
-                   part: str = "source") -> DataFrame:
+def judge_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", part: str = "source") -> DataFrame:
+    """The filters that each text fails by itself: key, part, fails (bits) and print (a hash of the text)."""
+    texts = docs.select(F.col(key).alias("key"), F.coalesce(F.col(part).cast("string"), F.lit("")).alias("part"),
+                        F.coalesce(F.col(text), F.lit("")).alias("text"))
+    filters = text_filters(F.col("text"))
+    bits = sum((F.when(c, 1 << i).otherwise(0) for i, c in enumerate(filters.values())), F.lit(0))
+    return texts.select("key", "part", bits.alias("fails"), F.unhex(F.md5("text")).alias("print"))
+
+
+def count_failures(judged: DataFrame, marks: dict[str, Column]) -> DataFrame:
     """Documents by part and by the filters they fail: part, fails (bits), n, and a sum of each mark.
 
-    The last filter fails texts that a row with a smaller key has too, in whatever part. Copies are
-    never gathered: each text's first row is found by a minimum, and all others are its copies.
+    ``judged`` has the columns of ``judge_texts`` and those that the marks need. The last filter fails
+    texts that a row with a smaller key has too, in whatever part. Copies are never gathered: each text's
+    first row is found by a minimum, and all others are its copies.
     """
-    texts = docs.select(
-        F.col(key).alias("key"), F.coalesce(F.col(part).cast("string"), F.lit("")).alias("part"),
-        F.coalesce(F.col(text), F.lit("")).alias("text"), *(c.cast("long").alias(m) for m, c in marks.items()))
-    filters = text_filters(F.col("text"))
-    copy = 1 << len(filters)
-    bits = sum((F.when(c, 1 << i).otherwise(0) for i, c in enumerate(filters.values())), F.lit(0))
-    rows = texts.select("key", "part", *marks, bits.alias("fails"), F.unhex(F.md5("text")).alias("print"))
+    copy = 1 << len(text_filters(F.lit("")))
+    rows = judged.select("key", "part", *(c.cast("long").alias(m) for m, c in marks.items()), "fails", "print")
 
     first = F.min(F.struct("key", "part", "fails", *marks)).alias("first")
     moved = rows.groupBy("print").agg(first).select("first.*")
@@ -117,9 +121,9 @@ def audit_filters(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     marks = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
     known = labels.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("marked")).agg(
         *(F.coalesce(F.max(c), F.lit(False)).alias("is_" + m) for m, c in marks.items()))
-    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(part).alias("part"))
-    marked = docs.join(known, F.col("key") == F.col("marked"), "left")
-    counts = count_failures(marked, {m: F.coalesce("is_" + m, F.lit(False)) for m in marks}, "key", "text", "part")
+    # Texts are judged before they meet their labels, so that no text is shuffled.
+    marked = judge_texts(docs, key, text, part).join(known, F.col("key") == F.col("marked"), "left")
+    counts = count_failures(marked, {m: F.coalesce("is_" + m, F.lit(False)) for m in marks})
     return counts.groupBy("part").agg(F.collect_list(F.struct("fails", "n", *marks)).alias("kinds")).mapInArrow(
         _deal([*text_filters(F.lit("")), "E"]),
         "part string, filter_order string, step int, " + ", ".join(f"{c} long" for c in COUNTS))

@@ -1,5 +1,8 @@
 """Physical plan shapes the jobs rely on at scale."""
 
+import re
+
+from quarry.llm.filter_audit import audit_filters
 from quarry.plans import list_jobs, weblog_jobs
 from quarry.operators import weblog as W
 from quarry.sources.tables import read_access_log
@@ -48,3 +51,11 @@ def test_rejected_lines_never_gather_by_their_number_of_words(spark):
     lines = spark.createDataFrame([(1, "a.log", "no stamp")], "line_id long, log_file string, line string")
     text = plan(W.bad_line_templates(lines))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_filter_audit_shuffles_no_texts(spark):
+    docs = spark.createDataFrame([(1, "some text", "web")], "doc_id long, text string, source string")
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+    text = plan(audit_filters(docs, labels))
+    shuffled = re.findall(r"Exchange hashpartitioning\(key.*\n(.*)", text)
+    assert shuffled and all("regexp_extract_all" in below for below in shuffled)
