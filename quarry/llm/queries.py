@@ -79,7 +79,14 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as packed token ids and report what the files hold."""
     path = f"{ensure_checkpoint_dir(spark)}/tokens-{uuid.uuid4().hex}"
-    write_tokens(table(spark, root, "documents"), path, tokenizer_file("word_bpe_49k.json"))
+    # Spark's usual ten thousand texts at a time take much of an executor's memory.
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "2000")
+    try:
+        write_tokens(table(spark, root, "documents"), path, tokenizer_file("word_bpe_49k.json"))
+    finally:
+        spark.conf.set(setting, usual)
     return token_digests(read_tokens(spark, path))
 
 

@@ -11,10 +11,12 @@ words with one selector are decoded at once. Files are in ascending order of doc
 
 from __future__ import annotations
 
+import unicodedata
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ from quarry.llm.words import LOWER_BYTES, Words, map_bytes, slices, split_words
 COUNTS = np.array([0, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 BLOCK = 8192
 #: Distinct words whose ids a task remembers before it forgets those that it needed only once.
-REMEMBERED = 350_000
+REMEMBERED = 700_000
 #: Words that are encoded as one text.
 TOGETHER = 500
 
@@ -115,6 +117,28 @@ def gather(codes: np.ndarray, starts: np.ndarray, flat: np.ndarray) -> tuple[np.
                 + np.repeat(starts[:-1][codes] - (ends - sizes), sizes)], ends
 
 
+def split_marks(words: pa.Array) -> pa.Array:
+    """Each word without the ASCII marks behind its last letter or digit, then those marks; A-Z lower-cased.
+
+    Words stay whole, with no marks, if they may hold special tokens, which are told by their exact text,
+    or end in a letter that the tokenizer takes apart: the accent it leaves is one token with the marks.
+    """
+    special = pc.match_substring(words, "<|")
+    whole = pc.if_else(special, words, map_bytes(words, LOWER_BYTES))
+    stems = pc.ascii_rtrim(whole, punctuation)
+    sizes = pc.subtract(pc.binary_length(whole), pc.binary_length(stems)).to_numpy().copy()
+    marked = np.flatnonzero(sizes)
+    last = pc.utf8_normalize(pc.utf8_slice_codeunits(stems.take(pa.array(marked)), -1), "NFC")
+    parted = pc.and_(pc.match_substring_regex(last, r"[\pL\pN]$"), pc.not_equal(last, "İ"))
+    sizes[marked[~parted.to_numpy(zero_copy_only=False)]] = 0
+    sizes[special.to_numpy(zero_copy_only=False)] = 0
+    # Words and marks lie in a row already; only the places to cut are new.
+    _, offsets, data = whole.buffers()
+    ends = np.frombuffer(offsets, np.int32, len(whole) + 1, whole.offset * 4)
+    cuts = np.append(ends[:1], np.column_stack([ends[1:] - sizes, ends[1:]]).ravel())
+    return pa.StringArray.from_buffers(2 * len(whole), pa.py_buffer(cuts), data)
+
+
 class WordIds:
     """Token ids of distinct words, each encoded once and remembered.
 
@@ -124,6 +148,7 @@ class WordIds:
 
     def __init__(self, definition: str, remembered: int):
         self.tokenizer, self.remembered = load_tokenizer(definition), remembered
+        self.normalizer = self.tokenizer.normalizer
         self.places: dict[str, int] = {}
         self.starts, self.flat, self.again = np.zeros(1, np.int64), np.empty(0, np.uint32), np.empty(0, bool)
         vocabulary = self.tokenizer.get_vocab()
@@ -145,8 +170,12 @@ class WordIds:
         ids, ends, at = [self.flat], [self.starts], len(self.flat)
         for start in range(0, len(plain), TOGETHER):
             some = plain[start:start + TOGETHER]
-            [text] = self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)
-            found = np.array(text.ids, np.uint32)
+            text = " ".join(some)
+            # Normalizing takes a third of the time and would change nothing in most texts.
+            normal = text == unicodedata.normalize("NFC", text).lower()
+            self.tokenizer.normalizer = None if normal else self.normalizer
+            [encoded] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            found = np.array(encoded.ids, np.uint32)
             closing = np.flatnonzero(self.ends_word[found]) + 1
             if len(closing) != len(some):
                 other += some
@@ -155,6 +184,7 @@ class WordIds:
             ids.append(found)
             ends.append(closing + at)
             at += len(found)
+        self.tokenizer.normalizer = self.normalizer
         for start in range(0, len(other), 10_000):
             some = other[start:start + 10_000]
             found = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
@@ -167,26 +197,21 @@ class WordIds:
 
     def _places_of(self, texts: pa.Array) -> np.ndarray:
         coded = texts.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        places = np.array([-1 if x is None else x for x in map(self.places.get, distinct)], np.int64)
-        self.again[places[places >= 0]] = True
-        new = np.flatnonzero(places < 0).tolist()
-        self._learn([distinct[i] for i in new])
-        places[new] = [self.places[distinct[i]] for i in new]
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        places = np.fromiter(map(self.places.get, distinct, repeat(-1)), np.int64, len(distinct))
+        known = places >= 0
+        self.again[places[known]] = True
+        new = distinct[~known].tolist()
+        self._learn(new)
+        places[~known] = [self.places[x] for x in new]
         return places[coded.indices.to_numpy()]
 
     def encode(self, words: Words, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the rows, each row closed by ``end_id``, and the number of ids by row."""
         if len(self.places) > self.remembered:
             self._forget()
-        # Special tokens are told by their exact text.
-        whole = pc.if_else(pc.match_substring(words.vocabulary, "<|"), words.vocabulary,
-                           map_bytes(words.vocabulary, LOWER_BYTES))
-        parts = pc.extract_regex(whole, r"(?s)^(?P<stem>.*[\pL\pN])(?P<marks>[.,;:!?]+)$")
-        stems = pc.coalesce(pc.struct_field(parts, "stem"), whole)
-        marks = pc.fill_null(pc.struct_field(parts, "marks"), "")
-        pieces = self._places_of(pa.concat_arrays([stems, marks]))
-        ids, ends = gather(pieces.reshape(2, -1).T.ravel(), self.starts, self.flat)
+        pieces = self._places_of(split_marks(words.vocabulary))
+        ids, ends = gather(pieces, self.starts, self.flat)
         # Put the closing id behind each row's words, then lay out all words.
         starts = np.concatenate([[0], ends[1::2], [len(ids) + 1]])
         codes = np.insert(words.codes.astype(np.int64), words.offsets[1:], len(starts) - 2)

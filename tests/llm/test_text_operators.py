@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,7 +16,8 @@ from quarry.llm.passages import remove_repeats
 from quarry.llm.personal_data import BASE, find_personal_data, redact
 from quarry.llm.quality_rules import judge_quality
 from quarry.llm.token_counts import count_tokens
-from quarry.llm.token_files import pack, read_tokens, unpack, write_tokens
+from quarry.llm.token_files import REMEMBERED, WordIds, pack, read_tokens, unpack, write_tokens
+from quarry.llm.words import split_words
 from tests.conftest import data_root
 from tests.llm import plain
 
@@ -125,6 +127,32 @@ def test_token_files_hold_the_tokenizers_ids_in_order(spark, odd, tmp_dir):
     assert not got
 
 
+@pytest.fixture(scope="module")
+def word_tokenizer():
+    with open(queries.tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as f:
+        return f.read()
+
+
+@pytest.mark.parametrize("remembered", [0, REMEMBERED])
+def test_marks_behind_words_keep_the_tokenizers_ids(word_tokenizer, remembered):
+    # Made-up words; some end in letters that normal forms take apart, or look like special tokens.
+    stems = ["", "Word", "é", "e\u0301", "İ", "\u0958", "\ufb2a", "\u212b", "don't", "7", "…", "a-b", "_",
+             "<|endoftext|>", "<|ENDOFTEXT", "x<|endoftext|>y", "\u00a0", "ß", "\uac00", "\u0338"]
+    marks = ["", ".", "###", "'", "'s", "|>", "$'.", "=\u0338", "_", "~^`"]
+    texts = [None, "", *(a + b for a in stems for b in marks), " ".join(a + b for b in marks for a in stems)]
+    tokenizer, encoder = Tokenizer.from_str(word_tokenizer), WordIds(word_tokenizer, remembered)
+    want = [[*tokenizer.encode(x or "", add_special_tokens=False).ids, 2] for x in texts]
+    for _ in range(2):
+        ids, counts = encoder.encode(split_words(pa.array(texts)), 2)
+        assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == want
+
+
+def test_a_word_is_encoded_once_whatever_marks_follow(word_tokenizer):
+    encoder = WordIds(word_tokenizer, REMEMBERED)
+    encoder.encode(split_words(pa.array(["Word word. word### word$$ word' WORD"])), 2)
+    assert set(encoder.places) == {"word", "", ".", "###", "$$", "'"}
+
+
 def test_packed_ids_come_back_whole():
     pick = np.random.default_rng(3)
     for top in (1, 2, 50_000, 2**40, 2**64 - 1):
